@@ -119,64 +119,76 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Text in one of the accepted formats to ``timestamp_ntz``; null when invalid.
+TS_NONE, TS_ISO, TS_US12, TS_US24 = 0, 1, 2, 3
 
-    Parts are cut out by position and assembled with
-    ``try_make_timestamp_ntz``, which rejects impossible dates and involves
-    no time zone.  Seconds must be below 60 and 12-hour clocks run 1 to 12.
-    """
-    parts = F.split(text, r"[-/ :]")
+
+def timestamp_format(text: Column) -> Column:
+    """Which accepted timestamp format ``text`` has (1 ISO, 2 12-hour, 3 24-hour; 0 none)."""
+    return (
+        F.when(text.rlike(ISO_PATTERN), F.lit(TS_ISO))
+        .when(text.rlike(US_12H_PATTERN), F.lit(TS_US12))
+        .when(text.rlike(US_24H_PATTERN), F.lit(TS_US24))
+        .otherwise(F.lit(TS_NONE))
+    )
+
+
+def timestamp_parts(text: Column) -> Column:
+    """The numbers (and AM/PM) of a timestamp text, in written order."""
+    return F.split(text, r"[-/ :]")
+
+
+TIMESTAMP_PIECES = ("year", "month", "day", "clock", "minute", "second", "half")
+
+
+def timestamp_pieces(fmt: Column, parts: Column) -> dict[str, Column]:
+    """Year, month, day, clock hour, minute, second and AM/PM of split timestamp text."""
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
 
-    iso = text.rlike(ISO_PATTERN)
-    us12 = text.rlike(US_12H_PATTERN)
-    us24 = text.rlike(US_24H_PATTERN)
-    year = F.when(iso, part(0)).when(us12 | us24, part(2))
-    month = F.when(iso, part(1)).when(us12 | us24, part(0))
-    day = F.when(iso, part(2)).when(us12 | us24, part(1))
-    clock = F.coalesce(part(3), F.lit(0))
-    half = F.try_element_at(parts, F.lit(7))
+    iso = fmt == F.lit(TS_ISO)
+    return {
+        "year": F.when(iso, part(0)).otherwise(part(2)),
+        "month": F.when(iso, part(1)).otherwise(part(0)),
+        "day": F.when(iso, part(2)).otherwise(part(1)),
+        "clock": F.coalesce(part(3), F.lit(0)),
+        "minute": F.coalesce(part(4), F.lit(0)),
+        "second": F.coalesce(part(5), F.lit(0)),
+        "half": F.try_element_at(parts, F.lit(7)),
+    }
+
+
+def timestamp_from_pieces(fmt: Column, p: dict[str, Column]) -> Column:
+    """``timestamp_ntz`` from the pieces; null when they name no real time.
+
+    ``try_make_timestamp_ntz`` rejects impossible dates and involves no time
+    zone.  Seconds must be below 60 and 12-hour clocks run 1 to 12.
+    """
+    us12 = fmt == F.lit(TS_US12)
+    clock = p["clock"]
     hour = (
-        F.when(us12 & half.isNull(), F.lit(0))
-        .when(us12 & clock.between(1, 12), (clock % F.lit(12)) + F.when(half == F.lit("PM"), 12).otherwise(0))
-        .when(us12, F.lit(None).cast("int"))
-        .when(clock.between(0, 23), clock)
+        F.when(us12 & p["half"].isNull(), F.lit(0))
+        .when(us12 & clock.between(1, 12),
+              (clock % F.lit(12)) + F.when(p["half"] == F.lit("PM"), 12).otherwise(0))
+        .when(~us12 & clock.between(0, 23), clock)
     )
-    minute = F.coalesce(part(4), F.lit(0))
-    second = F.coalesce(part(5), F.lit(0))
-    valid = (iso | us12 | us24) & minute.between(0, 59) & second.between(0, 59)
+    valid = (fmt != F.lit(TS_NONE)) & p["minute"].between(0, 59) & p["second"].between(0, 59)
     return F.when(
         valid,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast(T.DecimalType(8, 6))),
+        F.try_make_timestamp_ntz(p["year"], p["month"], p["day"], hour, p["minute"],
+                                 p["second"].cast(T.DecimalType(8, 6))),
     )
 
 
-def convert_field(raw: Column, data_type: T.DataType, force_null: bool,
-                  limit: int | None) -> tuple[Column, Column]:
-    """Convert one raw field to its column type.
+def assemble_timestamp(fmt: Column, parts: Column) -> Column:
+    """``timestamp_ntz`` from a format code and the split parts; null when invalid."""
+    return timestamp_from_pieces(fmt, timestamp_pieces(fmt, parts))
+
+
+def parse_timestamp(text: Column) -> Column:
+    """Text in one of the accepted formats to ``timestamp_ntz``; null when invalid.
 
-    Returns ``(value, reason)`` where ``reason`` is null when the field
-    converted, or ``bad_value`` / ``too_long`` when it did not.  A failed
-    field's value is null.
+    Convenient for single columns; bulk parsing computes the format and the
+    parts as separate steps so each is evaluated once per field.
     """
-    text = decode_field(raw, force_null)
-    if isinstance(data_type, T.StringType):
-        value, too_long = fit_text(text, limit)
-        reason = F.when(too_long, F.lit(TOO_LONG))
-        return F.when(~too_long, value), reason
-    if isinstance(data_type, T.IntegerType):
-        converted = parse_int(text)
-    elif isinstance(data_type, T.DoubleType):
-        converted = parse_double(text)
-    elif isinstance(data_type, T.TimestampNTZType):
-        converted = parse_timestamp(text)
-    else:
-        raise TypeError(f"no CSV conversion for {data_type}")
-    # A quoted empty field outside force-null columns is not a valid number
-    # or timestamp; everywhere else a failure is a non-null text that did not convert.
-    quoted_empty_bad = F.lit(False) if force_null else F.coalesce(is_quoted_empty(raw), F.lit(False))
-    failed = quoted_empty_bad | (text.isNotNull() & converted.isNull())
-    return F.when(~failed, converted), F.when(failed, F.lit(BAD_VALUE))
+    return assemble_timestamp(timestamp_format(text), timestamp_parts(text))

@@ -10,9 +10,13 @@ that store tables write under the session's shared working folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicflow.plans import reports
-from civicflow.sources import tables
+from civicflow.operators import merge
+from civicflow.plans import quality, refresh, reports
+from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
+from civicflow.session import new_workspace
+from civicflow.sources import extracts, snapshots, tables
 
 
 def _sr(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +71,190 @@ def neighborhood_count(spark: SparkSession, root: str) -> DataFrame:
 
 def neighborhood_distinct_count(spark: SparkSession, root: str) -> DataFrame:
     return reports.neighborhood_distinct_count(_sr(spark, root))
+
+
+# Loading and validating delivered CSV extracts --------------------------------
+
+def _req_x(spark: SparkSession, root: str) -> DataFrame:
+    return tables.request_extract(spark, root)
+
+
+def _acc_x(spark: SparkSession, root: str) -> DataFrame:
+    return tables.accident_extract(spark, root)
+
+
+def csv_service_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Typed request rows of every accepted delivered file."""
+    return extracts.load_extract(_req_x(spark, root), SERVICE_REQUESTS)
+
+
+def csv_traffic_accidents(spark: SparkSession, root: str) -> DataFrame:
+    """Typed accident rows of every accepted delivered file."""
+    return extracts.load_extract(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+
+
+def force_null(spark: SparkSession, root: str) -> DataFrame:
+    """Request records split into 24 text fields, quoted empties null in force-null columns."""
+    return extracts.text_fields(_req_x(spark, root), SERVICE_REQUESTS)
+
+
+def coerce_types(spark: SparkSession, root: str) -> DataFrame:
+    """Accident records converted to their types, with the columns that failed."""
+    return extracts.coerce_fields(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+
+
+def validate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per declared rule of both stored tables; fails if any rule is broken."""
+    return quality.validate_tables(
+        [(_sr(spark, root), SERVICE_REQUESTS), (_ta(spark, root), TRAFFIC_ACCIDENTS)]
+    )
+
+
+def extract_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file of both sources: records, bad records, accepted."""
+    return quality.extract_status(_req_x(spark, root), SERVICE_REQUESTS).unionByName(
+        quality.extract_status(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+    )
+
+
+def _staged(spark: SparkSession, root: str, spec) -> DataFrame:
+    """Parsed records of one source, staged once in the shared working folder."""
+    extract = tables.read_table(spark, root, spec.extract_table)
+    return extracts.stage_records(
+        extracts.parse_records(extract, spec), new_workspace(spark, f"{spec.extract_table}-staged")
+    )
+
+
+def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every bad record of both sources, written to a quarantine table and read back."""
+    bad = quality.quarantine(_staged(spark, root, SERVICE_REQUESTS), SERVICE_REQUESTS).unionByName(
+        quality.quarantine(_staged(spark, root, TRAFFIC_ACCIDENTS), TRAFFIC_ACCIDENTS)
+    )
+    store = snapshots.SnapshotTable(spark, new_workspace(spark, "quarantine"))
+    return store.read(store.write(bad))
+
+
+def late_arriving_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted file: records over a week late at delivery, and the worst lateness."""
+    return quality.late_records(_req_x(spark, root), SERVICE_REQUESTS).unionByName(
+        quality.late_records(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+    )
+
+
+# Stored tables ------------------------------------------------------------------
+
+def ensure_table(spark: SparkSession, root: str) -> DataFrame:
+    """The service_requests table, created empty with its declared schema if absent."""
+    return tables.ensure_table(
+        spark, f"{root.rstrip('/')}/{SERVICE_REQUESTS.name}.parquet", SERVICE_REQUESTS.schema
+    )
+
+
+def empty_like(spark: SparkSession, root: str) -> DataFrame:
+    """An empty staging table shaped exactly like traffic_accidents."""
+    return snapshots.empty_like(_ta(spark, root))
+
+
+def table_sink(spark: SparkSession, root: str) -> DataFrame:
+    """traffic_accidents stored as a new complete snapshot, read back."""
+    store = snapshots.SnapshotTable(spark, new_workspace(spark, "traffic_accidents"))
+    return store.read(store.write(_ta(spark, root)))
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Total, distinct and surplus rows of each stored table."""
+    return quality.exact_duplicates(_sr(spark, root), SERVICE_REQUESTS).unionByName(
+        quality.exact_duplicates(_ta(spark, root), TRAFFIC_ACCIDENTS)
+    )
+
+
+def duplicate_request_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Request merge keys held by several rows, with their different rows."""
+    return quality.duplicate_keys(_sr(spark, root), SERVICE_REQUESTS)
+
+
+def duplicate_accident_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Accident merge keys held by several rows, with their different rows."""
+    return quality.duplicate_keys(_ta(spark, root), TRAFFIC_ACCIDENTS)
+
+
+# Keyed maintenance with one batch of accepted delivered rows -----------------
+
+def _request_batch(spark: SparkSession, root: str) -> DataFrame:
+    staged = _staged(spark, root, SERVICE_REQUESTS)
+    return extracts.load_extract(staged, SERVICE_REQUESTS, parsed=True).select(
+        *SERVICE_REQUESTS.names)
+
+
+_SR_KEY = list(SERVICE_REQUESTS.key)
+
+
+def update_matched(spark: SparkSession, root: str) -> DataFrame:
+    """Stored requests overwritten from key-matching batch rows (case_source kept)."""
+    return merge.update_matched(_sr(spark, root), _request_batch(spark, root), _SR_KEY,
+                                keep=("case_source",))
+
+
+def insert_if_no_match(spark: SparkSession, root: str) -> DataFrame:
+    """Stored requests plus the batch, only when no stored row matches any batch key."""
+    return merge.insert_if_no_match(_sr(spark, root), _request_batch(spark, root), _SR_KEY,
+                                    null_columns=("case_source",))
+
+
+def upsert_gated(spark: SparkSession, root: str) -> DataFrame:
+    """Update matched requests; append the batch only when nothing matched."""
+    return merge.upsert_gated(_sr(spark, root), _request_batch(spark, root), _SR_KEY,
+                              keep=("case_source",))
+
+
+def upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Batch rows replace all stored rows of their key; new keys are inserted."""
+    return merge.upsert_merge(_sr(spark, root), _request_batch(spark, root), _SR_KEY)
+
+
+def join_composite_key(spark: SparkSession, root: str) -> DataFrame:
+    """Accident keys present in the stored table and the accepted batch, with row counts."""
+    batch = extracts.load_extract(_staged(spark, root, TRAFFIC_ACCIDENTS), TRAFFIC_ACCIDENTS,
+                                  parsed=True)
+    return quality.composite_key_matches(_ta(spark, root), batch, TRAFFIC_ACCIDENTS)
+
+
+# Refreshes ------------------------------------------------------------------------
+
+def _refresh(spark: SparkSession, root: str, spec, mode: str) -> DataFrame:
+    stored = tables.read_table(spark, root, spec.name)
+    extract = tables.read_table(spark, root, spec.extract_table)
+    ws = new_workspace(spark, f"{spec.name}-{mode}")
+    outcome = refresh.run_refresh(
+        snapshots.SnapshotTable(spark, f"{ws}/table"), extract, spec, mode=mode,
+        initial=stored, quarantine=snapshots.SnapshotTable(spark, f"{ws}/quarantine"),
+    )
+    return outcome.table
+
+
+def refresh_service_requests(spark: SparkSession, root: str) -> DataFrame:
+    """service_requests after merging every accepted request file in delivery order."""
+    return _refresh(spark, root, SERVICE_REQUESTS, "merge")
+
+
+def refresh_traffic_accidents(spark: SparkSession, root: str) -> DataFrame:
+    """traffic_accidents after merging every accepted accident file in delivery order."""
+    return _refresh(spark, root, TRAFFIC_ACCIDENTS, "merge")
+
+
+def refresh_service_requests_gated(spark: SparkSession, root: str) -> DataFrame:
+    """service_requests after the gated update-then-insert refresh of every accepted file."""
+    return _refresh(spark, root, SERVICE_REQUESTS, "gated")
+
+
+def refresh_traffic_accidents_gated(spark: SparkSession, root: str) -> DataFrame:
+    """traffic_accidents after the gated update-then-insert refresh of every accepted file."""
+    return _refresh(spark, root, TRAFFIC_ACCIDENTS, "gated")
+
+
+def extract_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted file, new and replaced keys and rows as a merge refresh applies it."""
+    return refresh.change_summary(
+        _sr(spark, root), _staged(spark, root, SERVICE_REQUESTS), SERVICE_REQUESTS
+    ).unionByName(refresh.change_summary(
+        _ta(spark, root), _staged(spark, root, TRAFFIC_ACCIDENTS), TRAFFIC_ACCIDENTS))

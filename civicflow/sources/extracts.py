@@ -21,8 +21,9 @@ only when it really is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow.functions import csv_fields as cf
 from civicflow.schemas import TableSpec
@@ -43,37 +44,115 @@ def split_records(extract: DataFrame) -> DataFrame:
     ).withColumn("n_fields", cf.field_count("fields"))
 
 
+def _raw(i: int) -> str:
+    return f"_raw{i}"
+
+
+def _txt(i: int) -> str:
+    return f"_txt{i}"
+
+
+def _with_raw_fields(split: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """One column per field position holding its raw text (quotes still on)."""
+    return split.select(
+        *keep, *[cf.raw_field("fields", i).alias(_raw(i)) for i in range(len(spec.columns))]
+    )
+
+
+def _with_text(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """Decoded text per field, force-null applied, and the quoted-empty flags needed later."""
+    cols = []
+    for i, (name, dtype) in enumerate(spec.columns):
+        raw = F.col(_raw(i))
+        cols.append(cf.decode_field(raw, name in spec.force_null).alias(_txt(i)))
+        if not isinstance(dtype, T.StringType) and name not in spec.force_null:
+            cols.append(F.coalesce(cf.is_quoted_empty(raw), F.lit(False)).alias(f"_qe{i}"))
+    return df.select(*keep, *cols)
+
+
+def _with_values(df: DataFrame, spec: TableSpec, keep: list[str], check_limits: bool,
+                 check_required: bool) -> DataFrame:
+    """Typed value and failure reason (null when fine) per column.
+
+    The conversion runs as a few narrow steps (timestamp format and parts,
+    then their pieces, then the converted value, then value and reason), and
+    each step refers to the previous one by column, so every piece is
+    evaluated once per field and the generated code stays small.
+    """
+    n = len(spec.columns)
+    ts = [i for i, (_, t) in enumerate(spec.columns) if isinstance(t, T.TimestampNTZType)]
+    carry = [*keep, *[_txt(i) for i in range(n)], *[c for c in df.columns if c.startswith("_qe")]]
+
+    step1 = df.select(*carry, *[
+        c for i in ts for c in (cf.timestamp_format(F.col(_txt(i))).alias(f"_fmt{i}"),
+                                cf.timestamp_parts(F.col(_txt(i))).alias(f"_parts{i}"))
+    ])
+    step2 = step1.select(*carry, *[f"_fmt{i}" for i in ts], *[
+        piece.alias(f"_{k}{i}") for i in ts
+        for k, piece in cf.timestamp_pieces(F.col(f"_fmt{i}"), F.col(f"_parts{i}")).items()
+    ])
+    converted = []
+    for i, (name, dtype) in enumerate(spec.columns):
+        text = F.col(_txt(i))
+        if isinstance(dtype, T.IntegerType):
+            converted.append(cf.parse_int(text).alias(f"_conv{i}"))
+        elif isinstance(dtype, T.DoubleType):
+            converted.append(cf.parse_double(text).alias(f"_conv{i}"))
+        elif isinstance(dtype, T.TimestampNTZType):
+            pieces = {k: F.col(f"_{k}{i}") for k in cf.TIMESTAMP_PIECES}
+            converted.append(cf.timestamp_from_pieces(F.col(f"_fmt{i}"), pieces).alias(f"_conv{i}"))
+    step3 = step2.select(*carry, *converted)
+
+    out = []
+    for i, (name, dtype) in enumerate(spec.columns):
+        text = F.col(_txt(i))
+        if isinstance(dtype, T.StringType):
+            limit = spec.max_length.get(name) if check_limits else None
+            value, too_long = cf.fit_text(text, limit)
+            reason = F.when(too_long, F.lit(cf.TOO_LONG))
+            value = F.when(~too_long, value)
+        else:
+            conv = F.col(f"_conv{i}")
+            failed = text.isNotNull() & conv.isNull()
+            if name not in spec.force_null:
+                failed = failed | F.col(f"_qe{i}")
+            value = F.when(~failed, conv)
+            reason = F.when(failed, F.lit(cf.BAD_VALUE))
+        if check_required and name in spec.required:
+            reason = F.coalesce(reason, F.when(text.isNull(), F.lit(cf.MISSING)))
+        out += [value.alias(name), reason.alias(f"_why{i}")]
+    return step3.select(*keep, *out)
+
+
 def text_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
     """Each record with the right field count as text columns, force-null applied.
 
     No value is converted or checked; quoted empty fields become null in the
     table's force-null columns and empty strings elsewhere.
     """
+    keep = ["file_name", "record_no"]
     split = split_records(extract).where(F.col("n_fields") == F.lit(len(spec.columns)))
-    cols = [
-        cf.decode_field(cf.raw_field("fields", i), name in spec.force_null).alias(name)
-        for i, name in enumerate(spec.names)
-    ]
-    return split.select("file_name", "record_no", *cols)
+    text = _with_text(_with_raw_fields(split, spec, keep), spec, keep)
+    return text.select(*keep, *[F.col(_txt(i)).alias(n) for i, n in enumerate(spec.names)])
 
 
-def _converted_columns(spec: TableSpec) -> tuple[list[Column], list[Column]]:
-    values, reasons = [], []
-    for i, (name, dtype) in enumerate(spec.columns):
-        raw = cf.raw_field("fields", i)
-        value, reason = cf.convert_field(
-            raw, dtype, name in spec.force_null, spec.max_length.get(name)
-        )
-        if name in spec.required:
-            reason = F.coalesce(reason, F.when(value.isNull(), F.lit(cf.MISSING)))
-        values.append(value.alias(name))
-        reasons.append(
-            F.when(
-                reason.isNotNull(),
-                F.struct(F.lit(name).alias("column_name"), reason.alias("reason")),
-            )
-        )
-    return values, reasons
+def coerce_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each record with the right field count, converted to the declared types.
+
+    A non-null field that does not convert becomes null and its column name
+    is listed, in column order, in ``failed_columns`` (empty when all
+    convert).  Length limits and required columns are not checked here.
+    """
+    keep = ["file_name", "record_no"]
+    split = split_records(extract).where(F.col("n_fields") == F.lit(len(spec.columns)))
+    staged = _with_values(
+        _with_text(_with_raw_fields(split, spec, keep), spec, keep), spec, keep,
+        check_limits=False, check_required=False,
+    )
+    failed = [F.when(F.col(f"_why{i}").isNotNull(), F.lit(n)) for i, n in enumerate(spec.names)]
+    return staged.select(
+        *keep, *spec.names, F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("failed_columns")
+    )
 
 
 def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
@@ -85,22 +164,30 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
     wrong number of fields has all values null and one failure with a null
     column name and reason ``field_count``.
     """
-    values, reasons = _converted_columns(spec)
+    keep = [*FILE_COLUMNS, "record", "n_fields"]
+    staged = _with_values(
+        _with_text(_with_raw_fields(split_records(extract), spec, keep), spec, keep), spec, keep,
+        check_limits=True, check_required=True,
+    )
     right_count = F.col("n_fields") == F.lit(len(spec.columns))
-    field_failures = F.filter(F.array(*reasons), lambda x: x.isNotNull())
+    reasons = [
+        F.when(F.col(f"_why{i}").isNotNull(),
+               F.struct(F.lit(n).alias("column_name"), F.col(f"_why{i}").alias("reason")))
+        for i, n in enumerate(spec.names)
+    ]
     count_failure = F.array(
         F.struct(
             F.lit(None).cast("string").alias("column_name"),
             F.lit(cf.FIELD_COUNT).alias("reason"),
         )
     )
-    typed = split_records(extract).select(
+    return staged.select(
         *FILE_COLUMNS,
         "record",
-        *[F.when(right_count, v).alias(spec.names[i]) for i, v in enumerate(values)],
-        F.when(right_count, field_failures).otherwise(count_failure).alias("failures"),
+        *[F.when(right_count, F.col(n)).alias(n) for n in spec.names],
+        F.when(right_count, F.filter(F.array(*reasons), lambda x: x.isNotNull()))
+        .otherwise(count_failure).alias("failures"),
     )
-    return typed
 
 
 def file_status(parsed: DataFrame) -> DataFrame:
@@ -135,9 +222,25 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.join(accepted, "file_name", "left_semi").drop("failures")
 
 
+def stage_records(parsed: DataFrame, location: str) -> DataFrame:
+    """Write parsed records to a staging table at ``location`` and read it back.
+
+    Parsing is the costly part of a load.  Staging it once lets the file
+    status, the quarantine and the accepted rows all read the typed records
+    instead of parsing again, cuts the lineage, and keeps later filters on
+    typed columns from being pushed back into the parsing expressions.
+    """
+    parsed.write.mode("errorifexists").parquet(location)
+    return parsed.sparkSession.read.parquet(location)
+
+
 def bad_records(parsed: DataFrame) -> DataFrame:
-    """One row per failure of every bad record, with the raw record text."""
-    return parsed.where(F.size("failures") > F.lit(0)).select(
+    """One row per failure of every bad record, with the raw record text.
+
+    Best applied to staged records (see :func:`stage_records`); good
+    records have an empty failure list and give no rows.
+    """
+    return parsed.select(
         "file_name",
         "record_no",
         F.explode("failures").alias("failure"),
@@ -151,11 +254,12 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_extract(extract: DataFrame, spec: TableSpec) -> DataFrame:
+def load_extract(extract: DataFrame, spec: TableSpec, parsed: bool = False) -> DataFrame:
     """Typed rows of every accepted file with ``file_name`` and ``record_no``.
 
     This is the CSV load of a refresh: whole files are rejected when any of
-    their records is bad.
+    their records is bad.  Pass staged records (see :func:`stage_records`)
+    as ``extract`` with ``parsed=True`` to skip parsing.
     """
-    rows = accepted_records(parse_records(extract, spec))
-    return rows.select("file_name", "record_no", *spec.names)
+    records = extract if parsed else parse_records(extract, spec)
+    return accepted_records(records).select("file_name", "record_no", *spec.names)

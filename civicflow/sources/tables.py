@@ -26,3 +26,21 @@ def request_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def accident_extract(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TRAFFIC_ACCIDENTS.extract_table)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any store Spark can reach)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists; read it.
+
+    An existing table is left untouched (``ignore`` save mode), so calling
+    this twice changes nothing.
+    """
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
