@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import merge
-from civicflow.plans import quality, refresh, reports
+from civicflow.plans import breakdowns, quality, refresh, reports
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts, snapshots, tables
@@ -258,3 +258,97 @@ def extract_change_summary(spark: SparkSession, root: str) -> DataFrame:
         _sr(spark, root), _staged(spark, root, SERVICE_REQUESTS), SERVICE_REQUESTS
     ).unionByName(refresh.change_summary(
         _ta(spark, root), _staged(spark, root, TRAFFIC_ACCIDENTS), TRAFFIC_ACCIDENTS))
+
+
+# Operational breakdowns ------------------------------------------------------
+
+def response_time_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.response_time_by_agency(_sr(spark, root))
+
+
+def response_time_by_topic_year(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.response_time_by_topic_year(_sr(spark, root))
+
+
+def open_requests_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.open_requests_by_neighborhood(_sr(spark, root))
+
+
+def first_call_resolution_rate_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.first_call_resolution_rate_by_agency(_sr(spark, root))
+
+
+def accidents_per_season_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.accidents_per_season_neighborhood(_ta(spark, root))
+
+
+def accidents_by_district_precinct(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.accidents_by_district_precinct(_ta(spark, root))
+
+
+def vulnerable_road_user_accidents_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.vulnerable_road_user_accidents_by_season(_ta(spark, root))
+
+
+def reporting_delay_by_offense_type(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.reporting_delay_by_offense_type(_ta(spark, root))
+
+
+def daily_volume_by_month_day(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.daily_volume_by_month_day(_sr(spark, root), _ta(spark, root))
+
+
+def top_k_busiest_dates_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.top_k_busiest_dates_by_neighborhood(_sr(spark, root))
+
+
+def neighborhood_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.neighborhood_name_variants(_sr(spark, root), _ta(spark, root))
+
+
+def neighborhood_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.neighborhood_crosswalk(_sr(spark, root), _ta(spark, root))
+
+
+def accident_request_ratio_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.accident_request_ratio_by_neighborhood(_sr(spark, root), _ta(spark, root))
+
+
+def yearly_accidents_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.yearly_accidents_by_type(_ta(spark, root))
+
+
+def monthly_request_volume(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.monthly_request_volume(_sr(spark, root))
+
+
+def case_status_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.case_status_by_neighborhood(_sr(spark, root))
+
+
+def top_offense_types_per_season(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.top_offense_types_per_season(_ta(spark, root))
+
+
+def accidents_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.accidents_by_hour_of_day(_ta(spark, root))
+
+
+def request_volume_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.request_volume_by_zip(_sr(spark, root))
+
+
+def accident_hotspot_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.accident_hotspot_addresses(_ta(spark, root))
+
+
+def approx_neighborhood_count(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.approx_neighborhood_count(_sr(spark, root))
+
+
+def approx_distinct_addresses_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.approx_distinct_addresses_by_neighborhood(_sr(spark, root))
+
+
+def approx_response_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.approx_response_time_quantiles(_sr(spark, root))

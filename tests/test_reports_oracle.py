@@ -1,40 +1,28 @@
-"""Each standard report equals its reference SQL on the test tables."""
+"""Every query with reference SQL returns the same rows as that SQL on the test tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from civicflow import jobs
-from civicflow.plans.sql import reference_sql
+from civicflow.plans.sql import available, reference_sql
 from tests.oracle import assert_same, duck
 
-REPORTS = [
-    "accidents_per_season",
-    "accidents_per_season_type",
-    "top_neighborhood_per_type",
-    "response_time_by_neighborhood",
-    "response_time_by_season",
-    "response_time_by_season_neighborhood",
-    "volume_rank_by_date",
-    "busiest_date_by_neighborhood",
-    "quietest_date_by_neighborhood",
-    "neighborhood_count",
-    "neighborhood_distinct_count",
-]
-
-# Reports whose row order is part of their result and fully determined.
+# Queries whose row order is part of their result and fully determined.
 ORDERED = {
     "accidents_per_season_type",
     "response_time_by_neighborhood",
     "response_time_by_season",
     "response_time_by_season_neighborhood",
     "volume_rank_by_date",
+    "daily_volume_by_month_day",
+    "monthly_request_volume",
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", available())
+def test_query_matches_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     df = getattr(jobs, name)(spark, root)
     assert_same(df, duck(root), reference_sql(name), ordered=name in ORDERED)
