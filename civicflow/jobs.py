@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import merge
-from civicflow.plans import breakdowns, quality, refresh, reports
+from civicflow.plans import breakdowns, quality, refresh, reports, suite
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts, snapshots, tables
@@ -352,3 +352,16 @@ def approx_distinct_addresses_by_neighborhood(spark: SparkSession, root: str) ->
 
 def approx_response_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.approx_response_time_quantiles(_sr(spark, root))
+
+
+# End to end -----------------------------------------------------------------------
+
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh both stored tables, write the ten standard reports, return their row counts."""
+    ws = new_workspace(spark, "report-suite")
+    return suite.run_report_suite(
+        snapshots.SnapshotTable(spark, f"{ws}/service_requests"),
+        snapshots.SnapshotTable(spark, f"{ws}/traffic_accidents"),
+        _req_x(spark, root), _acc_x(spark, root), f"{ws}/reports",
+        initial_requests=_sr(spark, root), initial_accidents=_ta(spark, root),
+    )
