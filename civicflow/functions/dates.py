@@ -76,3 +76,10 @@ def year_of(c: ColumnOrName) -> Column:
 def year_month(c: ColumnOrName) -> Column:
     """``yyyy-MM`` text of the timestamp's calendar date."""
     return F.date_format(calendar_date(c), "yyyy-MM")
+
+
+def hour_start(c: ColumnOrName) -> Column:
+    """The wall-clock timestamp truncated to its hour, as ``timestamp_ntz``, zone free."""
+    ts = col(c)
+    d = calendar_date(ts)
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(ts), F.lit(0), F.lit(0))
