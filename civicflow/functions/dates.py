@@ -7,6 +7,8 @@ no time zone, so results never depend on the session zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,3 +85,16 @@ def hour_start(c: ColumnOrName) -> Column:
     ts = col(c)
     d = calendar_date(ts)
     return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(ts), F.lit(0), F.lit(0))
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, zone free."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col(c))
+
+
+def from_epoch_micros(c: ColumnOrName) -> Column:
+    """The wall-clock ``timestamp_ntz`` lying ``c`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", col(c), F.lit(EPOCH).cast("timestamp_ntz"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators import merge
+from civicflow.operators import merge, sessions
 from civicflow.plans import breakdowns, quality, refresh, reports, suite
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
@@ -365,3 +365,8 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
         _req_x(spark, root), _acc_x(spark, root), f"{ws}/reports",
         initial_requests=_sr(spark, root), initial_accidents=_ta(spark, root),
     )
+
+
+def duplicate_request_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of one topic and address created in chains of gaps of at most 48 hours."""
+    return sessions.duplicate_request_clusters(_sr(spark, root))

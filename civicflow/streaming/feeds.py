@@ -29,13 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.functions.dates import epoch_micros
 from civicflow.schemas import EXTRACT_SCHEMA, TableSpec
 from civicflow.sources import extracts
 from civicflow.sources.snapshots import SnapshotTable
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-
 def delivered_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of extract records from files landing in ``landing``, oldest file first."""
     return (
@@ -62,9 +60,7 @@ def event_instant(c: str) -> Column:
     Watermarks and time windows need ``timestamp``; reading the wall-clock
     microseconds as UTC keeps every comparison zone free.
     """
-    return F.timestamp_micros(
-        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(c))
-    )
+    return F.timestamp_micros(epoch_micros(c))
 
 
 class _Log:
