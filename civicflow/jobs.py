@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import merge, sessions
-from civicflow.plans import breakdowns, quality, refresh, reports, suite
+from civicflow.plans import breakdowns, models, quality, refresh, reports, suite
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts, snapshots, tables
@@ -370,3 +370,25 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_request_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Requests of one topic and address created in chains of gaps of at most 48 hours."""
     return sessions.duplicate_request_clusters(_sr(spark, root))
+
+
+# Models ---------------------------------------------------------------------------
+
+def response_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted and actual days to close for requests created in 2017."""
+    return models.response_time_model(_sr(spark, root))
+
+
+def first_call_resolution_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted chance of first-call resolution for labelled requests created in 2017."""
+    return models.first_call_resolution_model(_sr(spark, root))
+
+
+def accident_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Accident hot-spot centres found by k-means over accident coordinates."""
+    return models.accident_location_clusters(_ta(spark, root))
+
+
+def daily_request_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily request forecast per neighbourhood for four weeks after the history."""
+    return models.daily_request_forecast(_sr(spark, root))
