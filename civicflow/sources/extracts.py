@@ -36,10 +36,23 @@ def data_records(extract: DataFrame) -> DataFrame:
     return extract.where(F.col("record_no") > F.lit(0))
 
 
+def spread(extract: DataFrame) -> DataFrame:
+    """Spread records over the cluster when the scan yields too few partitions.
+
+    Parsing costs far more than moving raw text, so a few large input files
+    (each read by a single task) are redistributed round robin before
+    parsing.  Inputs that already have enough partitions are left alone.
+    """
+    target = extract.sparkSession.sparkContext.defaultParallelism
+    if extract.rdd.getNumPartitions() < target:
+        return extract.repartition(target)
+    return extract
+
+
 def split_records(extract: DataFrame) -> DataFrame:
     """Add ``fields`` (raw field texts) and ``n_fields`` to each data record."""
     fields = cf.split_fields("record")
-    return data_records(extract).select(
+    return data_records(spread(extract)).select(
         *FILE_COLUMNS, "record", fields.alias("fields")
     ).withColumn("n_fields", cf.field_count("fields"))
 
