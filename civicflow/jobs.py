@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import merge, sessions
-from civicflow.plans import breakdowns, models, quality, refresh, reports, suite
+from civicflow.plans import breakdowns, building_blocks, models, quality, refresh, reports, suite
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts, snapshots, tables
@@ -392,3 +392,94 @@ def accident_location_clusters(spark: SparkSession, root: str) -> DataFrame:
 def daily_request_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily request forecast per neighbourhood for four weeks after the history."""
     return models.daily_request_forecast(_sr(spark, root))
+
+
+# Building blocks of the reports, each over the whole tables --------------------
+
+
+def project_alias(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.project_alias(_sr(spark, root))
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_null(_sr(spark, root))
+
+
+def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_equals(_ta(spark, root))
+
+
+def between_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.between_inclusive(_ta(spark, root))
+
+
+def case_when(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.case_when(_ta(spark, root))
+
+
+def join_on_rank(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.join_on_rank(_sr(spark, root), _ta(spark, root))
+
+
+def join_on_name_key(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.join_on_name_key(_sr(spark, root), _ta(spark, root))
+
+
+def count_non_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.count_non_null(_ta(spark, root))
+
+
+def count_rows(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.count_rows(_ta(spark, root))
+
+
+def sum_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.sum_by_group(_sr(spark, root))
+
+
+def mean_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.mean_by_group(_sr(spark, root))
+
+
+def count_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.count_distinct(_sr(spark, root))
+
+
+def global_row_number(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.global_row_number(_ta(spark, root))
+
+
+def top_per_group(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.top_per_group(_ta(spark, root))
+
+
+def bottom_per_group(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.bottom_per_group(_ta(spark, root))
+
+
+def order_by(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.order_by(_sr(spark, root))
+
+
+def first_n(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.first_n(_ta(spark, root))
+
+
+def month_day(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.month_day_of(_ta(spark, root))
+
+
+def season(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.season_of(_ta(spark, root))
+
+
+def days_between(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.days_between_of(_sr(spark, root))
+
+
+def name_key(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.name_key_of(_sr(spark, root))
+
+
+def ratio(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.ratio(_sr(spark, root))

@@ -17,6 +17,8 @@ ORDERED = {
     "volume_rank_by_date",
     "daily_volume_by_month_day",
     "monthly_request_volume",
+    "order_by",
+    "first_n",
 }
 
 
