@@ -19,8 +19,8 @@ never matches) from one matching file row and appends the file only when no
 stored row matched.  Keys of the stored table change only by appends, so
 whether a file is appended depends on (a) whether any of its keys is in the
 original table, and (b) whether it shares a key with an earlier appended
-file.  Both are found with joins over keys; the remaining decision is a pass
-over one small row per candidate file, in delivery order, on the driver.  A
+file.  Both are found with joins over keys, deciding candidate files in
+rounds with only file names reaching the driver.  A
 row's final values then come from the last accepted file holding its key
 that was applied after the row was stored.
 
@@ -82,39 +82,47 @@ def _appended_files(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> list
 
     A file is a candidate when none of its keys matches the original stored
     table; a candidate is appended unless it shares a key with an earlier
-    appended file.  Only candidate files are compared with each other, and
-    only pairs of files (not rows) reach the driver.
+    appended file.  The decision runs in rounds over the candidates' keys:
+    every undecided candidate that no earlier undecided candidate shares a
+    key with is appended, then undecided candidates sharing a key with those
+    are blocked.  The earliest undecided file is always appended, so rounds
+    end; usually one or two suffice.  Each round is a grouped ``min`` and a
+    semi join; only file names reach the driver.
     """
     keys = list(spec.key)
     keyed = rows.where(merge.all_not_null(keys)).select(*keys, "file_name", POSITION).distinct()
     matching = keyed.join(stored.select(*keys), keys, "left_semi").select("file_name").distinct()
     files = rows.select("file_name", POSITION).distinct()
     candidates = files.join(matching, "file_name", "left_anti")
-    cand_keys = keyed.join(candidates.select("file_name"), "file_name", "left_semi")
-    shared = (
-        cand_keys.groupBy(*keys)
-        .agg(F.array_sort(F.collect_set(POSITION)).alias("_files"))
-        .where(F.size("_files") > F.lit(1))
-    )
-    pairs = (
-        shared.select(F.posexplode("_files").alias("_i", "_later"), "_files")
-        .select(F.explode(F.slice("_files", F.lit(1), F.col("_i"))).alias("_earlier"), "_later")
-        .where(F.col("_earlier.file_name") != F.col("_later.file_name"))
-        .select(F.col("_earlier.file_name").alias("earlier"), F.col("_later.file_name").alias("later"))
-        .distinct()
-    )
-    order = sorted(
-        (r[POSITION]["delivered_at"], r[POSITION]["file_name"]) for r in candidates.collect()
-    )
-    blockers: dict[str, set[str]] = {}
-    for r in pairs.collect():
-        blockers.setdefault(r["later"], set()).add(r["earlier"])
+    undecided = {r["file_name"] for r in candidates.collect()}
+    if not undecided:
+        return []
+    cand_keys = keyed.join(candidates.select("file_name"), "file_name", "left_semi").persist()
     appended: list[str] = []
-    done: set[str] = set()
-    for _, name in order:
-        if not (blockers.get(name, set()) & done):
-            appended.append(name)
-            done.add(name)
+    try:
+        while undecided:
+            open_keys = cand_keys.where(F.col("file_name").isin(sorted(undecided)))
+            first = open_keys.groupBy(*keys).agg(F.min(POSITION).alias("_first"))
+            waiting = {
+                r["file_name"]
+                for r in open_keys.join(first, keys)
+                .where(F.col(POSITION) != F.col("_first"))
+                .select("file_name").distinct().collect()
+            }
+            free = undecided - waiting
+            appended += sorted(free)
+            undecided -= free
+            if not undecided:
+                break
+            taken = cand_keys.where(F.col("file_name").isin(sorted(free))).select(*keys)
+            blocked = {
+                r["file_name"]
+                for r in cand_keys.where(F.col("file_name").isin(sorted(undecided)))
+                .join(taken, keys, "left_semi").select("file_name").distinct().collect()
+            }
+            undecided -= blocked
+    finally:
+        cand_keys.unpersist()
     return appended
 
 
