@@ -162,10 +162,12 @@ def coerce_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
         _with_text(_with_raw_fields(split, spec, keep), spec, keep), spec, keep,
         check_limits=False, check_required=False,
     )
-    failed = [F.when(F.col(f"_why{i}").isNotNull(), F.lit(n)) for i, n in enumerate(spec.names)]
-    return staged.select(
-        *keep, *spec.names, F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("failed_columns")
-    )
+    none = F.array().cast(T.ArrayType(T.StringType()))
+    failed = F.concat(*[
+        F.when(F.col(f"_why{i}").isNotNull(), F.array(F.lit(n))).otherwise(none)
+        for i, n in enumerate(spec.names)
+    ])
+    return staged.select(*keep, *spec.names, failed.alias("failed_columns"))
 
 
 def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
@@ -183,23 +185,28 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
         check_limits=True, check_required=True,
     )
     right_count = F.col("n_fields") == F.lit(len(spec.columns))
-    reasons = [
+    failure_type = T.ArrayType(T.StructType([
+        T.StructField("column_name", T.StringType()), T.StructField("reason", T.StringType())]))
+    none = F.array().cast(failure_type)
+    # Concatenating one-element arrays keeps the whole step in generated
+    # code (a lambda filter would be evaluated row by row).
+    field_failures = F.concat(*[
         F.when(F.col(f"_why{i}").isNotNull(),
-               F.struct(F.lit(n).alias("column_name"), F.col(f"_why{i}").alias("reason")))
+               F.array(F.struct(F.lit(n).alias("column_name"), F.col(f"_why{i}").alias("reason"))))
+        .otherwise(none)
         for i, n in enumerate(spec.names)
-    ]
+    ])
     count_failure = F.array(
         F.struct(
             F.lit(None).cast("string").alias("column_name"),
             F.lit(cf.FIELD_COUNT).alias("reason"),
         )
-    )
+    ).cast(failure_type)
     return staged.select(
         *FILE_COLUMNS,
         "record",
         *[F.when(right_count, F.col(n)).alias(n) for n in spec.names],
-        F.when(right_count, F.filter(F.array(*reasons), lambda x: x.isNotNull()))
-        .otherwise(count_failure).alias("failures"),
+        F.when(right_count, field_failures).otherwise(count_failure).alias("failures"),
     )
 
 
