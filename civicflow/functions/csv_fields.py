@@ -123,11 +123,17 @@ TS_NONE, TS_ISO, TS_US12, TS_US24 = 0, 1, 2, 3
 
 
 def timestamp_format(text: Column) -> Column:
-    """Which accepted timestamp format ``text`` has (1 ISO, 2 12-hour, 3 24-hour; 0 none)."""
+    """Which accepted timestamp format ``text`` has (1 ISO, 2 12-hour, 3 24-hour; 0 none).
+
+    A cheap character test in front of each pattern means a value is
+    normally matched against one regular expression only.
+    """
+    slash = text.contains("/")
     return (
-        F.when(text.rlike(ISO_PATTERN), F.lit(TS_ISO))
-        .when(text.rlike(US_12H_PATTERN), F.lit(TS_US12))
-        .when(text.rlike(US_24H_PATTERN), F.lit(TS_US24))
+        F.when((F.substring(text, 5, 1) == F.lit("-")) & text.rlike(ISO_PATTERN), F.lit(TS_ISO))
+        .when(slash & (text.endswith("M") | ~text.contains(":")) & text.rlike(US_12H_PATTERN),
+              F.lit(TS_US12))
+        .when(slash & text.contains(":") & text.rlike(US_24H_PATTERN), F.lit(TS_US24))
         .otherwise(F.lit(TS_NONE))
     )
 
