@@ -21,6 +21,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when executors start.  The CSV conversion of a wide record
+# compiles to large methods; HotSpot does not JIT-compile methods above 8000
+# bytes of bytecode unless told to, and interpreted they run slower.  Worth
+# it for large loads; short jobs spend more on compiling than they gain.
+LAUNCH_CONF = {
+    "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
