@@ -1,9 +1,10 @@
 """Splitting and converting CSV records held as text, with built-in expressions.
 
 Delivered files arrive as one row per CSV record.  A record is split into its
-raw fields with one regular expression, and each field is decoded and
-converted with ordinary Column expressions, so the whole path runs in the
-JVM under whole-stage code generation; no Python touches a row.
+fields by Spark's own CSV reader (``from_csv``), checked against a strict
+field grammar, and each field is converted with ordinary Column
+expressions, so the whole path runs in the JVM under code generation; no
+Python touches a row.
 
 CSV rules (comma separated, ``"`` quoting):
 
@@ -32,15 +33,19 @@ from pyspark.sql import types as T
 from civicflow.functions._cols import ColumnOrName, col
 
 # One quoted field (possessive loops keep Java's regex engine from recursing
-# on long fields) or one unquoted field.
+# on long fields) or one unquoted field; a well-formed record is a
+# comma-separated sequence of them.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-# Each match consumes its field and the comma after it, so an empty first
-# field is not skipped over by the next search.
-FIELD_PATTERN = f"(?:^|(?<=,))({_FIELD})(?:,|$)"
 RECORD_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+$"
 
+# Markers the CSV reader puts in place of an unquoted empty field and of a
+# quoted empty field, so the two stay apart; no real text contains them.
+NULL_MARK = "\u0000\u0001null"
+EMPTY_MARK = "\u0000\u0001empty"
+MALFORMED = "_malformed"
+
 # Accepted number texts.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
@@ -57,47 +62,64 @@ MISSING = "missing"
 FIELD_COUNT = "field_count"
 
 
-def split_fields(record: ColumnOrName) -> Column:
-    """Raw field texts of a CSV record, quotes still on; null if the record is malformed.
+def csv_options() -> dict[str, str]:
+    """Options of Spark's CSV reader for one delivered record.
 
-    A malformed record (a stray quote, text after a closing quote) cannot be
-    split into fields at all; it gives null so callers count it as having
-    the wrong number of fields.
+    ``"`` quotes and escapes itself, nothing is trimmed, an unquoted empty
+    field reads as :data:`NULL_MARK` (returned as null) and a quoted empty
+    field as :data:`EMPTY_MARK`; a record with the wrong number of fields
+    is kept whole in the ``_malformed`` column.
     """
-    r = col(record)
-    return F.when(
-        r.rlike(RECORD_PATTERN),
-        F.when(r == F.lit(""), F.array(F.lit(""))).otherwise(
-            F.regexp_extract_all(r, F.lit(FIELD_PATTERN), 1)
-        ),
-    )
+    return {
+        "quote": '"',
+        "escape": '"',
+        "nullValue": NULL_MARK,
+        "emptyValue": EMPTY_MARK,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": MALFORMED,
+    }
+
 
+def field_name(position: int) -> str:
+    return f"f{position}"
 
-def field_count(fields: ColumnOrName) -> Column:
-    """Number of fields of a split record; -1 when the record was malformed."""
-    return F.coalesce(F.size(col(fields)), F.lit(-1))
 
+def parse_record(record: ColumnOrName, width: int) -> Column:
+    """Struct of a record's ``width`` fields (``f0``...) plus ``_malformed``, via Spark's CSV reader."""
+    fields = [T.StructField(field_name(i), T.StringType()) for i in range(width)]
+    schema = T.StructType(fields + [T.StructField(MALFORMED, T.StringType())])
+    return F.from_csv(col(record), schema.simpleString(), csv_options())
 
-def raw_field(fields: ColumnOrName, position: int) -> Column:
-    """The raw text of field ``position`` (0-based), null when absent."""
-    return F.try_element_at(col(fields), F.lit(position + 1))
+
+def has_width(record: ColumnOrName, parsed: ColumnOrName, width: int) -> Column:
+    """True when the record is well-formed CSV with exactly ``width`` fields.
+
+    The CSV reader tolerates a stray quote, so the record must also match
+    the strict field grammar.  An empty record is one empty field.
+    """
+    r = col(record)
+    return (
+        r.rlike(RECORD_PATTERN)
+        & ((r != F.lit("")) | F.lit(width == 1))
+        & col(parsed).getField(MALFORMED).isNull()
+    )
+
+
+def raw_field(parsed: ColumnOrName, position: int) -> Column:
+    """Field ``position`` (0-based) as read: null if unquoted empty, :data:`EMPTY_MARK` if quoted empty."""
+    return col(parsed).getField(field_name(position))
 
 
 def is_quoted_empty(raw: Column) -> Column:
-    return raw == F.lit('""')
+    return F.coalesce(raw == F.lit(EMPTY_MARK), F.lit(False))
 
 
 def decode_field(raw: Column, force_null: bool) -> Column:
-    """Text of one raw field: quotes removed, ``""`` made ``"``; empty rules applied."""
-    quoted = raw.startswith('"')
-    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - F.lit(2)), F.lit('""'), F.lit('"'))
+    """Text of one field: a quoted empty field is null when ``force_null``, else ``""``."""
     empty_quoted = F.lit(None).cast("string") if force_null else F.lit("")
-    return (
-        F.when(raw.isNull() | (raw == F.lit("")), F.lit(None).cast("string"))
-        .when(is_quoted_empty(raw), empty_quoted)
-        .when(quoted, inner)
-        .otherwise(raw)
-    )
+    return F.when(raw == F.lit(EMPTY_MARK), empty_quoted).otherwise(raw)
 
 
 def fit_text(value: Column, limit: int | None) -> tuple[Column, Column]:

@@ -7,7 +7,7 @@ header and is ignored, because fields are bound by position.
 The pipeline is a chain of narrow, code-generated projections followed by one
 grouped aggregate per file:
 
-``parse_records``  record text -> typed columns + ``failures`` (array of
+``parse_records``  record text, read by Spark's CSV reader -> typed columns + ``failures`` (array of
                    ``column_name``/``reason`` structs, empty when good)
 ``file_status``    one row per file: records, bad records, accepted
 ``accepted_records`` typed rows of accepted files only
@@ -49,12 +49,15 @@ def spread(extract: DataFrame) -> DataFrame:
     return extract
 
 
-def split_records(extract: DataFrame) -> DataFrame:
-    """Add ``fields`` (raw field texts) and ``n_fields`` to each data record."""
-    fields = cf.split_fields("record")
-    return data_records(spread(extract)).select(
-        *FILE_COLUMNS, "record", fields.alias("fields")
-    ).withColumn("n_fields", cf.field_count("fields"))
+def split_records(extract: DataFrame, width: int) -> DataFrame:
+    """Data records with ``_fields`` (the record read as ``width`` CSV fields) and ``_fits``.
+
+    ``_fits`` is true when the record is well-formed with exactly ``width``
+    fields.
+    """
+    parsed = cf.parse_record("record", width)
+    return data_records(spread(extract)).select(*FILE_COLUMNS, "record", parsed.alias("_fields")) \
+        .withColumn("_fits", cf.has_width("record", "_fields", width))
 
 
 def _raw(i: int) -> str:
@@ -66,9 +69,9 @@ def _txt(i: int) -> str:
 
 
 def _with_raw_fields(split: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
-    """One column per field position holding its raw text (quotes still on)."""
+    """One column per field position holding the field as read."""
     return split.select(
-        *keep, *[cf.raw_field("fields", i).alias(_raw(i)) for i in range(len(spec.columns))]
+        *keep, *[cf.raw_field("_fields", i).alias(_raw(i)) for i in range(len(spec.columns))]
     )
 
 
@@ -79,7 +82,7 @@ def _with_text(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
         raw = F.col(_raw(i))
         cols.append(cf.decode_field(raw, name in spec.force_null).alias(_txt(i)))
         if not isinstance(dtype, T.StringType) and name not in spec.force_null:
-            cols.append(F.coalesce(cf.is_quoted_empty(raw), F.lit(False)).alias(f"_qe{i}"))
+            cols.append(cf.is_quoted_empty(raw).alias(f"_qe{i}"))
     return df.select(*keep, *cols)
 
 
@@ -144,7 +147,7 @@ def text_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
     table's force-null columns and empty strings elsewhere.
     """
     keep = ["file_name", "record_no"]
-    split = split_records(extract).where(F.col("n_fields") == F.lit(len(spec.columns)))
+    split = split_records(extract, len(spec.columns)).where(F.col("_fits"))
     text = _with_text(_with_raw_fields(split, spec, keep), spec, keep)
     return text.select(*keep, *[F.col(_txt(i)).alias(n) for i, n in enumerate(spec.names)])
 
@@ -157,7 +160,7 @@ def coerce_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
     convert).  Length limits and required columns are not checked here.
     """
     keep = ["file_name", "record_no"]
-    split = split_records(extract).where(F.col("n_fields") == F.lit(len(spec.columns)))
+    split = split_records(extract, len(spec.columns)).where(F.col("_fits"))
     staged = _with_values(
         _with_text(_with_raw_fields(split, spec, keep), spec, keep), spec, keep,
         check_limits=False, check_required=False,
@@ -179,12 +182,13 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
     wrong number of fields has all values null and one failure with a null
     column name and reason ``field_count``.
     """
-    keep = [*FILE_COLUMNS, "record", "n_fields"]
+    keep = [*FILE_COLUMNS, "record", "_fits"]
     staged = _with_values(
-        _with_text(_with_raw_fields(split_records(extract), spec, keep), spec, keep), spec, keep,
-        check_limits=True, check_required=True,
+        _with_text(_with_raw_fields(split_records(extract, len(spec.columns)), spec, keep), spec,
+                   keep),
+        spec, keep, check_limits=True, check_required=True,
     )
-    right_count = F.col("n_fields") == F.lit(len(spec.columns))
+    right_count = F.col("_fits")
     failure_type = T.ArrayType(T.StructType([
         T.StructField("column_name", T.StringType()), T.StructField("reason", T.StringType())]))
     none = F.array().cast(failure_type)

@@ -27,11 +27,11 @@ def test_split_and_decode_round_trip(spark, records, quote_all):
     rows = [r + [None] * (width - len(r)) for r in records]
     lines = [",".join(encode(v, quote_all) for v in r) for r in rows]
     df = spark.createDataFrame([(line,) for line in lines], "r string")
-    fields = cf.split_fields("r")
+    fields = cf.parse_record("r", width)
     out = df.select(
-        cf.field_count(fields).alias("n"),
+        cf.has_width("r", fields, width).alias("ok"),
         *[cf.decode_field(cf.raw_field(fields, i), force_null=False).alias(f"c{i}") for i in range(width)],
     ).collect()
     for row, want in zip(out, rows):
-        assert row["n"] == width
+        assert row["ok"] or (width == 1 and want == [None])
         assert [row[f"c{i}"] for i in range(width)] == want

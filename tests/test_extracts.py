@@ -113,10 +113,15 @@ def test_csv_field_rules(spark):
         ('"line\nbreak",x,"",', ["line\nbreak", "x", "", None]),
         (',,,', [None, None, None, None]),
     ]
-    df = spark.createDataFrame([(r,) for r, _ in rows], "r string")
-    fields = cf.split_fields("r")
-    out = df.select(*[cf.decode_field(cf.raw_field(fields, i), False).alias(f"c{i}") for i in range(4)])
-    assert [list(r) for r in out.collect()] == [e for _, e in rows]
+    records = [r for r, _ in rows] + ['a,"b"c,d,e', "a,b,c"]
+    df = spark.createDataFrame([(r,) for r in records], "r string")
+    fields = cf.parse_record("r", 4)
+    out = df.select(cf.has_width("r", fields, 4).alias("ok"),
+                    *[cf.decode_field(cf.raw_field(fields, i), False).alias(f"c{i}") for i in range(4)])
+    got = out.collect()
+    assert [list(r)[1:] for r in got[:3]] == [e for _, e in rows]
+    # A stray quote and a missing field both make a record malformed.
+    assert [r["ok"] for r in got] == [True, True, True, False, False]
 
     stamps = ["1/2/2016", "2016-01-02", "1/2/2016 3:04:05 PM", "01/02/2016 15:04:05",
               "12/31/2016 12:00:00 AM", "2/30/2016", "2016", "junk", "13/1/2016", "1/2/2016 13:04:05 PM"]
