@@ -23,7 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/Denver")
+        .config("spark.sql.session.timeZone", "America/New_York")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
