@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import mixing, quality_rules, url_reputation
+from civicflow.llm import mixing, passage_dedup, quality_rules, simhash, url_reputation
 from civicflow.llm.staging import stage
 from civicflow.sources.tables import read_table
 
@@ -39,3 +39,15 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels")
     outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return url_reputation.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), outcomes, URL_RULES)
+
+
+def removed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many words lie in passages of 50 words that an earlier document holds."""
+    return passage_dedup.remove_repeated_passages(read_table(spark, root, "documents"), with_text=False)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
+    groups = simhash.near_duplicates(read_table(spark, root, "documents"))
+    fingerprint = F.lpad(F.lower(F.hex("code")), 16, "0")
+    return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.staging import seeded_hash, stage, words
+from civicflow.llm.staging import bounded_sample, stage, words
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -166,18 +166,16 @@ def rejects(rules: list[list[Condition]]) -> Column:
 
 
 def fit_rules(stats: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> list[list[Condition]]:
-    """Learn the list from at most ``most_rows`` labelled rows that pass the fixed checks.
+    """Learn the list from labelled rows that pass the fixed checks, a sample of about ``most_rows`` if there are more.
 
-    ``labels`` has ``doc_id, quality`` (1 good, 0 bad).  The rows are the first
-    in seeded order, so the same input gives the same rules.  Without bad rows
+    ``labels`` has ``doc_id, quality`` (1 good, 0 bad).  The sample is chosen by
+    hash and ordered, so the same input gives the same rules.  Without bad rows
     the list is empty and rejects nothing.
     """
     marked = labels.where("quality is not null").select("doc_id", (F.col("quality") == 0).alias("bad"))
-    sample = (
-        stats.where(~base_failed()).join(marked, "doc_id")
-        .orderBy(seeded_hash(7, "doc_id"), "doc_id", "n_words", "word_chars", "bad").limit(most_rows)
-        .select("bad", *[F.expr(e).cast("double").alias(f) for f, e in FEATURES.items()])
-    )
+    labelled = stage(stats.where(~base_failed()).join(marked, "doc_id"), "labelled-stats")
+    sample = bounded_sample(labelled, "doc_id", most_rows, seed=7).orderBy("doc_id", "n_words", "word_chars", "bad")
+    sample = sample.select("bad", *[F.expr(e).cast("double").alias(f) for f, e in FEATURES.items()])
     return learn_rules(sample.toPandas())
 
 

@@ -30,3 +30,14 @@ def words(text: str | None) -> list[bytes]:
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """A 64-bit hash of the columns that another ``seed`` makes another one."""
     return F.xxhash64(F.lit(seed).cast("long"), *cols)
+
+
+def bounded_sample(df: DataFrame, key: str, most_rows: int, seed: int) -> DataFrame:
+    """All rows if there are at most ``most_rows``, else about that many, chosen by a hash of ``key``.
+
+    Tasks filter on their own, so only the sample ever moves.  ``df`` is read twice.
+    """
+    total, range_ = df.count(), 1_000_000_007
+    if total <= most_rows:
+        return df
+    return df.where(F.pmod(seeded_hash(seed, key), F.lit(range_)) < int(range_ * most_rows / total))
