@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import mixing, passage_dedup, quality_rules, simhash, url_reputation
+from civicflow.llm import mixing, packing, passage_dedup, quality_rules, simhash, url_reputation, vector_search, web_archive
 from civicflow.llm.staging import stage
+from civicflow.session import new_workspace
 from civicflow.sources.tables import read_table
 
 URL_RULES = (
@@ -51,3 +52,22 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicates(read_table(spark, root, "documents"))
     fingerprint = F.lpad(F.lower(F.hex("code")), 16, "0")
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth vector, over all vectors."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", vector_search.quantized(F.col("embedding")).alias("weights"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives that hold equal payloads once, and list what they hold."""
+    path = new_workspace(spark, "web-archives")
+    web_archive.write_archives(read_table(spark, root, "pages").select("page_id", "url", "html"), path)
+    records = web_archive.read_archives(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every tokenised document goes in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents"))

@@ -143,12 +143,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
         (F.min("block") != F.max("block")).alias("varies"),
     )
     shared = stage(blocks.join(anchors.where("first < last").select("anchor", "varies"), "anchor"), "passage-shared")
-    earliest = shared.groupBy("anchor", "block").agg(F.min("doc_id").alias("first"))
+    # Sums are written before they are joined, so that Spark can split a frequent key's rows.
+    earliest = stage(shared.groupBy("anchor", "block").agg(F.min("doc_id").alias("first")), "passage-earliest")
     placed = stage(shared.join(earliest, ["anchor", "block"]).select("doc_id", "anchor", "start", "windows", "varies", "first"), "passage-placed")
 
     whole = placed.where("first < doc_id").select("doc_id", "start", "windows")
     edges = stage(window_hashes(docs, placed.where("varies and first = doc_id"), window), "passage-edges")
-    seen = edges.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    seen = edges.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    seen = stage(seen.where("first < last").drop("last"), "passage-seen")
     single = edges.join(seen, ["anchor", "hash"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("windows"))
     return whole.union(single)
 
