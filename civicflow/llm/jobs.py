@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import mixing, packing, passage_dedup, quality_rules, simhash, url_reputation, vector_search, web_archive
+from civicflow.llm import main_text, mixing, packing, passage_dedup, quality_rules, simhash, toxicity, url_reputation, vector_search, web_archive
 from civicflow.llm.staging import stage
 from civicflow.session import new_workspace
 from civicflow.sources.tables import read_table
@@ -71,3 +71,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every tokenised document goes in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page, without the host's page furniture."""
+    texts = main_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is toxic, learned without a fixed quarter of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, root, "labels").where(~held_out)
+    scores = toxicity.score_documents(read_table(spark, root, "documents"), labels)
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages")

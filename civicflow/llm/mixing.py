@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from civicflow.llm.staging import WORD_PATTERN, seeded_hash, stage
 
 BLOCK_WORDS = 16
-SHARDS = 256
+# Size a source's shards are planned for; each has one document taken in part.
+SHARD_WORDS = 1_000_000
 MOST_REPEATS = 3
 
 
@@ -57,9 +58,8 @@ def apportion(parties: DataFrame, group: list[str], order: list[str], votes: str
         .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(best.asc_nulls_last(), *order, "_step")))
     )
     won = F.when((F.col("_place") <= F.abs("_open")) & F.col("_quotient").isNotNull(), F.signum("_open")).otherwise(0)
-    keys = [c for c in parties.columns]
     return (
-        contest.groupBy(*keys, "_base").agg(F.sum(won).cast("long").alias("_change"))
+        contest.groupBy(*parties.columns, "_base").agg(F.sum(won).cast("long").alias("_change"))
         .withColumn("quota", F.col("_base") + F.col("_change"))
         .drop("_base", "_change")
     )
@@ -104,7 +104,7 @@ def mix(
     targets: DataFrame,
     seed: int = 17,
     block_words: int = BLOCK_WORDS,
-    shards: int = SHARDS,
+    shard_words: int = SHARD_WORDS,
     most: int = MOST_REPEATS,
 ) -> DataFrame:
     """Add ``source_size, target, taken`` to rows of ``doc_id, source, size``.
@@ -115,18 +115,20 @@ def mix(
     is a source; empty documents give nothing; an empty table gives no rows.
     ``sizes`` is read several times, so stage it first.
     """
-    sharded = sizes.withColumn("_shard", F.pmod(seeded_hash(seed, "doc_id"), F.lit(shards)))
     per_source = targets.withColumn("_all", F.lit(0)).withColumn(
         "_seats", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
     )
-    quotas = apportion(per_source, ["_all"], ["source"], "target", "_seats").drop("_all", "_seats")
+    quotas = apportion(per_source, ["_all"], ["source"], "target", "_seats").withColumn(
+        "_shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
+    )
+    quotas = stage(quotas.select(F.col("source").alias("_source"), "source_size", "target", F.col("quota").alias("_seats"), "_shards"), "mix-quotas")
+    sharded = sizes.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    sharded = sharded.withColumn("_shard", F.pmod(seeded_hash(seed, "doc_id"), F.col("_shards")))
 
-    per_shard = sharded.groupBy("source", "_shard").agg(F.sum("size").alias("_words"))
-    of_source = quotas.withColumnRenamed("source", "_source").withColumnRenamed("quota", "_seats")
-    units = per_shard.join(of_source, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    units = apportion(units, ["source"], ["_shard"], "_words", "_seats")
+    per_shard = sharded.groupBy("source", "_shard", "_seats").agg(F.sum("size").alias("_words"))
+    units = apportion(per_shard, ["source"], ["_shard"], "_words", "_seats")
     units = units.select(
-        F.col("source").alias("_source"), F.col("_shard").alias("_unit"), "source_size", "target", "_words",
+        F.col("source").alias("_source"), F.col("_shard").alias("_unit"), "_words",
         F.least(F.col("quota") * block_words, F.col("_words") * most).alias("_quota"),
     )
 
@@ -140,7 +142,7 @@ def mix(
         .withColumn("_rounds", rounds)
         .withColumn("_part", F.greatest(F.lit(0), F.least(F.col("size"), left_over - F.col("_start"))))
         .withColumn("taken", (F.col("_rounds") * F.col("size") + F.col("_part")).cast("long"))
-        .drop("_shard", "_start", "_source", "_unit", "_words", "_quota", "_rounds", "_part")
+        .drop("_seats", "_shards", "_shard", "_start", "_source", "_unit", "_words", "_quota", "_rounds", "_part")
     )
 
 

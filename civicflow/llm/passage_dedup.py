@@ -191,7 +191,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
                 rows.append((doc_id, n_words, n_removed, digest) + ((left,) if with_text else ()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "text"][: 4 + with_text]).astype({"doc_id": "Int64"})
 
-    runs = repeated_windows(docs, window, anchor)
-    of_doc = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("r")).select("doc_id", "r.start", "r.windows")
-    joined = docs.select("doc_id", "text").join(of_doc, "doc_id", "left").select("doc_id", "text", "start", "windows")
-    return joined.mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text)
+    joined = _with_runs(docs.select("doc_id", "text"), docs, window, anchor)
+    return joined.select("doc_id", "text", "_start", "_windows").mapInPandas(
+        cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text
+    )
+
+
+def _with_runs(rows: DataFrame, docs: DataFrame, window: int, anchor: int) -> DataFrame:
+    """Add each document's repeated windows, as arrays ``_start, _windows``."""
+    runs = repeated_windows(docs, window, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("r"))
+    return rows.join(runs.select("doc_id", F.col("r.start").alias("_start"), F.col("r.windows").alias("_windows")), "doc_id", "left")
+
+
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and ``n_chars`` adjusted where it exists.
+
+    Documents of which nothing is left go; those without repeats stay as they are.
+    """
+
+    @F.pandas_udf("string")
+    def left(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([cut_text(t, s, c, window)[2] for t, s, c in zip(texts, starts, counts, strict=True)], dtype=object)
+
+    rows = _with_runs(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc")), docs, window, anchor)
+    rows = rows.select("_doc", F.col("_start").isNotNull().alias("_cut"), left.asNondeterministic()("text", "_start", "_windows").alias("_text"))
+    changed = {"text": F.col("_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("_cut"), F.length("_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("_doc.n_chars"))
+    return rows.where("not _cut or _text <> ''").select(*[changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])

@@ -21,7 +21,7 @@ from civicflow.llm.staging import stage
 CANDIDATES = 16_384
 QUERIES = 2_048
 # Query rows scored together; the score array is this high and a candidate block wide.
-ROWS = 64
+ROWS = 16
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -55,15 +55,14 @@ def search_block(asked: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator[
     postings = [(at := np.flatnonzero(column), column[at]) for column in weights.T]
     for top in range(0, len(queries), ROWS):
         rows = queries[top : top + ROWS]
-        scores = np.zeros((len(rows), len(ids)), np.int64)
+        scores, gains = np.zeros((2, len(rows), len(ids)), np.int64)
         for term in range(min(rows.shape[1], len(postings))):
             at, weight = postings[term]
             using = np.flatnonzero(rows[:, term])
-            gains = np.multiply.outer(rows[using, term], weight)
             if len(at) == len(ids) and len(using) == len(rows):
-                scores += gains
+                scores += np.multiply.outer(rows[:, term], weight, out=gains)
             else:
-                scores[np.ix_(using, at)] += gains
+                scores[np.ix_(using, at)] += np.multiply.outer(rows[using, term], weight)
         for query_id, row in zip(asked["vec_id"].iloc[top : top + ROWS], scores, strict=True):
             others = ids != query_id
             best = _best(row[others], k)

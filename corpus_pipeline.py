@@ -1,10 +1,15 @@
-"""The corpus pipeline: documents in, packed training sequences out."""
+"""The corpus pipeline: raw documents in, packed training sequences out.
+
+Each stage takes the documents that the one before it kept, and is written out
+before the next begins, so a failed run costs one stage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.llm import quality_rules
+from civicflow.llm import mixing, packing, passage_dedup, quality_rules, simhash
+from civicflow.llm.staging import stage
 from civicflow.sources.tables import read_table
 
 
@@ -13,4 +18,38 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_rules.keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
-STAGES = [("quality rules", quality)]
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group whose four-word SimHash fingerprints link at 4 bits or fewer."""
+    return simhash.keep_one_of_each(docs, shingle=4, radius=4)
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 50 words or more that an earlier document holds."""
+    return passage_dedup.without_repeated_passages(docs)
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take or repeat documents so that sources reach their target weights."""
+    return mixing.mix_documents(docs)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise the documents and place their pieces, with token ids, in sequences of 2048."""
+    return packing.pack_documents(docs, with_ids=True)
+
+
+STAGES = [
+    ("quality rules", quality),
+    ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
+    ("source mix", source_mix),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES[:-1]:
+        docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, sf_dir)
