@@ -147,4 +147,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     Documents with the same ``doc_id`` are packed on their own; an empty table
     gives no rows.
     """
-    return pack(stage(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "token-pieces"), capacity)
+    pieces = stage(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "token-pieces")
+    # A task holds its group, so groups are smaller where pieces carry their tokens.
+    return pack(pieces, capacity, group_rows=5_000 if with_ids else 20_000)

@@ -67,7 +67,8 @@ def spanning_links(codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray,
     group of near copies costs little more than one pass and gives one link a
     member, not one a pair.
     """
-    left = np.unique(codes)
+    # Unsigned, as numpy counts the bits of a negative number's absolute value.
+    left = np.unique(codes.view(np.uint64))
     while len(left) > 1:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
@@ -77,7 +78,7 @@ def spanning_links(codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray,
                 hits = left[near]
                 left = left[~near]
                 reached.extend(hits)
-                yield np.full(len(hits), here), hits
+                yield np.full(len(hits), here).view(np.int64), hits.view(np.int64)
 
 
 def near_links(codes: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:

@@ -88,9 +88,9 @@ class Model:
     slope: float = 0.0
 
     def surprise(self, score: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """Minus the log of the chance that a clean text of this length scores so high."""
+        """Minus the log of the chance that a clean text of this length scores so high; zero without a passage."""
         expected = self.scale * np.maximum(n_words, 1) * np.exp(-score)
-        return np.minimum(-np.log(np.maximum(-np.expm1(-expected), 1e-300)), 60.0)
+        return np.where(score > 0, np.minimum(-np.log(np.maximum(-np.expm1(-expected), 1e-300)), 60.0), 0.0)
 
     def chance(self, score: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * self.surprise(score, n_words), -50, 50)))
