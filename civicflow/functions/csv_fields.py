@@ -38,7 +38,7 @@ from civicflow.functions._cols import ColumnOrName, col
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-RECORD_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+$"
+RECORD_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 
 # Markers the CSV reader puts in place of an unquoted empty field and of a
 # quoted empty field, so the two stay apart; no real text contains them.
@@ -46,14 +46,14 @@ NULL_MARK = "\u0000\u0001null"
 EMPTY_MARK = "\u0000\u0001empty"
 MALFORMED = "_malformed"
 
-# Accepted number texts.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# Accepted number texts.  ``\z`` is the very end; ``$`` would let a final line break pass.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # Accepted timestamp texts.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-US_12H_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M)?$"
-US_24H_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+US_12H_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M)?\z"
+US_24H_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Failure reasons reported for a field.
 BAD_VALUE = "bad_value"

@@ -87,14 +87,19 @@ def hour_start(c: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(ts), F.lit(0), F.lit(0))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A constant ``timestamp_ntz``; a plain literal would be an instant of the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 EPOCH = dt.datetime(1970, 1, 1)
 
 
 def epoch_micros(c: ColumnOrName) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, zone free."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col(c))
+    return F.timestamp_diff("MICROSECOND", wall_clock(EPOCH), col(c))
 
 
 def from_epoch_micros(c: ColumnOrName) -> Column:
     """The wall-clock ``timestamp_ntz`` lying ``c`` microseconds after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", col(c), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", col(c), wall_clock(EPOCH))

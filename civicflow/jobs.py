@@ -85,22 +85,24 @@ def _acc_x(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_service_requests(spark: SparkSession, root: str) -> DataFrame:
     """Typed request rows of every accepted delivered file."""
-    return extracts.load_extract(_req_x(spark, root), SERVICE_REQUESTS)
+    return extracts.load_extract(_staged(spark, root, SERVICE_REQUESTS), SERVICE_REQUESTS, parsed=True)
 
 
 def csv_traffic_accidents(spark: SparkSession, root: str) -> DataFrame:
     """Typed accident rows of every accepted delivered file."""
-    return extracts.load_extract(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+    return extracts.load_extract(_staged(spark, root, TRAFFIC_ACCIDENTS), TRAFFIC_ACCIDENTS, parsed=True)
 
 
 def force_null(spark: SparkSession, root: str) -> DataFrame:
     """Request records split into 24 text fields, quoted empties null in force-null columns."""
-    return extracts.text_fields(_req_x(spark, root), SERVICE_REQUESTS)
+    return extracts.stage_records(
+        extracts.text_fields(_req_x(spark, root), SERVICE_REQUESTS), new_workspace(spark, "request-fields"))
 
 
 def coerce_types(spark: SparkSession, root: str) -> DataFrame:
     """Accident records converted to their types, with the columns that failed."""
-    return extracts.coerce_fields(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+    return extracts.stage_records(
+        extracts.coerce_fields(_acc_x(spark, root), TRAFFIC_ACCIDENTS), new_workspace(spark, "accident-values"))
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -136,8 +138,8 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arriving_records(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted file: records over a week late at delivery, and the worst lateness."""
-    return quality.late_records(_req_x(spark, root), SERVICE_REQUESTS).unionByName(
-        quality.late_records(_acc_x(spark, root), TRAFFIC_ACCIDENTS)
+    return quality.late_records(_staged(spark, root, SERVICE_REQUESTS), SERVICE_REQUESTS).unionByName(
+        quality.late_records(_staged(spark, root, TRAFFIC_ACCIDENTS), TRAFFIC_ACCIDENTS)
     )
 
 
@@ -222,7 +224,7 @@ def join_composite_key(spark: SparkSession, root: str) -> DataFrame:
 # Refreshes ------------------------------------------------------------------------
 
 def _refresh(spark: SparkSession, root: str, spec, mode: str) -> DataFrame:
-    stored = tables.read_table(spark, root, spec.name)
+    stored = tables.stored_table(spark, root, spec.name)
     extract = tables.read_table(spark, root, spec.extract_table)
     ws = new_workspace(spark, f"{spec.name}-{mode}")
     outcome = refresh.run_refresh(
@@ -363,7 +365,8 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
         snapshots.SnapshotTable(spark, f"{ws}/service_requests"),
         snapshots.SnapshotTable(spark, f"{ws}/traffic_accidents"),
         _req_x(spark, root), _acc_x(spark, root), f"{ws}/reports",
-        initial_requests=_sr(spark, root), initial_accidents=_ta(spark, root),
+        initial_requests=tables.stored_table(spark, root, SERVICE_REQUESTS.name),
+        initial_accidents=tables.stored_table(spark, root, TRAFFIC_ACCIDENTS.name),
     )
 
 

@@ -45,7 +45,8 @@ def cluster_starts(df: DataFrame, groups: Sequence[str], ts: str, gap_hours: flo
         .withColumn("_start", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)))
         .withColumn("_start_t", F.when(F.col("_start"), F.col("_t")))
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame, so rows with equal timestamps all see a start among them.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("_local", F.max("_start_t").over(running))
     summary = marked.groupBy(*g, "_b").agg(F.max("_start_t").alias("_bucket_start"))
     earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

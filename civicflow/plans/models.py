@@ -27,10 +27,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions.dates import calendar_date, days_between
+from civicflow.functions.dates import calendar_date, days_between, wall_clock
 from civicflow.functions.names import name_key
 from civicflow.operators import merge
 
@@ -94,8 +94,8 @@ def _mae(scored: DataFrame) -> float:
 def choose_segmentation(train: DataFrame) -> tuple[str, ...]:
     """The segmentation with the least validation error on the last training year."""
     ts = F.col("case_created_dttm")
-    fit = train.where(ts < F.lit(VALIDATION_START))
-    val = train.where(ts >= F.lit(VALIDATION_START))
+    fit = train.where(ts < wall_clock(VALIDATION_START))
+    val = train.where(ts >= wall_clock(VALIDATION_START))
     errors = {seg: _mae(_predict_medians(fit, val, seg)) for seg in SEGMENTATIONS}
     base = SEGMENTATIONS[0]
     best = min(errors, key=errors.get)
@@ -109,8 +109,8 @@ def response_time_model(sr: DataFrame) -> DataFrame:
     """
     rows = _durations(sr)
     ts = F.col("case_created_dttm")
-    train = rows.where(ts < F.lit(TRAIN_END))
-    test = rows.where((ts >= F.lit(TRAIN_END)) & (ts < F.lit(TEST_END)))
+    train = rows.where(ts < wall_clock(TRAIN_END))
+    test = rows.where((ts >= wall_clock(TRAIN_END)) & (ts < wall_clock(TEST_END)))
     segment = choose_segmentation(train)
     scored = _predict_medians(train, test, segment)
     return scored.select(
@@ -146,14 +146,14 @@ def first_call_resolution_model(sr: DataFrame) -> DataFrame:
     )
     cats = [*CATEGORIES, "_month", "_weekday", "_hour", "_area"]
     filled = labelled.fillna("(none)", subset=cats)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(
-        filled.where(ts < F.lit(TRAIN_END)))
-    test = filled.where((ts >= F.lit(TRAIN_END)) & (ts < F.lit(TEST_END)))
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(
+        filled.where(ts < wall_clock(TRAIN_END)))
+    test = filled.where((ts >= wall_clock(TRAIN_END)) & (ts < wall_clock(TEST_END)))
     return model.transform(test).select(
         "case_summary", "case_created_dttm", F.col("label").cast("int"),
         vector_to_array("probability")[1].alias("p_yes"),
@@ -194,13 +194,16 @@ def accident_location_clusters(ta: DataFrame, k: int = 12, seed: int = 42) -> Da
     )
 
 
-def daily_request_forecast(sr: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def daily_request_forecast(sr: DataFrame, horizon_days: int = 28, history_weeks: int = 8,
+                           prior_weeks: int = 4) -> DataFrame:
     """Forecast daily requests per neighbourhood name key for ``horizon_days`` after the history.
 
-    For each name key and weekday the forecast is the mean count over the
-    last ``history_weeks`` weeks of history, days without requests counting
-    as zero.  Columns: name_key, day, weekday, forecast_requests,
-    history_mean (mean daily count over the same weeks).
+    For each name key and weekday the forecast is the mean count over the last
+    ``history_weeks`` weeks, drawn towards the mean over the whole history as if
+    that were ``prior_weeks`` more weeks.  Days without requests count as zero, so
+    neighbourhoods without recent requests get a small forecast, not none.
+    Columns: name_key, day, weekday, forecast_requests, history_mean (mean daily
+    count over the recent weeks).
     """
     daily = (
         sr.where(F.col("case_created_dttm").isNotNull())
@@ -208,23 +211,27 @@ def daily_request_forecast(sr: DataFrame, horizon_days: int = 28, history_weeks:
                 calendar_date("case_created_dttm").alias("day"))
         .groupBy("name_key", "day").agg(F.count(F.lit(1)).alias("n"))
     )
-    end = daily.agg(F.max("day")).first()[0]
+    start, end = daily.agg(F.min("day"), F.max("day")).first()
     if end is None:
         return daily.sparkSession.createDataFrame(
             [], "name_key string, day date, weekday int, forecast_requests double, history_mean double")
-    first = end - dt.timedelta(days=history_weeks * 7 - 1)
-    recent = daily.where(F.col("day") >= F.lit(first)).withColumn("weekday", F.dayofweek("day"))
-    per_weekday = (
-        recent.groupBy("name_key")
-        .pivot("weekday", list(range(1, 8)))
-        .agg((F.sum("n") / F.lit(float(history_weeks))))
+    all_weeks = max(((end - start).days + 1) / 7.0, 1.0)
+    recent = F.col("day") >= F.lit(end - dt.timedelta(days=history_weeks * 7 - 1))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    weekdays = [F.dayofweek("day") == F.lit(d) for d in range(1, 8)]
+    per_key = daily.groupBy("name_key").agg(
+        F.array(*[
+            (total(recent & d) + total(d) * F.lit(prior_weeks / all_weeks)) / F.lit(float(history_weeks + prior_weeks))
+            for d in weekdays
+        ]).alias("_means"),
+        (total(recent) / F.lit(7.0 * history_weeks)).alias("history_mean"),
     )
     horizon = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon_days)))
-    means = F.array(*[F.coalesce(F.col(str(d)), F.lit(0.0)) for d in range(1, 8)])
-    history = F.aggregate(means, F.lit(0.0), lambda acc, x: acc + x) / F.lit(7.0)
     return (
-        per_weekday.select("name_key", means.alias("_means"), history.alias("history_mean"),
-                           F.explode(horizon).alias("day"))
+        per_key.select("name_key", "_means", "history_mean", F.explode(horizon).alias("day"))
         .withColumn("weekday", F.dayofweek("day"))
         .select("name_key", "day", "weekday",
                 F.element_at("_means", F.col("weekday")).alias("forecast_requests"), "history_mean")

@@ -127,9 +127,9 @@ EVENT_TIME = {
 }
 
 
-def late_records(extract: DataFrame, spec: TableSpec, days: float = 7.0) -> DataFrame:
-    """Per accepted file: records, records over ``days`` late, and the worst lateness in days."""
-    rows = extracts.accepted_records(extracts.parse_records(extract, spec))
+def late_records(parsed: DataFrame, spec: TableSpec, days: float = 7.0) -> DataFrame:
+    """Per accepted file of staged records: records, records over ``days`` late, and the worst lateness in days."""
+    rows = extracts.accepted_records(parsed)
     event = EVENT_TIME[spec.name]
     micros = F.timestamp_diff("MICROSECOND", F.col(event), F.col("delivered_at"))
     lateness = micros.cast("double") / F.lit(86_400_000_000.0)

@@ -37,16 +37,13 @@ def data_records(extract: DataFrame) -> DataFrame:
 
 
 def spread(extract: DataFrame) -> DataFrame:
-    """Spread records over the cluster when the scan yields too few partitions.
+    """Spread records over the cluster by file and position before parsing.
 
-    Parsing costs far more than moving raw text, so a few large input files
-    (each read by a single task) are redistributed round robin before
-    parsing.  Inputs that already have enough partitions are left alone.
+    Parsing costs far more than moving raw text, and a large delivered file
+    would otherwise be parsed by the one task that reads it.
     """
-    target = extract.sparkSession.sparkContext.defaultParallelism
-    if extract.rdd.getNumPartitions() < target:
-        return extract.repartition(target)
-    return extract
+    tasks = int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return extract.repartition(tasks, "file_name", "record_no")
 
 
 def split_records(extract: DataFrame, width: int) -> DataFrame:

@@ -35,6 +35,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The stored table ``name``, or None if no load has created it yet."""
+    if not path_exists(spark, f"{root.rstrip('/')}/{name}.parquet"):
+        return None
+    return read_table(spark, root, name)
+
+
 def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists; read it.
 
