@@ -90,19 +90,20 @@ def near_links(codes: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
     """
     masks = F.array(*[F.lit(m).cast("long") for m in covering_masks(radius)])
     tables = codes.select("code", F.posexplode(masks).alias("table", "mask"))
-    keyed = tables.select("code", "table", F.col("code").bitwiseAND(F.col("mask")).alias("key"))
-    buckets = keyed.groupBy("table", "key").agg(
+    # One hash names a bucket of a table.  Buckets that share one by chance cost a comparison, no link.
+    keyed = tables.select("code", F.xxhash64("table", F.col("code").bitwiseAND(F.col("mask"))).alias("bucket"))
+    buckets = keyed.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("code").alias("a"), F.max("code").alias("b")
     )
     buckets = stage(buckets.where("members > 1"), "simhash-buckets")
     pairs = buckets.where((F.col("members") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius))
 
-    crowded = buckets.where("members > 2").select("table", "key", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
+    crowded = buckets.where("members > 2").select("bucket", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("code"), F.col("blocks")).cast("int")
     work = (
-        keyed.join(crowded, ["table", "key"])
-        .select("code", "table", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        keyed.join(crowded, "bucket")
+        .select("code", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .agg(F.collect_list("code").alias("codes"))
     )
 
