@@ -172,7 +172,8 @@ def run_refresh(store: SnapshotTable, extract: DataFrame, spec: TableSpec,
 
     The table is created (from ``initial``, or empty with the declared
     schema) when the store holds none.  Files already applied to the newest
-    snapshot are skipped, so a restart after a stop applies no file twice.
+    snapshot are skipped before parsing, so a restart after a stop applies no
+    file twice.
     Bad records of rejected files are written to ``quarantine`` when given.
     """
     if store.exists():
@@ -185,6 +186,9 @@ def run_refresh(store: SnapshotTable, extract: DataFrame, spec: TableSpec,
         done = []
         stored = initial if initial is not None else store.spark.createDataFrame(
             [], spec.nullable_schema)
+    if done:
+        applied = store.spark.createDataFrame([(name,) for name in done], "file_name string")
+        extract = extract.join(applied, "file_name", "left_anti")
     parsed = extracts.stage_records(
         extracts.parse_records(extract, spec), f"{store.location}/_staging/{uuid.uuid4().hex}"
     )
