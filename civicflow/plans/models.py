@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -55,17 +56,17 @@ def _durations(sr: DataFrame) -> DataFrame:
     return kept.withColumn("actual_days", days_between("case_closed_dttm", "case_created_dttm"))
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def exact_median(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Exact median of an integer column per group (mean of the two middle values).
 
-    Values are counted per (group, value) first, so the running count runs
-    over distinct values only.
+    ``counts`` says in ``rows`` how often each value occurs, so the running
+    count runs over distinct values only.
     """
     g = list(groups)
-    counts = df.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = counts.groupBy(*g, value).agg(F.sum("rows").alias("_n"))
     w = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     total = Window.partitionBy(*g)
-    ranked = counts.withColumn("_cum", F.sum("_n").over(w)).withColumn("_tot", F.sum("_n").over(total))
+    ranked = per_value.withColumn("_cum", F.sum("_n").over(w)).withColumn("_tot", F.sum("_n").over(total))
     lo = F.floor((F.col("_tot") + 1) / 2)
     hi = F.floor(F.col("_tot") / 2) + 1
     return ranked.groupBy(*g).agg(
@@ -74,9 +75,9 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     ).select(*g, ((F.col("_lo") + F.col("_hi")) / 2.0).alias("_median"))
 
 
-def _predict_medians(train: DataFrame, rows: DataFrame, segment: Sequence[str]) -> DataFrame:
-    seg = exact_median(train, segment, "actual_days")
-    overall = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "actual_days")
+def _predict_medians(counts: DataFrame, rows: DataFrame, segment: Sequence[str]) -> DataFrame:
+    seg = exact_median(counts, segment, "actual_days")
+    overall = exact_median(counts.withColumn("_all", F.lit(1)), ["_all"], "actual_days")
     joined = rows.join(seg, merge.null_safe_on(rows, seg, segment), "left")
     for c in segment:
         joined = joined.drop(seg[c])
@@ -86,34 +87,43 @@ def _predict_medians(train: DataFrame, rows: DataFrame, segment: Sequence[str])
         "_median", "_overall", "_all")
 
 
-def _mae(scored: DataFrame) -> float:
-    value = scored.agg(F.avg(F.abs(F.col("actual_days") - F.col("predicted_days")))).first()[0]
-    return float("inf") if value is None else float(value)
+def _error(counts: DataFrame, segment: tuple[str, ...]) -> DataFrame:
+    """Mean absolute error in the validation year of medians learned before it."""
+    scored = _predict_medians(counts.where("not validation"), counts.where("validation"), segment)
+    miss = F.abs(F.col("actual_days") - F.col("predicted_days")) * F.col("rows")
+    return scored.agg((F.sum(miss) / F.sum("rows")).alias("error")).select(
+        F.lit(SEGMENTATIONS.index(segment)).alias("segmentation"), "error")
 
 
-def choose_segmentation(train: DataFrame) -> tuple[str, ...]:
+def choose_segmentation(counts: DataFrame) -> tuple[str, ...]:
     """The segmentation with the least validation error on the last training year."""
-    ts = F.col("case_created_dttm")
-    fit = train.where(ts < wall_clock(VALIDATION_START))
-    val = train.where(ts >= wall_clock(VALIDATION_START))
-    errors = {seg: _mae(_predict_medians(fit, val, seg)) for seg in SEGMENTATIONS}
-    base = SEGMENTATIONS[0]
-    best = min(errors, key=errors.get)
-    return best if errors[best] < errors[base] * (1 - MIN_GAIN) else base
+    errors = reduce(DataFrame.union, [_error(counts, segment) for segment in SEGMENTATIONS]).collect()
+    found = {r["segmentation"]: r["error"] for r in errors if r["error"] is not None}
+    best = min(found, key=lambda i: (found[i], i), default=0)
+    return SEGMENTATIONS[best if best and found[best] < found[0] * (1 - MIN_GAIN) else 0]
 
 
 def response_time_model(sr: DataFrame) -> DataFrame:
     """Days-to-close predictions for requests created in 2017.
 
+    Training rows are counted once per segment and duration; all medians and
+    errors come from those counts.
     Columns: case_summary, case_created_dttm, actual_days, predicted_days.
     """
     rows = _durations(sr)
     ts = F.col("case_created_dttm")
-    train = rows.where(ts < wall_clock(TRAIN_END))
+    columns = sorted({c for segment in SEGMENTATIONS for c in segment})
+    validation = (ts >= wall_clock(VALIDATION_START)).alias("validation")
+    counts = (
+        rows.where(ts < wall_clock(TRAIN_END)).groupBy(*columns, validation, "actual_days")
+        .agg(F.count(F.lit(1)).alias("rows")).persist()
+    )
+    try:
+        segment = choose_segmentation(counts)
+    finally:
+        counts.unpersist()
     test = rows.where((ts >= wall_clock(TRAIN_END)) & (ts < wall_clock(TEST_END)))
-    segment = choose_segmentation(train)
-    scored = _predict_medians(train, test, segment)
-    return scored.select(
+    return _predict_medians(counts, test, segment).select(
         "case_summary", "case_created_dttm", F.col("actual_days").cast("int"),
         F.col("predicted_days").cast("double"),
     )

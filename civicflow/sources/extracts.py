@@ -26,9 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.functions import csv_fields as cf
-from civicflow.schemas import TableSpec
+from civicflow.schemas import EXTRACT_SCHEMA, TableSpec
 
 FILE_COLUMNS = ["file_name", "delivered_at", "record_no"]
+FAILURES = T.ArrayType(T.StructType([
+    T.StructField("column_name", T.StringType()), T.StructField("reason", T.StringType())]))
+BAD_RECORD_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("record_no", T.LongType()),
+    T.StructField("column_name", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("raw_record", T.StringType())])
+
+
+def parsed_schema(spec: TableSpec) -> T.StructType:
+    """Columns of :func:`parse_records`."""
+    return T.StructType([*EXTRACT_SCHEMA.fields, *spec.nullable_schema.fields, T.StructField("failures", FAILURES)])
 
 
 def data_records(extract: DataFrame) -> DataFrame:
@@ -173,8 +184,8 @@ def coerce_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
 def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of every data record with the list of its failures.
 
-    Output: ``file_name``, ``delivered_at``, ``record_no``, ``record``, the
-    table's columns in order, and ``failures``: an array of
+    Output: ``file_name``, ``delivered_at``, ``record_no``, ``record`` (the
+    raw text, of bad records only), the table's columns in order, and ``failures``: an array of
     (``column_name``, ``reason``) structs in column order.  A record with the
     wrong number of fields has all values null and one failure with a null
     column name and reason ``field_count``.
@@ -186,9 +197,7 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
         spec, keep, check_limits=True, check_required=True,
     )
     right_count = F.col("_fits")
-    failure_type = T.ArrayType(T.StructType([
-        T.StructField("column_name", T.StringType()), T.StructField("reason", T.StringType())]))
-    none = F.array().cast(failure_type)
+    none = F.array().cast(FAILURES)
     # Concatenating one-element arrays keeps the whole step in generated
     # code (a lambda filter would be evaluated row by row).
     field_failures = F.concat(*[
@@ -202,13 +211,14 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
             F.lit(None).cast("string").alias("column_name"),
             F.lit(cf.FIELD_COUNT).alias("reason"),
         )
-    ).cast(failure_type)
-    return staged.select(
+    ).cast(FAILURES)
+    parsed = staged.select(
         *FILE_COLUMNS,
         "record",
         *[F.when(right_count, F.col(n)).alias(n) for n in spec.names],
         F.when(right_count, field_failures).otherwise(count_failure).alias("failures"),
     )
+    return parsed.withColumn("record", F.when(F.size("failures") > F.lit(0), F.col("record")))
 
 
 def file_status(parsed: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def scan(spark: SparkSession, conn: Connection, table: str, partition_column: st
         .option("preferTimestampNTZ", "true")
         .option("fetchsize", str(fetch_size))
     )
-    if partition_column is not None:
+    if None not in (partition_column, lower, upper):
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower))
@@ -75,7 +75,8 @@ def publish(df: DataFrame, conn: Connection, table: str, spec: TableSpec,
         .mode("overwrite")
         .save()
     )
-    swap = [f"DROP TABLE IF EXISTS {table}", f"ALTER TABLE {staging} RENAME TO {table}"]
+    # A table is renamed within its schema, so the new name has none.
+    swap = [f"DROP TABLE IF EXISTS {table}", f"ALTER TABLE {staging} RENAME TO {table.rpartition('.')[2]}"]
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in conn.properties.items():

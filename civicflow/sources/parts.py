@@ -1,0 +1,51 @@
+"""A table that grows by whole parts, for writers that must not rewrite it.
+
+Each part is a folder ``<location>/part=<n>``.  It is written under another
+name and moved into place once complete, so readers see all of it or nothing.
+Adding a part that exists changes nothing, which makes a repeated step safe.
+One writer per location is assumed.  Files are reached through Hadoop's
+``FileSystem``, so a location may be on any store Spark can write.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART = "part"
+
+
+class PartTable:
+    """Numbered parts with one schema at ``location``; see the module description."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._Path(self.location))
+
+    def last(self) -> int:
+        """Number of the newest part; 0 if there is none."""
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(self.location))]
+        return max((int(name.split("=")[1]) for name in names if name.startswith(f"{PART}=")), default=0)
+
+    def add(self, rows: DataFrame, part: int) -> None:
+        """Store ``rows`` as part number ``part`` (from 1), unless that part exists."""
+        target = self._Path(f"{self.location}/{PART}={part}")
+        if self._fs.exists(target):
+            return
+        incoming = f"{self.location}/_incoming/{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(incoming)
+        if not self._fs.rename(self._Path(incoming), target):
+            raise OSError(f"could not move {incoming} to {target}")
+
+    def read(self, after: int = 0, upto: int | None = None) -> DataFrame:
+        """Rows of the parts numbered above ``after`` and at most ``upto``, with their ``part``."""
+        schema = T.StructType([*self.schema.fields, T.StructField(PART, T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.location).where(F.col(PART) > after)
+        return rows if upto is None else rows.where(F.col(PART) <= upto)

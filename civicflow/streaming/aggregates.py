@@ -2,23 +2,22 @@
 
 They use Spark's own state store: watermarks bound state where late data
 is dropped, de-duplication keeps each key once, and grouped aggregates are
-updated per micro-batch.  Results go to a :class:`ResultTable` sink that
-merges each micro-batch's updated groups into a snapshot table, so the
-sink is idempotent when Spark replays a micro-batch after a restart.
+updated per micro-batch.  Results go to a :class:`ResultTable` sink, which
+only ever adds the groups that a micro-batch updated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.dates import hour_start, season
 from civicflow.functions.names import name_key
-from civicflow.operators import merge
-from civicflow.sources.snapshots import SnapshotTable
+from civicflow.sources.parts import PART, PartTable
 from civicflow.streaming.feeds import event_instant
 
 ACCIDENT_KEY = ["incident_id", "reported_date", "offense_type_id"]
@@ -26,23 +25,41 @@ REQUEST_KEY = ["case_summary", "case_created_dttm"]
 
 
 class ResultTable:
-    """``foreachBatch`` sink: updated groups replace their previous rows (keys null-safe)."""
+    """``foreachBatch`` sink: each micro-batch adds its updated groups; readers take the newest row per key.
 
-    def __init__(self, store: SnapshotTable, keys: Sequence[str], complete: bool = False):
-        self.store = store
+    Keys are null-safe.  With ``complete``, every micro-batch holds the whole
+    result and readers take the newest one.  A replayed micro-batch adds the
+    same groups again, which changes nothing for readers.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: Sequence[str],
+                 complete: bool = False):
         self.keys = list(keys)
         self.complete = complete
+        self.updates = PartTable(spark, f"{location}/updates", schema)
+        self.compacted = PartTable(spark, f"{location}/compacted", schema)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        if self.complete or not self.store.exists():
-            self.store.write(updates)
-            return
-        previous = self.store.read()
-        kept = previous.join(updates, merge.null_safe_on(previous, updates, self.keys), "left_anti")
-        self.store.write(kept.unionByName(updates))
+        self.updates.add(updates, self.updates.last() + 1)
+
+    def _state(self, upto: int) -> DataFrame:
+        columns = self.updates.schema.names
+        if self.complete:
+            return self.updates.read(upto - 1, upto).select(*columns)
+        base = self.compacted.last()
+        rows = self.compacted.read(base - 1, base).unionByName(self.updates.read(base, upto))
+        values = [c for c in columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct(PART, *values)).alias("_newest"))
+        return newest.select(*[c if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns])
 
     def read(self) -> DataFrame:
-        return self.store.read()
+        return self._state(self.updates.last())
+
+    def compact(self) -> None:
+        """Write the present result out, from which later reads start."""
+        last = self.updates.last()
+        if last > self.compacted.last():
+            self.compacted.add(self._state(last), last)
 
 
 def daily_new_accidents(feed: DataFrame, late_after: str = "7 days") -> DataFrame:

@@ -8,12 +8,9 @@ bounds how many a micro-batch takes.
 Whether a file is accepted depends on all of its records, which a streaming
 operator cannot see at once, so validation runs per micro-batch in
 ``foreachBatch``: the batch is parsed and staged once, whole files are
-accepted or rejected, bad records go to a quarantine table, and accepted
-typed records are published to a *validated feed* folder as one
-sub-folder per micro-batch.  A sub-folder is written under a temporary name
-and renamed into place when complete, so downstream streams see a batch
-entirely or not at all.  Progress (files seen, latest event time) is logged
-per batch, so a replayed batch after a restart is skipped.
+accepted or rejected, bad records are kept apart, and accepted typed records
+are published to a *validated feed* as one part per micro-batch, which
+downstream streams see entirely or not at all.
 
 Downstream queries read the feed as a stream and use Spark's own stateful
 operators (watermarks, de-duplication, windowed and grouped aggregation).
@@ -22,17 +19,22 @@ operators (watermarks, de-duplication, windowed and grouped aggregation).
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.functions.dates import epoch_micros
+from civicflow.functions.dates import epoch_micros, wall_clock
 from civicflow.schemas import EXTRACT_SCHEMA, TableSpec
 from civicflow.sources import extracts
-from civicflow.sources.snapshots import SnapshotTable
+from civicflow.sources.parts import PartTable
+
+FILES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("delivered_at", T.TimestampNTZType()),
+    T.StructField("accepted", T.BooleanType()), T.StructField("latest", T.TimestampNTZType()),
+])
+
 
 def delivered_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of extract records from files landing in ``landing``, oldest file first."""
@@ -63,62 +65,6 @@ def event_instant(c: str) -> Column:
     return F.timestamp_micros(epoch_micros(c))
 
 
-class _Log:
-    """Small JSON progress records next to the feed, written through Hadoop's FileSystem."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self.folder = folder.rstrip("/")
-        self._fs = self._Path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def exists(self, name: str) -> bool:
-        return self.exists_path(self.path(name))
-
-    def exists_path(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
-    def names(self) -> list[str]:
-        p = self._Path(self.folder)
-        if not self._fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
-
-    def read(self, name: str):
-        stream = self._fs.open(self._Path(self.path(name)))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads("\n".join(lines))
-
-    def write(self, name: str, value) -> None:
-        out = self._fs.create(self._Path(self.path(name)), True)
-        try:
-            out.write(bytearray(json.dumps(value).encode("utf-8")))
-        finally:
-            out.close()
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._Path(src), self._Path(dst)))
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._Path(path))
-
-
-def _ts(value: str | None):
-    return dt.datetime.fromisoformat(value) if value else None
-
-
 class ValidatedFeed:
     """``foreachBatch`` handler publishing accepted typed records of delivered files.
 
@@ -127,87 +73,61 @@ class ValidatedFeed:
     ``late_column`` of all records of earlier accepted files minus
     ``late_after``; records earlier than it are left out of the feed.
     Records with a null ``late_column`` are then left out too.
+
+    ``rows`` is the feed, ``bad`` holds the bad records of every rejected
+    file, and ``files`` one row per file seen.  A micro-batch adds the same
+    part number to all three, ``files`` last; after a stop in between, the
+    replayed batch adds only what is missing.
     """
 
-    def __init__(self, spec: TableSpec, feed: str, work: str,
-                 quarantine: SnapshotTable | None = None,
-                 late_column: str | None = None, late_after: dt.timedelta | None = None):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec,
+                 late_column: str | None = None, late_after: dt.timedelta = dt.timedelta(0)):
         self.spec = spec
-        self.feed = feed.rstrip("/")
-        self.work = work.rstrip("/")
-        self.quarantine = quarantine
+        self.staging = f"{location}/staging"
         self.late_column = late_column
         self.late_after = late_after
-
-    @property
-    def schema(self) -> T.StructType:
-        fields = [T.StructField("file_name", T.StringType()),
-                  T.StructField("delivered_at", T.TimestampNTZType()),
-                  T.StructField("record_no", T.LongType())]
-        return T.StructType(fields + list(self.spec.nullable_schema.fields))
-
-    def _progress(self, log: _Log) -> tuple[set[str], dt.datetime | None]:
-        done = [n for n in log.names() if n.endswith(".json")]
-        if not done:
-            return set(), None
-        last = log.read(done[-1])
-        return set(last["files"]), _ts(last["latest"])
+        position = EXTRACT_SCHEMA.fields[:3]
+        self.rows = PartTable(spark, f"{location}/rows", T.StructType([*position, *spec.nullable_schema.fields]))
+        self.bad = PartTable(spark, f"{location}/bad", extracts.BAD_RECORD_SCHEMA)
+        self.files = PartTable(spark, f"{location}/files", FILES_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = _Log(spark, f"{self.feed}/_progress")
-        marker = f"batch-{batch_id:010d}.json"
-        if log.exists(marker):
-            return
-        seen, latest = self._progress(log)
+        part = self.files.last() + 1
+        seen = self.files.read()
+        fresh = batch.join(seen.select("file_name"), "file_name", "left_anti")
         parsed = extracts.stage_records(
-            extracts.parse_records(batch, self.spec), f"{self.work}/staged-{uuid.uuid4().hex}"
-        )
-        status = sorted(
-            (r["delivered_at"], r["file_name"], r["accepted"], r["latest"])
-            for r in extracts.file_status(parsed)
-            .join(self._latest_per_file(parsed), "file_name", "left")
-            .collect()
-            if r["file_name"] not in seen
-        )
-        new_files = [f for _, f, _, _ in status]
-        if self.quarantine is not None and new_files:
-            bad = extracts.bad_records(parsed.where(F.col("file_name").isin(new_files)))
-            self.quarantine.write(bad.select(F.lit(self.spec.name).alias("source"), "*"))
-        cuts = []
-        for _, name, accepted, file_latest in status:
-            if not accepted:
-                continue
-            cuts.append((name, (latest - self.late_after) if (latest and self.late_after) else None))
-            if file_latest is not None and (latest is None or file_latest > latest):
-                latest = file_latest
-        rows = extracts.accepted_records(parsed).where(F.col("file_name").isin([c[0] for c in cuts]))
+            extracts.parse_records(fresh, self.spec), f"{self.staging}/{uuid.uuid4().hex}")
+        latest = F.max(self.late_column) if self.late_column else F.lit(None).cast("timestamp_ntz")
+        files = extracts.file_status(parsed).join(
+            parsed.groupBy("file_name").agg(latest.alias("latest")), "file_name")
+        accepted = files.where("accepted")
         if self.late_column:
-            cut_df = spark.createDataFrame(cuts, "file_name string, _cut timestamp_ntz")
-            col = F.col(self.late_column)
-            rows = rows.join(F.broadcast(cut_df), "file_name").where(
-                col.isNotNull() & (F.col("_cut").isNull() | (col >= F.col("_cut")))
-            )
-        target = f"{self.feed}/batch={batch_id:010d}"
-        if not log.exists_path(target):
-            tmp = f"{self.feed}/_incoming/batch={batch_id:010d}-{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).write.parquet(tmp)
-            log.rename(tmp, target)
-        log.write(marker, {"files": sorted(seen | set(new_files)),
-                           "latest": latest.isoformat() if latest else None})
-
-    def _latest_per_file(self, parsed: DataFrame) -> DataFrame:
-        if not self.late_column:
-            return parsed.select("file_name").distinct().withColumn(
-                "latest", F.lit(None).cast("timestamp_ntz"))
-        return parsed.groupBy("file_name").agg(F.max(self.late_column).alias("latest"))
+            before = seen.where("accepted").agg(F.max("latest")).first()[0]
+            rows = self._in_time(parsed, accepted, before)
+        else:
+            rows = parsed.join(accepted, "file_name", "left_semi")
+        self.rows.add(rows, part)
+        self.bad.add(extracts.bad_records(parsed), part)
+        self.files.add(files, part)
+
+    def _in_time(self, parsed: DataFrame, accepted: DataFrame, before: dt.datetime | None) -> DataFrame:
+        """Records of accepted files that are no earlier than their file's watermark."""
+        # One row per file of the micro-batch, so one task can order them.
+        earlier = Window.orderBy("delivered_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+        latest = F.max("latest").over(earlier)
+        if before is not None:
+            latest = F.greatest(latest, wall_clock(before))
+        cuts = accepted.select("file_name", (latest - F.lit(self.late_after)).alias("_cut"))
+        event = F.col(self.late_column)
+        return parsed.join(cuts, "file_name").where(
+            event.isNotNull() & (F.col("_cut").isNull() | (event >= F.col("_cut"))))
 
 
 def read_feed(spark: SparkSession, feed: ValidatedFeed) -> DataFrame:
     """The validated feed as a stream; each published batch arrives whole."""
     return (
-        spark.readStream.schema(feed.schema)
+        spark.readStream.schema(feed.rows.schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(feed.feed)
+        .parquet(feed.rows.location)
     )

@@ -1,69 +1,65 @@
 """Continuous refresh of a stored table as delivered files arrive.
 
-Each micro-batch of landed extract records is parsed and staged once, its
-files are accepted or rejected whole, rejected files' bad records go to the
-quarantine, and the accepted files are merged, in delivery order, into the
-stored :class:`~civicflow.sources.snapshots.SnapshotTable` exactly as the
-batch refresh applies them.  The result is published as a new snapshot
-whose manifest lists every file applied so far, so a micro-batch replayed
-after a restart finds its files already applied and changes nothing, and
-readers keep seeing the previous complete snapshot while a file is applied.
-
-Without a transactional table format, publishing means rewriting the
-table; larger triggers (``files_per_trigger``) amortise that cost.
+Each micro-batch only parses and stores the records of its own files, so its
+cost does not grow with the table.  Readers apply the accepted files to the
+stored table, exactly as the batch refresh does; :meth:`StreamedTable.compact`
+writes the result out now and then, so that reads stay cheap.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.plans import refresh
 from civicflow.schemas import TableSpec
 from civicflow.sources import extracts
-from civicflow.sources.snapshots import SnapshotTable
+from civicflow.sources.parts import PART, PartTable
 
 
-class RefreshBatches:
-    """``foreachBatch`` handler merging each micro-batch's accepted files into ``store``."""
+class StreamedTable:
+    """``foreachBatch`` handler that keeps a stored table and the files delivered since.
 
-    def __init__(self, store: SnapshotTable, spec: TableSpec, work: str, mode: str = "merge",
-                 initial: DataFrame | None = None, quarantine: SnapshotTable | None = None):
-        self.store = store
+    The table starts as ``initial`` (default: empty) until it is first
+    compacted.  Files are told apart by name: one that arrives again, as after
+    a restart, adds nothing.  Records of rejected files are kept as well, so
+    the bad records of every file stay readable.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, mode: str = "merge",
+                 initial: DataFrame | None = None):
         self.spec = spec
-        self.work = work.rstrip("/")
         self.mode = mode
-        self.initial = initial
-        self.quarantine = quarantine
+        self.initial = initial if initial is not None else spark.createDataFrame([], spec.nullable_schema)
+        self.delivered = PartTable(spark, f"{location}/delivered", extracts.parsed_schema(spec))
+        self.compacted = PartTable(spark, f"{location}/compacted", spec.nullable_schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        if store.exists():
-            done = set(store.applied_files())
-            stored = store.read()
-        else:
-            done = set()
-            stored = self.initial if self.initial is not None else batch.sparkSession.createDataFrame(
-                [], self.spec.nullable_schema)
-        parsed = extracts.stage_records(
-            extracts.parse_records(batch, self.spec), f"{self.work}/staged-{uuid.uuid4().hex}"
-        )
-        files = [r["file_name"] for r in parsed.select("file_name").distinct().collect()]
-        new_files = sorted(set(files) - done)
-        if not new_files:
-            return
-        fresh = parsed.where(F.col("file_name").isin(new_files))
-        if self.quarantine is not None:
-            self.quarantine.write(
-                extracts.bad_records(fresh).select(F.lit(self.spec.name).alias("source"), "*"))
-        table = refresh.refreshed_table(stored, fresh, self.spec, self.mode)
-        store.write(table, applied_files=sorted(done | set(new_files)))
+        seen = self.delivered.read().select("file_name").distinct()
+        fresh = batch.join(seen, "file_name", "left_anti")
+        self.delivered.add(extracts.parse_records(fresh, self.spec), self.delivered.last() + 1)
+
+    def _state(self, upto: int) -> DataFrame:
+        base = self.compacted.last()
+        stored = self.compacted.read(after=base - 1, upto=base).drop(PART) if base else self.initial
+        return refresh.refreshed_table(stored, self.delivered.read(base, upto), self.spec, self.mode)
+
+    def read(self) -> DataFrame:
+        """The stored table with every accepted file applied in delivery order."""
+        return self._state(self.delivered.last())
+
+    def bad_records(self) -> DataFrame:
+        """The bad records of every rejected file so far."""
+        return extracts.bad_records(self.delivered.read())
+
+    def compact(self) -> None:
+        """Write the present state out as a whole table, from which later reads start."""
+        last = self.delivered.last()
+        if last > self.compacted.last():
+            self.compacted.add(self._state(last), last)
 
 
-def start_refresh_stream(records: DataFrame, handler: RefreshBatches, checkpoint: str,
+def start_refresh_stream(records: DataFrame, handler: StreamedTable, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
     """Start the continuous refresh; ``available_now`` processes what has landed, then stops."""
     writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
