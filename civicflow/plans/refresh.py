@@ -54,16 +54,13 @@ def with_position(rows: DataFrame) -> DataFrame:
     return rows.withColumn(POSITION, F.struct("delivered_at", "file_name"))
 
 
-def accepted_rows(parsed: DataFrame, skip_files: list[str] | None = None) -> DataFrame:
+def accepted_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of accepted files with their delivery position.
 
     ``parsed`` holds parsed records, best staged (see
     :func:`civicflow.sources.extracts.stage_records`).
     """
-    rows = extracts.accepted_records(parsed)
-    if skip_files:
-        rows = rows.where(~F.col("file_name").isin(skip_files))
-    return with_position(rows)
+    return with_position(extracts.accepted_records(parsed))
 
 
 def merge_files(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -148,9 +145,9 @@ def gated_files(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFram
 
 
 def refreshed_table(stored: DataFrame, parsed: DataFrame, spec: TableSpec,
-                    mode: str = "merge", skip_files: list[str] | None = None) -> DataFrame:
+                    mode: str = "merge") -> DataFrame:
     """The stored table after applying every accepted file of the parsed records."""
-    rows = accepted_rows(parsed, skip_files)
+    rows = accepted_rows(parsed)
     if mode == "merge":
         return merge_files(stored, rows, spec)
     if mode == "gated":
@@ -162,7 +159,7 @@ def refreshed_table(stored: DataFrame, parsed: DataFrame, spec: TableSpec,
 class RefreshOutcome:
     table: DataFrame
     version: int
-    applied_files: list[str]
+    applied_files: DataFrame
 
 
 def run_refresh(store: SnapshotTable, extract: DataFrame, spec: TableSpec,
@@ -177,29 +174,21 @@ def run_refresh(store: SnapshotTable, extract: DataFrame, spec: TableSpec,
     Bad records of rejected files are written to ``quarantine`` when given.
     """
     if store.exists():
-        version = store.latest_version()
-        done = store.applied_files(version)
-        stored = store.read(version)
+        stored = store.read()
+        extract = extract.join(store.applied_files(), "file_name", "left_anti")
+    elif initial is not None:
+        # First run: start from the given table where it lies, without a copy.
+        stored = initial
     else:
-        # First run: start from the given table where it lies (no copy), or
-        # from an empty table with the declared schema.
-        done = []
-        stored = initial if initial is not None else store.spark.createDataFrame(
-            [], spec.nullable_schema)
-    if done:
-        applied = store.spark.createDataFrame([(name,) for name in done], "file_name string")
-        extract = extract.join(applied, "file_name", "left_anti")
+        stored = store.spark.createDataFrame([], spec.nullable_schema)
     parsed = extracts.stage_records(
         extracts.parse_records(extract, spec), f"{store.location}/_staging/{uuid.uuid4().hex}"
     )
     if quarantine is not None:
         quarantine.write(extracts.bad_records(parsed).select(F.lit(spec.name).alias("source"), "*"))
-    status = extracts.file_status(parsed)
-    accepted = [r["file_name"] for r in status.where("accepted").select("file_name").collect()]
-    new_files = sorted(set(accepted) - set(done))
-    table = refreshed_table(stored, parsed, spec, mode, skip_files=done)
-    new_version = store.write(table, applied_files=sorted(set(done) | set(new_files)))
-    return RefreshOutcome(store.read(new_version), new_version, new_files)
+    new_files = extracts.file_status(parsed).where("accepted").select("file_name")
+    version = store.write(refreshed_table(stored, parsed, spec, mode), applied_files=new_files)
+    return RefreshOutcome(store.read(version), version, new_files)
 
 
 def change_summary(stored: DataFrame, parsed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -9,10 +9,10 @@ the newest complete snapshot, so while a write runs, and after one fails,
 they keep seeing the previous complete table.  One writer per location is
 assumed.
 
-Next to each snapshot a small manifest (``snapshot-<n>.files``) lists the
-delivered files already applied to it, so a restarted refresh can skip
-them.  It is written before the data, and is only trusted when the data's
-``_SUCCESS`` marker exists.
+Beside the snapshots, ``applied`` holds one part per snapshot with the names
+of the delivered files that it newly took in, so a restarted refresh can skip
+them.  Parts are written before the data, and count only if the snapshot of
+the same number is complete.
 
 File system access goes through Hadoop's ``FileSystem`` of the session, so
 locations may be on any store Spark can write (HDFS, object stores, local).
@@ -20,12 +20,14 @@ locations may be on any store Spark can write (HDFS, object stores, local).
 
 from __future__ import annotations
 
-import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from civicflow.sources.parts import PART, PartTable
+
+APPLIED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 _SNAPSHOT = re.compile(r"^snapshot-(\d{8})$")
 
 
@@ -44,12 +46,6 @@ class SnapshotTable:
     def _dir(self, version: int) -> str:
         return f"{self.location}/snapshot-{version:08d}"
 
-    def _manifest(self, version: int) -> str:
-        return f"{self._dir(version)}.files"
-
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
     def versions(self) -> list[int]:
         """Numbers of all snapshot folders, complete or not, ascending."""
         root = self._Path(self.location)
@@ -63,7 +59,8 @@ class SnapshotTable:
         return sorted(found)
 
     def complete_versions(self) -> list[int]:
-        return [v for v in self.versions() if self._exists(f"{self._dir(v)}/_SUCCESS")]
+        done = self._fs.globStatus(self._Path(f"{self.location}/snapshot-*/_SUCCESS")) or []
+        return sorted(int(status.getPath().getParent().getName().split("-")[1]) for status in done)
 
     def latest_version(self) -> int | None:
         done = self.complete_versions()
@@ -80,43 +77,27 @@ class SnapshotTable:
             raise FileNotFoundError(f"no complete snapshot under {self.location}")
         return self.spark.read.parquet(self._dir(v))
 
-    def applied_files(self, version: int | None = None) -> list[str]:
-        """Delivered files already applied to the given (default newest) snapshot."""
-        v = self.latest_version() if version is None else version
-        if v is None or not self._exists(self._manifest(v)):
-            return []
-        stream = self._fs.open(self._Path(self._manifest(v)))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads("\n".join(lines)) if lines else []
+    def _applied(self) -> PartTable:
+        return PartTable(self.spark, f"{self.location}/applied", APPLIED_SCHEMA)
+
+    def applied_files(self) -> DataFrame:
+        """``file_name`` of the delivered files that complete snapshots have taken in."""
+        rows = self._applied().read()
+        return rows.where(rows[PART].isin(self.complete_versions())).select("file_name")
 
     # -- writing ------------------------------------------------------------
-    def _write_manifest(self, version: int, files: list[str]) -> None:
-        out = self._fs.create(self._Path(self._manifest(version)), True)
-        try:
-            out.write(bytearray(json.dumps(files).encode("utf-8")))
-        finally:
-            out.close()
-
-    def write(self, df: DataFrame, applied_files: list[str] | None = None) -> int:
+    def write(self, df: DataFrame, applied_files: DataFrame | None = None) -> int:
         """Write ``df`` as the next snapshot and return its number.
 
+        ``applied_files`` names, in ``file_name``, the delivered files that it newly takes in.
         The snapshot is published by the job commit; a failed write leaves
         an incomplete folder that readers ignore.
         """
-        existing = self.versions()
-        version = (existing[-1] + 1) if existing else 1
+        version = max(self.versions(), default=0) + 1
         if applied_files is not None:
-            self._write_manifest(version, applied_files)
+            applied = self._applied()
+            version = max(version, applied.last() + 1)
+            applied.add(applied_files, version)
         df.write.mode("errorifexists").parquet(self._dir(version))
         return version
 
@@ -127,7 +108,7 @@ class SnapshotTable:
         """
         if not self.exists():
             empty = self.spark.createDataFrame([], schema)
-            self.write(empty, applied_files=[])
+            self.write(empty)
         return self.read()
 
 

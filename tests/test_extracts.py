@@ -98,9 +98,13 @@ def test_force_null_and_coerce_types_columns(spark, data_dir):
 
     ct = jobs.coerce_types(spark, root)
     assert ct.columns[-1] == "failed_columns"
-    for r in ct.collect():
-        for c in r["failed_columns"]:
-            assert r[c] is None
+    expected = {}
+    for f, _, no, rec in _extract_rows(root, TRAFFIC_ACCIDENTS):
+        if no > 0:
+            values, failures = bf.parse_record(rec, TRAFFIC_ACCIDENTS, check_limits=False)
+            if failures != [(None, "field_count")]:
+                expected[(f, no)] = (*values, [c for c, _ in failures])
+    assert {(r[0], r[1]): tuple(r[2:]) for r in ct.collect()} == expected
 
 
 def test_csv_field_rules(spark):

@@ -54,7 +54,7 @@ def test_refresh_restart_applies_no_file_twice(spark, data_dir):
     first = refresh.run_refresh(store, extract, spec, mode="gated", initial=stored)
     rows_after_first = _bag(first.table.collect())
     second = refresh.run_refresh(store, extract, spec, mode="gated", initial=stored)
-    assert second.applied_files == []
+    assert first.applied_files.count() > 0 and second.applied_files.count() == 0
     assert second.version == first.version + 1
     assert _bag(second.table.collect()) == rows_after_first
     # An unfinished later snapshot is invisible to readers.
