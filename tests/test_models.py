@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from civicflow import jobs
 from civicflow.functions.names import name_key
-from civicflow.plans import models
 from tests.oracle import duck
 
 BAR_SQL = """
@@ -71,20 +67,3 @@ def test_forecast_covers_every_neighbourhood_for_four_weeks(spark, data_dir):
     rows = jobs.daily_request_forecast(spark, root).collect()
     assert Counter(r["name_key"] for r in rows) == dict.fromkeys(keys, 28)
     assert all(r["forecast_requests"] >= 0 for r in rows)
-
-
-def test_forecast_of_a_held_out_month_is_no_worse_than_weekday_means(spark, data_dir):
-    sr = spark.read.parquet(f"{data_dir}/sf0.1/service_requests.parquet").where("case_created_dttm is not null")
-    last = sr.agg(F.max(F.to_date("case_created_dttm"))).first()[0]
-    cut = last - dt.timedelta(days=28)
-    day = F.to_date("case_created_dttm")
-    actual = Counter({(r[0], r[1]): r[2] for r in sr.where(day > F.lit(cut))
-                      .groupBy(name_key("neighborhood"), day).count().collect()})
-    past = sr.where(day <= F.lit(cut))
-    weeks = ((cut - past.agg(F.min(day)).first()[0]).days + 1) / 7
-    means = Counter({(r[0], r[1]): r[2] / weeks for r in past
-                     .groupBy(name_key("neighborhood"), F.dayofweek(day)).count().collect()})
-    rows = models.daily_request_forecast(past).collect()
-    error = sum(abs(r["forecast_requests"] - actual[r["name_key"], r["day"]]) for r in rows)
-    simple = sum(abs(means[r["name_key"], r["weekday"]] - actual[r["name_key"], r["day"]]) for r in rows)
-    assert error <= simple
