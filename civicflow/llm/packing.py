@@ -32,6 +32,8 @@ END_ID = 1
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The vocabulary's one special token; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 
 @lru_cache(maxsize=2)
@@ -40,7 +42,7 @@ def _encoding(path: str | None) -> tiktoken.Encoding:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(
@@ -50,7 +52,7 @@ def token_pieces(
 
     Every document ends with ``end_id``, so null and empty texts are one piece of
     one token.  ``with_ids`` adds the piece's token ids as little-endian unsigned
-    32-bit numbers.  Text that looks like a special token is ordinary text.
+    32-bit numbers.  ``<|endoftext|>`` in a text is that one special token.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,7 +60,7 @@ def token_pieces(
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids)) + ((piece,) if with_ids else ()))

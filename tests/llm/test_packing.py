@@ -17,13 +17,11 @@ from tests.llm.samples import DOCUMENTS, documents, odd_texts, prose
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_pieces_hold_every_token_once(spark, tokenizer):
-    texts = odd_texts() + ["<|endoftext|> it's  12\r\n 3 ¿?", "あ\U0001f600 x"] + [" ".join(prose(s, 300)) for s in range(20)]
+    texts = odd_texts() + ["<|endoftext|> it's <|endoftext|><|endoftext|>x <|end  12\r\n 3 ¿?", "あ\U0001f600 x"] + [" ".join(prose(s, 300)) for s in range(20)]
     docs = documents(spark, texts)
     rows = packing.pack_documents(docs, with_ids=True).collect()
     sequences = {}
