@@ -178,7 +178,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     A word goes if a window of ``window`` words covers it whose words also start
     in a document with a smaller ``doc_id``; windows are judged on the input.
     ``kept_sha256`` is over the words left, joined by one space.  Null texts have
-    no words; repeated rows are treated alike; rows without ``doc_id`` are kept
+    no words; repeated rows are treated alike, and a ``doc_id`` must stand for one
+    text, as cuts are looked up by it; rows without ``doc_id`` are kept
     whole and are no reference; an empty table gives no rows.
     """
 
