@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.staging import stage, words
@@ -96,8 +96,13 @@ def cut_blocks(text: str | None, window: int, anchor: int) -> tuple[np.ndarray,
     return least[starts].view(np.int64), block.view(np.int64), starts.astype(np.int32), (ends - starts).astype(np.int32)
 
 
+def _text_key() -> Column:
+    """Tells apart the texts of one ``doc_id``."""
+    return F.xxhash64("text").alias("text_key")
+
+
 def index_blocks(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """All blocks of all documents: ``doc_id, anchor, block, start, windows``."""
+    """All blocks of all documents: ``doc_id, text_key, anchor, block, start, windows``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,19 +110,20 @@ def index_blocks(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             if parts:
                 rows = np.repeat([i for i, _ in parts], [len(b[0]) for _, b in parts])
                 columns = [np.concatenate([b[c] for _, b in parts]) for c in range(4)]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], **dict(zip(("anchor", "block", "start", "windows"), columns, strict=True))})
+                ids = {c: batch[c].to_numpy()[rows] for c in ("doc_id", "text_key")}
+                yield pd.DataFrame({**ids, **dict(zip(("anchor", "block", "start", "windows"), columns, strict=True))})
 
-    known = docs.where("doc_id is not null").select("doc_id", "text")
-    return known.mapInPandas(cut, "doc_id long, anchor long, block long, start int, windows int")
+    known = docs.where("doc_id is not null").select("doc_id", _text_key(), "text")
+    return known.mapInPandas(cut, "doc_id long, text_key long, anchor long, block long, start int, windows int")
 
 
 def window_hashes(docs: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """``doc_id, anchor, hash, start`` of every window in ``places`` (``doc_id, anchor, start, windows``)."""
+    """``doc_id, text_key, anchor, hash, start`` of every window in ``places`` (``doc_id, text_key, anchor, start, windows``)."""
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for doc_id, text, anchors, starts, counts in batch.itertuples(index=False):
+            for doc_id, text_key, text, anchors, starts, counts in batch.itertuples(index=False):
                 hashes, counts = _word_hashes(text), np.asarray(counts, np.int64)
                 shift = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 at = np.repeat(np.asarray(starts, np.int64), counts) + shift
@@ -125,18 +131,20 @@ def window_hashes(docs: DataFrame, places: DataFrame, window: int) -> DataFrame:
                 fits = at + window <= len(hashes)
                 at, anchors = at[fits], anchors[fits]
                 found = _Sums(hashes, _BASES[1]).of(at, at + window).view(np.int64)
-                parts.append((np.full(len(at), doc_id), anchors, found, at))
+                parts.append((np.full(len(at), doc_id), np.full(len(at), text_key), anchors, found, at))
             if parts:
-                yield pd.DataFrame({c: np.concatenate(v) for c, v in zip(("doc_id", "anchor", "hash", "start"), zip(*parts), strict=True)})
+                yield pd.DataFrame({c: np.concatenate(v) for c, v in zip(("doc_id", "text_key", "anchor", "hash", "start"), zip(*parts), strict=True)})
 
-    of_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("p"))
-    of_doc = of_doc.select("doc_id", "p.anchor", "p.start", "p.windows")
-    joined = docs.select("doc_id", "text").join(of_doc, "doc_id")
-    return joined.select("doc_id", "text", "anchor", "start", "windows").mapInPandas(look, "doc_id long, anchor long, hash long, start int")
+    of_doc = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("p"))
+    of_doc = of_doc.select("doc_id", "text_key", "p.anchor", "p.start", "p.windows")
+    joined = docs.select("doc_id", _text_key(), "text").join(of_doc, ["doc_id", "text_key"])
+    return joined.select("doc_id", "text_key", "text", "anchor", "start", "windows").mapInPandas(
+        look, "doc_id long, text_key long, anchor long, hash long, start int"
+    )
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """``doc_id, start, windows``: runs of windows that also start in a document with a smaller ``doc_id``."""
+    """``doc_id, text_key, start, windows``: runs of windows that also start in a document with a smaller ``doc_id``."""
     blocks = stage(index_blocks(docs, window, anchor), "passage-blocks")
     anchors = blocks.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
@@ -145,13 +153,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
     shared = stage(blocks.join(anchors.where("first < last").select("anchor", "varies"), "anchor"), "passage-shared")
     # Sums are written before they are joined, so that Spark can split a frequent key's rows.
     earliest = stage(shared.groupBy("anchor", "block").agg(F.min("doc_id").alias("first")), "passage-earliest")
-    placed = stage(shared.join(earliest, ["anchor", "block"]).select("doc_id", "anchor", "start", "windows", "varies", "first"), "passage-placed")
+    placed = stage(shared.join(earliest, ["anchor", "block"]).select("doc_id", "text_key", "anchor", "start", "windows", "varies", "first"), "passage-placed")
 
-    whole = placed.where("first < doc_id").select("doc_id", "start", "windows")
+    whole = placed.where("first < doc_id").select("doc_id", "text_key", "start", "windows")
     edges = stage(window_hashes(docs, placed.where("varies and first = doc_id"), window), "passage-edges")
     seen = edges.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     seen = stage(seen.where("first < last").drop("last"), "passage-seen")
-    single = edges.join(seen, ["anchor", "hash"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("windows"))
+    single = edges.join(seen, ["anchor", "hash"]).where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).alias("windows"))
     return whole.union(single)
 
 
@@ -178,9 +186,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     A word goes if a window of ``window`` words covers it whose words also start
     in a document with a smaller ``doc_id``; windows are judged on the input.
     ``kept_sha256`` is over the words left, joined by one space.  Null texts have
-    no words; repeated rows are treated alike, and a ``doc_id`` must stand for one
-    text, as cuts are looked up by it; rows without ``doc_id`` are kept
-    whole and are no reference; an empty table gives no rows.
+    no words; repeated rows are treated alike; texts that share a ``doc_id`` are
+    judged each on its own, and neither is earlier than the other; rows without
+    ``doc_id`` are kept whole and are no reference; an empty table gives no rows.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,16 +200,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
                 rows.append((doc_id, n_words, n_removed, digest) + ((left,) if with_text else ()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "text"][: 4 + with_text]).astype({"doc_id": "Int64"})
 
-    joined = _with_runs(docs.select("doc_id", "text"), docs, window, anchor)
+    joined = _with_runs(docs.select("doc_id", _text_key(), "text"), docs, window, anchor)
     return joined.select("doc_id", "text", "_start", "_windows").mapInPandas(
         cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text
     )
 
 
 def _with_runs(rows: DataFrame, docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Add each document's repeated windows, as arrays ``_start, _windows``."""
-    runs = repeated_windows(docs, window, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("r"))
-    return rows.join(runs.select("doc_id", F.col("r.start").alias("_start"), F.col("r.windows").alias("_windows")), "doc_id", "left")
+    """Add each text's repeated windows, as arrays ``_start, _windows``, by ``doc_id, text_key``."""
+    runs = repeated_windows(docs, window, anchor).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("r"))
+    runs = runs.select("doc_id", "text_key", F.col("r.start").alias("_start"), F.col("r.windows").alias("_windows"))
+    return rows.join(runs, ["doc_id", "text_key"], "left")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -214,7 +223,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     def left(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([cut_text(t, s, c, window)[2] for t, s, c in zip(texts, starts, counts, strict=True)], dtype=object)
 
-    rows = _with_runs(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc")), docs, window, anchor)
+    rows = _with_runs(docs.select("doc_id", _text_key(), "text", F.struct(*docs.columns).alias("_doc")), docs, window, anchor)
     rows = rows.select("_doc", F.col("_start").isNotNull().alias("_cut"), left.asNondeterministic()("text", "_start", "_windows").alias("_text"))
     changed = {"text": F.col("_text")}
     if "n_chars" in docs.columns:

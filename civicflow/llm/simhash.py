@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import connected_components
@@ -116,6 +116,23 @@ def near_links(codes: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
     return pairs.select("a", "b").union(work.select("codes").mapInPandas(link, "a long, b long"))
 
 
+def _coded(docs: DataFrame, shingle: int, *columns: Column | str) -> DataFrame:
+    """The ``columns`` of ``docs`` and each text's fingerprint ``code``, written out."""
+
+    @F.pandas_udf("long")
+    def code(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    return stage(docs.select(*columns, code.asNondeterministic()(F.col("text")).alias("code")), "simhash-codes")
+
+
+def _rooted(coded: DataFrame, first: Column, radius: int) -> DataFrame:
+    """``code, first, root`` per distinct fingerprint; ``root`` is the smallest fingerprint of its group."""
+    distinct = stage(coded.groupBy("code").agg(first.alias("first")), "simhash-distinct")
+    roots = connected_components(near_links(distinct.select("code"), radius))
+    return distinct.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id, code, component_id`` per row of ``docs``.
 
@@ -125,22 +142,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     any other; repeated rows are copies of each other; an empty table gives no rows.
     Copies share one fingerprint, and only distinct fingerprints are compared.
     """
-
-    @F.pandas_udf("long")
-    def code(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
-
-    coded = stage(docs.select("doc_id", code.asNondeterministic()(F.col("text")).alias("code")), "simhash-codes")
-    distinct = stage(coded.groupBy("code").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    roots = connected_components(near_links(distinct.select("code"), radius))
-    rooted = distinct.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    coded = _coded(docs, shingle, "doc_id")
+    rooted = _rooted(coded, F.min("doc_id"), radius)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return coded.join(rooted.join(smallest, "root").select("code", "component_id"), "code", "left").select("doc_id", "code", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The document of smallest ``doc_id`` of each group of near duplicates, as one row with the columns of ``docs``."""
-    groups = near_duplicates(docs, shingle, radius)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
-    return rows.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"]).select("doc.*")
+    """One row of each group of near duplicates, with the columns of ``docs``: that of smallest ``doc_id``, null last.
+
+    Rows are told apart by ``doc_id`` and text together, so different texts
+    without a ``doc_id``, or with the same one, each stay.
+    """
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
+    coded = _coded(docs, shingle, "doc_id", digest)
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
+    first = _rooted(coded, smallest, radius).groupBy("root").agg(F.min("first").alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("_kept"), F.col("first.digest").alias("_digest"))
+    rows = docs.select("doc_id", digest, F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("digest") == F.col("_digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("doc.*")

@@ -69,5 +69,12 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (3, 0), (3, 0), (8, 70)]
 
 
+def test_texts_that_share_an_id_are_cut_on_their_own(spark):
+    shared, own = " ".join(prose(6, 60)), " ".join(prose(7, 90))
+    rows = spark.createDataFrame([(1, shared), (4, f"{shared} end"), (4, own)], "doc_id long, text string")
+    left = passage_dedup.without_repeated_passages(rows).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([(1, shared), (4, "end"), (4, own)])
+
+
 def test_empty_table(spark):
     assert passage_dedup.remove_repeated_passages(spark.createDataFrame([], DOCUMENTS)).count() == 0

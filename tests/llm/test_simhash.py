@@ -88,6 +88,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
 
 
+def test_different_texts_without_or_with_one_id_stay(spark):
+    texts = [" ".join(prose(seed, 80)) for seed in range(8)]
+    rows = [(None, t) for t in texts[:5]] + [(None, texts[0]), (7, texts[4]), (7, texts[5]), (7, texts[6]), (7, texts[6]), (9, texts[7]), (None, None), (None, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(9, texts[7]), (None, "")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted((i or 0, t) for i, t in expected)
+
+
 def test_chains_reach_the_smallest_node(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(50, 51), (51, 50), (7, 7)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
