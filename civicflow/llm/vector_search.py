@@ -49,7 +49,7 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_block(asked: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its best candidates of the block: ``query_id, ids, scores``."""
+    """For each query its best candidates of the block: its place in ``asked``, their ids and scores."""
     stored = stored.sort_values("vec_id", kind="stable")
     ids, weights, queries = stored["vec_id"].to_numpy(), _matrix(stored["weights"]), _matrix(asked["weights"])
     postings = [(at := np.flatnonzero(column), column[at]) for column in weights.T]
@@ -63,37 +63,43 @@ def search_block(asked: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator[
                 scores += np.multiply.outer(rows[:, term], weight, out=gains)
             else:
                 scores[np.ix_(using, at)] += np.multiply.outer(rows[using, term], weight)
-        for query_id, row in zip(asked["vec_id"].iloc[top : top + ROWS], scores, strict=True):
+        for place, (query_id, row) in enumerate(zip(asked["vec_id"].iloc[top : top + ROWS], scores, strict=True), top):
             others = ids != query_id
             best = _best(row[others], k)
-            yield query_id, ids[others][best], row[others][best]
+            yield place, ids[others][best], row[others][best]
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int = 5, candidates: int = CANDIDATES, query_rows: int = QUERIES) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` best partners of each query row.
+    """``query_id, rank, vec_id, score``: the ``k`` best partners of each query vector.
 
     ``vectors`` has ``vec_id`` and ``weights`` (integers); ``queries`` is a condition
     on it that marks the query rows.  Every row is a candidate, except rows with the
-    query's own ``vec_id``.  Ties go to the smaller ``vec_id``.  Rows without id or
-    weights take no part; with fewer than ``k`` partners all are returned.
+    query's own ``vec_id``.  Ties go to the smaller ``vec_id``.  Repeated rows count
+    once, as query and as candidate; different vectors that share a ``vec_id`` are
+    searched each on its own.  Rows without id or weights take no part; with fewer
+    than ``k`` partners all are returned.
     """
     usable = vectors.where("vec_id is not null and weights is not null")
-    rows = stage(usable.select("vec_id", "weights", queries.alias("asks")), "vectors")
+    distinct = usable.select("vec_id", "weights", queries.alias("asks")).groupBy("vec_id", "weights").agg(F.bool_or("asks").alias("asks"))
+    rows = stage(distinct.withColumn("key", F.monotonically_increasing_id()), "vectors")
     size = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).first()
     stored_blocks, query_blocks = (max(1, math.ceil(n / most)) for n, most in ((size["all"], candidates), (size["asking"], query_rows)))
     own = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    stored = rows.select("vec_id", "weights", F.lit(False).alias("asks"), own(stored_blocks).alias("s"), each(query_blocks).alias("q"))
-    asked = rows.where("asks").select("vec_id", "weights", "asks", each(stored_blocks).alias("s"), own(query_blocks).alias("q"))
+    stored = rows.select("key", "vec_id", "weights", F.lit(False).alias("asks"), own(stored_blocks).alias("s"), each(query_blocks).alias("q"))
+    asked = rows.where("asks").select("key", "vec_id", "weights", "asks", each(stored_blocks).alias("s"), own(query_blocks).alias("q"))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        found = list(search_block(block[block["asks"]], block[~block["asks"]], k)) if block["asks"].any() else []
+        asked = block[block["asks"]]
+        found = list(search_block(asked, block[~block["asks"]], k)) if len(asked) else []
+        places = np.repeat([p for p, _, _ in found], [len(i) for _, i, _ in found]).astype(np.int64)
         return pd.DataFrame({
-            "query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]).astype(np.int64),
+            "key": asked["key"].to_numpy()[places],
+            "query_id": asked["vec_id"].to_numpy()[places],
             "vec_id": np.concatenate([i for _, i, _ in found] or [[]]).astype(np.int64),
             "score": np.concatenate([s for _, _, s in found] or [[]]).astype(np.int64),
         })
 
-    best = stored.union(asked).groupBy("s", "q").applyInPandas(search, "query_id long, vec_id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = stored.union(asked).groupBy("s", "q").applyInPandas(search, "key long, query_id long, vec_id long, score long")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

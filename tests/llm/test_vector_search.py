@@ -26,6 +26,13 @@ def test_matches_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(0, [1])] * 5 + [(0, [-1])] + [(i, [i]) for i in range(1, 9)] + [(8, [8])] * 5
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, weights array<long>"), F.col("vec_id") == 0)
+    expected = [(0, rank, 9 - rank, 9 - rank) for rank in range(1, 6)] + [(0, rank, rank, -rank) for rank in range(1, 6)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 def test_fewer_partners_than_asked_for_and_none(spark):
     rows = spark.createDataFrame([(0, [1]), (1, [2]), (2, [2])], "vec_id long, weights array<long>")
     assert [tuple(r) for r in vector_search.top_k(rows, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 1, 2), (0, 2, 2, 2)]
