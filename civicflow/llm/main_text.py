@@ -140,12 +140,32 @@ def page_tokens(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "host", "html").mapInPandas(read, "host string, page_id long, token long, path string, is_text boolean, n int, chars long")
 
 
+def widest_slots(dense: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``host, slot``: the outermost element that adds varying text to the ones inside it, else the innermost.
+
+    ``dense`` has each host's nested elements (``host, path, vector, chars``), and
+    ``repeated`` the text that most pages show (``host, at, size``).  Where most of
+    the innermost element's text is repeated the pages are copies, and all text
+    around it counts as theirs.
+    """
+    below = (dense["host"] == repeated["host"]) & F.startswith(F.concat("at", F.lit(">")), F.concat("path", F.lit(">")))
+    nested = dense.join(repeated, below, "left").groupBy(dense["host"], "path", "vector", "chars").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("fixed"))
+    nested = nested.withColumn("depth", F.size(F.split("path", ">")))
+    outward = Window.partitionBy("host").orderBy(F.desc("depth"), F.desc("chars"), F.desc("path"))
+    added, added_fixed = (F.col(c) - F.lag(c).over(outward) for c in ("chars", "fixed"))
+    copies = 2 * F.first("fixed").over(outward) >= F.first("chars").over(outward)
+    varies = (added > 0) & (copies | (2 * added_fixed < added))
+    fitting = nested.withColumn("fits", F.coalesce(varies, F.lit(True))).where("fits")
+    return fitting.groupBy("host").agg(F.min_by(F.struct("path", "vector", "chars"), "depth").alias("slot"))
+
+
 def host_templates(pages: DataFrame, least_pages: int = 2, least_repeats: int = 20, share: float = 0.9) -> DataFrame:
     """``host, region, fixed``: the path of the article's slot, and tokens of template text in it.
 
     A class is valid if its tokens occur once a page on at least half of the host's
     pages.  The slot is the innermost such element with ``share`` of the host's
-    text.  Text is template text if its vector is the slot's own and at least
+    text, or one around it that adds text of each page's own, such as a heading.
+    Text is template text if its vector is the slot's own and at least
     ``least_repeats`` pages show it, unless that is most of the slot's text: then
     the pages are copies and the text is theirs.
     """
@@ -157,8 +177,8 @@ def host_templates(pages: DataFrame, least_pages: int = 2, least_repeats: int =
     counts = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     # Tokens of half a host's pages are no more than a template has.
     valid = stage(tokens.where((F.col("most") == 1) & (F.col("pages") >= least_pages)).join(counts, "host").where("2 * pages >= host_pages"), "page-classes")
-    slots = valid.where("not is_text").withColumn("all_chars", F.max("chars").over(of_host)).where(F.col("chars") >= share * F.col("all_chars"))
-    slots = slots.groupBy("host").agg(F.max_by(F.struct("path", "vector", "chars"), F.struct(F.size(F.split("path", ">")), "chars", "path")).alias("slot"))
+    dense = valid.where("not is_text").withColumn("all_chars", F.max("chars").over(of_host)).where(F.col("chars") >= share * F.col("all_chars"))
+    slots = widest_slots(dense.select("host", "path", "vector", "chars"), valid.where("is_text").select("host", F.col("path").alias("at"), F.col("chars").alias("size")))
     repeated = valid.where(F.col("is_text") & (F.col("pages") >= least_repeats)).select("host", "token", "vector", "chars", F.col("path").alias("at"))
     inside = (F.col("vector") == F.col("slot.vector")) & F.startswith(F.concat("at", F.lit(">")), F.concat("slot.path", F.lit(">")))
     fixed = repeated.join(slots, "host").where(inside).groupBy("host").agg(F.collect_list("token").alias("tokens"), F.sum("chars").alias("fixed_chars"))

@@ -44,6 +44,18 @@ def test_copies_keep_their_text(spark):
     assert {r.text for r in got.collect()} == {article}
 
 
+def test_heading_and_lead_outside_the_body_element_stay(spark):
+    rows, articles = [], {}
+    for i in range(30):
+        title, lead, *body = (" ".join(prose(1000 + 10 * i + part, n)) for part, n in enumerate((4, 8, 150, 150)))
+        text = "".join(f"<p>{b}</p>" for b in body)
+        page_ = f"<body><p>All rights reserved</p><article><h1>{title}</h1><p>{lead}</p><div class=entry-content>{text}</div></article></body>"
+        rows.append((i, f"http://lead.example/{i}", page_))
+        articles[i] = "\n\n".join([title, lead, *body])
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == articles
+
+
 @pytest.mark.parametrize(
     ("page_", "blocks"),
     [
