@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import xxhash
@@ -36,29 +36,43 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
-# Elements and labels that never hold the article.
-ASIDE = frozenset("aside button dialog footer form head iframe menu nav noscript script select style svg template textarea title".split())
+# Elements that never hold the article.
+ASIDE = frozenset("aside button dialog footer head iframe menu nav noscript script select style svg template textarea title".split())
+# Labels that hint at page furniture, as a form does.  Layouts also put them around the article, as in "no-sidebar".
 ASIDE_LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disclaimer footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended "
     "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# A hint is overruled where the element holds more than this many times the text that hints leave.
+HINT_TRUST = 2
 # An opened element closes these, up to the nearest element of the second set.
 CLOSES = {"li": ("li", {"ul", "ol", "menu"}), "dt": ("dd", {"dl"}), "dd": ("dt", {"dl"}), "tr": ("tr", {"table"}), "td": ("td", {"tr", "table"}), "th": ("th", {"tr", "table"})}
 
 
-def read_page(page: str | None) -> tuple[list[tuple[str, str]], dict[str, int]]:
-    """Text blocks ``(path, text)`` outside page furniture, and how often each path is opened there.
+def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[list[tuple[str, str]], dict[str, int], dict[str, int]]:
+    """Text blocks ``(path, text)`` outside page furniture, how often each path is opened there, and what hints left out.
 
-    Tolerates unclosed and stray tags.  Character references are decoded, and
+    Hinted elements are left out unless ``holders`` has their key, which is the path
+    with no labels but hints.  What is left out so is counted, in characters, by the
+    key of the innermost hinted element.  Tolerates unclosed and stray tags.  Character references are decoded, and
     white space inside a block becomes one space.
     """
     page = page or ""
     blocks: list[tuple[str, str]] = []
     opened: dict[str, int] = {}
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    hinted: dict[str, int] = {}
+    # Tag, path, key, and why text is left out: None if it is not, a hinted element's key, or "" for good.
+    stack: list[tuple[str, str, str, str | None]] = [("", "", "", None)]
     text: list[str] = []
 
+    def add(found: str) -> None:
+        aside = stack[-1][3]
+        if aside is None:
+            text.append(found)
+        elif aside and (size := len(found.strip())):
+            hinted[aside] = hinted.get(aside, 0) + size
+
     def end_block() -> None:
         if text and (block := " ".join(html.unescape("".join(text)).split())):
             blocks.append((stack[-1][1], block))
@@ -74,8 +88,7 @@ def read_page(page: str | None) -> tuple[list[tuple[str, str]], dict[str, int]]:
 
     at = 0
     while found := MARKUP.search(page, at):
-        if not stack[-1][2]:
-            text.append(page[at : found.start()])
+        add(page[at : found.start()])
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
         if not tag:
@@ -88,27 +101,67 @@ def read_page(page: str | None) -> tuple[list[tuple[str, str]], dict[str, int]]:
         if closing:
             close(tag)
             continue
-        _, path, aside = stack[-1]
-        labels = {w for groups in LABELS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())} if "=" in attributes else set()
-        aside = aside or tag in ASIDE or bool(labels & ASIDE_LABELS) or (tag == "header" and not re.search(r">(?:article|main)\b", path))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in VOID and (tag not in INLINE or aside):
-            if tag not in INLINE:
-                close("p", ASIDE | {"article", "section", "div", "td"})
-                if tag in CLOSES:
-                    close(*CLOSES[tag])
-                _, path, outer = stack[-1]
-                aside = aside or outer
-                path = f"{path}>{tag}" + "".join(f".{w}" for w in sorted(labels) if w)
-                if not aside:
-                    opened[path] = opened.get(path, 0) + 1
-            stack.append((tag, path, aside))
-    if not stack[-1][2]:
-        text.append(page[at:])
+            continue
+        if tag in VOID:
+            continue
+        if tag not in INLINE:
+            close("p", ASIDE | {"article", "form", "section", "div", "td"})
+            if tag in CLOSES:
+                close(*CLOSES[tag])
+        outer, path, key, aside = stack[-1]
+        labels = {w for groups in LABELS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())} if "=" in attributes else set()
+        hints = labels & ASIDE_LABELS
+        if tag not in INLINE or hints:
+            key = f"{key}>{tag}" + "".join(f".{w}" for w in sorted(hints))
+        if tag in ASIDE or (tag == "header" and not re.search(r">(?:article|main)\b", path)):
+            aside = ""
+        elif (hints or tag == "form") and aside != "" and (aside or key not in holders):
+            aside = key
+        if tag not in INLINE:
+            path = f"{path}>{tag}" + "".join(f".{w}" for w in sorted(labels) if w)
+            if aside is None:
+                opened[path] = opened.get(path, 0) + 1
+        elif aside is None and not hints and outer not in INLINE:
+            continue
+        stack.append((tag, path, key, aside))
+    add(page[at:])
     end_block()
-    return blocks, opened
+    return blocks, opened, hinted
+
+
+def main_holder(blocks: list[tuple[str, str]], hinted: dict[str, int]) -> str | None:
+    """Key of the hinted element that holds most of a page's text, if any does."""
+    key = max(hinted, key=hinted.get, default=None)
+    return key if key and hinted[key] > HINT_TRUST * sum(len(t) for _, t in blocks) else None
+
+
+def with_outer(keys: Iterable[str]) -> frozenset[str]:
+    """The keys and those of all elements around them."""
+    return frozenset(">".join(steps[:n]) for steps in (k.split(">") for k in keys) for n in range(2, len(steps) + 1))
+
+
+def text_holders(pages: DataFrame) -> DataFrame:
+    """``host, holders``: keys of elements that hold the text of a host's pages although a hint speaks against them.
+
+    Summed over the pages that have it, such an element holds more than any other
+    hinted one, and more than ``HINT_TRUST`` times what the hints leave.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for host, page in batch.itertuples(index=False):
+                blocks, _, hinted = read_page(page)
+                left, ranked = sum(len(t) for _, t in blocks), [0, *sorted(hinted.values())]
+                rows += [(host, k, n, left, ranked[-2] if n == ranked[-1] else ranked[-1]) for k, n in hinted.items()]
+            yield pd.DataFrame(rows, columns=["host", "key", "chars", "left", "other"])
+
+    sizes = pages.where("host <> ''").select("host", "html").mapInPandas(read, "host string, key string, chars long, left long, other long")
+    sums = sizes.groupBy("host", "key").agg(*[F.sum(c).alias(c) for c in ("chars", "left", "other")])
+    return sums.where((F.col("chars") > HINT_TRUST * F.col("left")) & (F.col("chars") > F.col("other"))).groupBy("host").agg(F.collect_list("key").alias("holders"))
 
 
 def _token(path: str, text: str) -> int:
@@ -124,8 +177,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for page_id, host, page in batch.itertuples(index=False):
-                blocks, opened = read_page(page)
+            for page_id, host, page, holders in batch.itertuples(index=False):
+                blocks, opened, _ = read_page(page, with_outer(holders if holders is not None else ()))
                 chars = dict.fromkeys(opened, 0)
                 texts: dict[int, list] = {}
                 for path, text in blocks:
@@ -137,7 +190,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 rows += [(host, page_id, token, p, True, n, size) for token, (p, n, size) in texts.items()]
             yield pd.DataFrame(rows, columns=["host", "page_id", "token", "path", "is_text", "n", "chars"])
 
-    return pages.select("page_id", "host", "html").mapInPandas(read, "host string, page_id long, token long, path string, is_text boolean, n int, chars long")
+    return pages.select("page_id", "host", "html", "holders").mapInPandas(read, "host string, page_id long, token long, path string, is_text boolean, n int, chars long")
 
 
 def widest_slots(dense: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -186,9 +239,11 @@ def host_templates(pages: DataFrame, least_pages: int = 2, least_repeats: int =
     return slots.join(fixed, "host", "left").select("host", F.col("slot.path").alias("region"), template_text.alias("fixed"))
 
 
-def article(page: str | None, region: str | None, fixed: set[int]) -> str:
+def article(page: str | None, region: str | None, fixed: set[int], holders: Iterable[str] = ()) -> str:
     """Text of the slot ``region``; on pages without it, of the page's own article, main part or whole."""
-    blocks, opened = read_page(page)
+    blocks, opened, hinted = read_page(page, with_outer(holders))
+    if region is None and (holder := main_holder(blocks, hinted)):
+        blocks, opened, _ = read_page(page, with_outer([holder]))
     if region not in opened:
         own = [p for p in opened if re.search(r">(?:article|main)[^>]*$", p)]
         region = min(own, key=len, default="")
@@ -205,11 +260,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host, and hosts with one page, are judged by their own markup.
     """
     located = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    templates = stage(host_templates(located.select("page_id", "host", "html")), "page-templates")
+    located = located.join(stage(text_holders(located), "page-holders"), "host", "left")
+    templates = stage(host_templates(located.select("page_id", "host", "html", "holders")), "page-templates")
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, region: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([article(p, r, set(f) if f is not None else set()) for p, r, f in zip(page, region, fixed, strict=True)], dtype=object)
+    def text(page: pd.Series, region: pd.Series, fixed: pd.Series, holders: pd.Series) -> pd.Series:
+        rows = zip(page, region, fixed, holders, strict=True)
+        return pd.Series([article(p, r, set(f) if f is not None else set(), h if h is not None else ()) for p, r, f, h in rows], dtype=object)
 
     joined = located.join(templates, "host", "left")
-    return joined.select("page_id", "url", text.asNondeterministic()("html", "region", "fixed").alias("text"))
+    return joined.select("page_id", "url", text.asNondeterministic()("html", "region", "fixed", "holders").alias("text"))

@@ -56,6 +56,26 @@ def test_heading_and_lead_outside_the_body_element_stay(spark):
     assert {r.page_id: r.text for r in got.collect()} == articles
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<body class='single has-sidebar'><article>{}</article>{}</body>",
+        "<body><div id=main class='content no-sidebar'>{}</div>{}</body>",
+        "<body><article class='post comment-open'>{}</article>{}</body>",
+        "<body><form action=x><div>{}</div>{}</form></body>",
+    ],
+)
+def test_layout_labels_do_not_hide_the_article(spark, around):
+    rows, articles = [], {}
+    for i in range(12):
+        blocks = [" ".join(prose(2000 + 10 * i + part, 60)) for part in range(3)]
+        comments = f"<section class=comments><p>{' '.join(prose(3000 + i, 90))}</p></section>"
+        rows.append((i, f"http://{'layout' if i else 'single'}.example/{i}", around.format("".join(f"<p>{b}</p>" for b in blocks), comments)))
+        articles[i] = "\n\n".join(blocks)
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == articles
+
+
 @pytest.mark.parametrize(
     ("page_", "blocks"),
     [
@@ -65,6 +85,7 @@ def test_heading_and_lead_outside_the_body_element_stay(spark):
         ("<span class=ad>no <i>no</i></span>yes &lt;b&gt; &#233;", ["yes <b> é"]),
         ("<textarea><p>x</textarea>a</div></p>b<script>x", ["a", "b"]),
         ("<p a=\"never closed>text</p>", ["text"]),
+        ("<p class=ad>no<p>yes", ["yes"]),
     ],
 )
 def test_blocks(page_, blocks):
