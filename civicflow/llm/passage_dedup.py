@@ -1,16 +1,18 @@
 """Removing passages that an earlier document already holds.
 
-Documents are parsed relative to all earlier text, as in relative Lempel-Ziv
-compression: from left to right into factors that occur in a reference, and
-literal words that do not.  A factor counts from ``window`` words on.
+A passage is repeated if all its windows of ``window`` words start in earlier
+text too.  Relative Lempel-Ziv compression would find it by parsing each document
+greedily into factors of a reference.  No factors are formed here, as a parse
+needs the whole reference at hand, which grows with the corpus; blocks and single
+windows are joined by hash instead, and find the same windows.
 
-The reference is indexed in blocks that the text itself delimits.  Every window
+Texts are cut into blocks that the text itself delimits.  Every window
 of words has an anchor, the least hash among its short word sequences, and a
 block is a run of windows with one anchor, so equal passages fall into equal
-blocks wherever they stand.  A block found whole in an earlier document extends
-the current factor.  Where it is not found whole, a factor may begin or end
-inside it: there, and only there, single windows are looked up among the blocks
-that share the anchor.
+blocks wherever they stand.  A block found whole in an earlier document is
+repeated.  Where it is not found whole, a passage may begin or end inside it:
+there, and only there, single windows are looked up among the blocks that share
+the anchor.
 """
 
 from __future__ import annotations
