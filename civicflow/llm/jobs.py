@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import main_text, mixing, packing, passage_dedup, quality_rules, simhash, toxicity, url_reputation, vector_search, web_archive
+from civicflow.llm import main_text, mixing, packing, passage_dedup, quality_rules, secret_scan, simhash, toxicity, url_reputation, vector_search, web_archive
 from civicflow.llm.staging import stage
 from civicflow.session import new_workspace
 from civicflow.sources.tables import read_table
@@ -86,3 +86,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = toxicity.score_documents(read_table(spark, root, "documents"), labels)
     predicted = (F.col("score") >= 0.3).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds credentials, with a digest of those that fixed patterns find."""
+    rows, secrets = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    spans = secret_scan.list_spans(rows, secrets)
+    return spans.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
