@@ -29,6 +29,8 @@ from civicflow.llm.staging import stage
 
 CAPACITY = 2048
 END_ID = 1
+# Tokens that a task gathers before it hands pieces on: a few MB.
+YIELD_TOKENS = 1 << 20
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -53,18 +55,27 @@ def token_pieces(
     Every document ends with ``end_id``, so null and empty texts are one piece of
     one token.  ``with_ids`` adds the piece's token ids as little-endian unsigned
     32-bit numbers.  ``<|endoftext|>`` in a text is that one special token.
+    Pieces leave the task every ``YIELD_TOKENS`` tokens, however many texts came in at once.
     """
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: 5 + with_ids]
+
+    def pieces(doc_id: int | None, text: str | None) -> Iterator[tuple]:
+        ids = np.append(_encoding(tokenizer).encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+        for start in range(0, len(ids), capacity):
+            piece = ids[start : start + capacity].tobytes()
+            yield (doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids)) + ((piece,) if with_ids else ())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(tokenizer)
         for batch in batches:
-            rows = []
+            rows, tokens = [], 0
             for doc_id, text in batch.itertuples(index=False):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start : start + capacity].tobytes()
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids)) + ((piece,) if with_ids else ()))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: 5 + with_ids]).astype({"doc_id": "Int64"})
+                for row in pieces(doc_id, text):
+                    rows.append(row)
+                    tokens += row[2]
+                    if tokens >= YIELD_TOKENS:
+                        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                        rows, tokens = [], 0
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
     return docs.select("doc_id", "text").mapInPandas(cut, schema)

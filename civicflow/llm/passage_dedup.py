@@ -33,10 +33,10 @@ ANCHOR = 8
 
 
 class _WordHashes(dict):
-    """Hashes of words seen by this worker, emptied when it holds a million."""
+    """Hashes of words seen by this worker, emptied when full, at about 30 MB."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
