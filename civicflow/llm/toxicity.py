@@ -57,25 +57,35 @@ def passages(found: list[str], weights: dict[str, float], gap: float = GAP) -> l
     """All maximal-scoring passages ``(first word, end, score)``, in text order.
 
     Each is the best choice of its surroundings: extending or cutting it lowers
-    its score.  Only toxic words need work; words between them are one gap.
+    its score.  Only toxic words need work; words between them are one gap.  Time
+    grows with the number of words: a search for a passage that starts from a lower
+    total jumps over those already passed by.
     """
-    # Of each candidate: first word, end, and the total score before and after it.
-    open_: list[tuple[int, int, float, float]] = []
+    # Of each candidate: first word, end, the total score before and after it, and
+    # where the nearest earlier candidate that starts from a lower total stands.
+    open_: list[tuple[int, int, float, float, int]] = []
+    final: list[tuple[int, int, float]] = []
     total, last = 0.0, 0
     for at, word in enumerate(found):
         if not (weight := weights[word]):
             continue
         before = total - gap * (at - last)
         total, last = before + weight, at + 1
-        first, left = at, before
+        first, left, place = at, before, len(open_) - 1
         while True:
-            place = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][2] < left), None)
-            if place is None or open_[place][3] >= total:
+            while place >= 0 and open_[place][2] >= left:
+                place = open_[place][4]
+            if place < 0 or open_[place][3] >= total:
                 break
-            first, left = open_[place][0], open_[place][2]
+            first, _, left, _, lower = open_[place]
             del open_[place:]
-        open_.append((first, last, left, total))
-    return [(first, end, right - left) for first, end, left, right in open_]
+            place = lower
+        if place < 0:
+            # Nothing later can reach back over this start.
+            final += [(begin, end, right - start) for begin, end, start, right, _ in open_]
+            open_.clear()
+        open_.append((first, last, left, total, place))
+    return final + [(begin, end, right - start) for begin, end, start, right, _ in open_]
 
 
 @dataclass

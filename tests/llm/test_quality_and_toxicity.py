@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import pytest
 
@@ -90,6 +91,18 @@ def test_passages_are_the_maximal_ones(seed):
         top, _, i, j = max(choices, default=(0, 0, 0, 0), key=lambda c: (c[0], c[1], -c[2]))
         return best(lo, i) + [(i, j, top)] + best(j, hi) if top > 0 else []
 
-    got = [(a, b, round(s, 9)) for a, b, s in toxicity.passages(found, weights)]
-    assert max(s for _, _, s in got) == max(s for _, _, s in best(0, len(found)))
-    assert sum(b - a for a, b, _ in got) == sum(j - i for i, j, _ in best(0, len(found)))
+    got = [(a, b, round(s, 6)) for a, b, s in toxicity.passages(found, weights)]
+    assert got == [(i, j, round(s, 6)) for i, j, s in best(0, len(found))]
+
+
+def test_passage_search_takes_linear_time():
+    """Ten times the words take about ten times as long, for texts that rise, fall and hover."""
+
+    def seconds(words: int, toxic: float) -> float:
+        found = random.Random(words).choices("ac", [toxic, 1 - toxic], k=words)
+        start = time.process_time()
+        toxicity.passages(found, {"a": 1.0, "c": 0.0})
+        return time.process_time() - start
+
+    for toxic in (0.1, 1 / 6, 0.3):
+        assert seconds(1_000_000, toxic) < 40 * max(seconds(100_000, toxic), 0.01)
