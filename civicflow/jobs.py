@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import merge, sessions
-from civicflow.plans import breakdowns, building_blocks, models, quality, refresh, reports, suite
+from civicflow.plans import addresses, breakdowns, building_blocks, histories, models, places, profile, quality, refresh, reports, suite, timelines
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts, snapshots, tables
@@ -387,6 +387,11 @@ def first_call_resolution_model(spark: SparkSession, root: str) -> DataFrame:
     return models.first_call_resolution_model(_sr(spark, root))
 
 
+def agency_routing_model(spark: SparkSession, root: str) -> DataFrame:
+    """The agency that each request created in 2017 should go to, judged by its summary."""
+    return models.agency_routing_model(_sr(spark, root))
+
+
 def accident_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Accident hot-spot centres found by k-means over accident coordinates."""
     return models.accident_location_clusters(_ta(spark, root))
@@ -397,6 +402,67 @@ def daily_request_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.daily_request_forecast(_sr(spark, root))
 
 
+# Places ---------------------------------------------------------------------------
+
+def accidents_following_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per request topic, how many requests saw a traffic accident close by within 30 days."""
+    return places.accidents_following_requests(_sr(spark, root), _ta(spark, root))
+
+
+def infer_missing_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
+    """The likely neighbourhood of located requests that lack one, from the nearest known request."""
+    return places.infer_missing_neighborhoods(_sr(spark, root))
+
+
+def address_spelling_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Request addresses that are probably one address written in two ways."""
+    return addresses.address_spelling_pairs(_sr(spark, root))
+
+
+def topic_sequences_by_address(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of up to three request topics that several addresses show."""
+    return addresses.topic_sequences_by_address(_sr(spark, root))
+
+
+# Histories and profiles -------------------------------------------------------------
+
+def accident_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One consolidated row per accident from the rows of its offenses."""
+    return histories.accident_incidents(_ta(spark, root))
+
+
+def request_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each request, with the time for which it held."""
+    return histories.request_version_history(_staged(spark, root, SERVICE_REQUESTS))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness, variety, most frequent value and range of every stored column."""
+    return profile.column_profile(_sr(spark, root), SERVICE_REQUESTS).unionByName(profile.column_profile(_ta(spark, root), TRAFFIC_ACCIDENTS))
+
+
+# Timelines ------------------------------------------------------------------------
+
+def request_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Open requests and their mean age at the end of every day, per agency."""
+    return timelines.request_backlog_by_day(_sr(spark, root))
+
+
+def closing_time_curve_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    """Share of requests still open after each number of days, open requests included."""
+    return timelines.closing_time_curve_by_agency(_sr(spark, root))
+
+
+def request_volume_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods between which each agency's daily number of requests changed lastingly."""
+    return timelines.request_volume_changes(_sr(spark, root))
+
+
+def request_accident_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each topic's daily requests with accidents up to a week earlier or later."""
+    return timelines.request_accident_correlation(_sr(spark, root), _ta(spark, root))
+
+
 # Building blocks of the reports, each over the whole tables --------------------
 
 

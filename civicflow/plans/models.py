@@ -12,6 +12,7 @@ requests created before 2017, then scores requests created in 2017.
   segment (durations are whole days), so no group's raw rows are gathered.
 * First-call resolution: Spark MLlib logistic regression over one-hot
   encoded creation-time categories and calendar features.
+* Agency routing: MLlib naive Bayes over the words of the summary.
 * Accident hot spots: MLlib k-means over accident coordinates.
 * Daily request forecast: per neighbourhood and weekday, the mean daily
   count of the most recent weeks of history, projected forward.
@@ -24,9 +25,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -246,3 +247,25 @@ def daily_request_forecast(sr: DataFrame, horizon_days: int = 28, history_weeks:
         .select("name_key", "day", "weekday",
                 F.element_at("_means", F.col("weekday")).alias("forecast_requests"), "history_mean")
     )
+
+
+def agency_routing_model(sr: DataFrame, words: int = 1 << 14) -> DataFrame:
+    """The agency that each request created in 2017 should go to, judged by its summary alone.
+
+    Naive Bayes over the summary's words learns from the requests of earlier years
+    in one pass of sums per agency.  Numbers are left out: case references say nothing.
+    Columns: case_summary, case_created_dttm, agency, predicted_agency, which is null
+    only without anything to learn from.
+    """
+    ts = F.col("case_created_dttm")
+    rows = sr.where("case_summary is not null").select("case_summary", "case_created_dttm", "agency")
+    past = rows.where((ts < wall_clock(TRAIN_END)) & F.col("agency").isNotNull())
+    new = rows.where((ts >= wall_clock(TRAIN_END)) & (ts < wall_clock(TEST_END)))
+    if past.isEmpty():
+        return new.withColumn("predicted_agency", F.lit(None).cast("string"))
+    tokens = RegexTokenizer(inputCol="case_summary", outputCol="tokens", pattern=r"\p{L}+", gaps=False)
+    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=words)
+    label = StringIndexer(inputCol="agency", outputCol="label").fit(past)
+    learned = Pipeline(stages=[tokens, counts, NaiveBayes()]).fit(label.transform(past))
+    name = IndexToString(inputCol="prediction", outputCol="predicted_agency", labels=label.labels)
+    return name.transform(learned.transform(new)).select("case_summary", "case_created_dttm", "agency", "predicted_agency")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job expects; the session owner decides whether to apply them.
 RECOMMENDED_CONF = {
@@ -49,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the shared working folder, unique to this call."""
     return f"{checkpoint_root(spark)}/civicflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared working folder and read it back.
+
+    For results that several later steps read: nothing upstream runs twice, and
+    a lost executor costs a read of files that all others can reach.
+    """
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
