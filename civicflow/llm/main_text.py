@@ -36,14 +36,22 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
+# Elements that lay out a page in columns.  Equal ones side by side are told apart by their position.
+COLUMNS = ("div", "section", "td")
 # Elements that never hold the article.
 ASIDE = frozenset("aside button dialog footer head iframe menu nav noscript script select style svg template textarea title".split())
-# Labels that hint at page furniture, as a form does.  Layouts also put them around the article, as in "no-sidebar".
+# Words of labels that hint at page furniture, as a form does.
 ASIDE_LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disclaimer footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended "
     "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say nothing about an element's content.  A label hints only if all its other words do: "related-posts"
+# does, while "related-work" names a subject and "has-sidebar" a layout.
+PLAIN_WORDS = frozenset(
+    "area bar block bottom box column container content entry inline inner item items left link links list main module outer page panel post posts primary right "
+    "secondary section site slot small text top unit wrap wrapper".split()
+)
 # A hint is overruled where the element holds more than this many times the text that hints leave.
 HINT_TRUST = 2
 # An opened element closes these, up to the nearest element of the second set.
@@ -62,8 +70,9 @@ def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[
     blocks: list[tuple[str, str]] = []
     opened: dict[str, int] = {}
     hinted: dict[str, int] = {}
-    # Tag, path, key, and why text is left out: None if it is not, a hinted element's key, or "" for good.
-    stack: list[tuple[str, str, str, str | None]] = [("", "", "", None)]
+    # Tag, path, key, why text is left out (None if it is not, a hinted element's key, or "" for good), and
+    # how often each column was opened directly inside.
+    stack: list[tuple[str, str, str, str | None, dict[str, int]]] = [("", "", "", None, {})]
     text: list[str] = []
 
     def add(found: str) -> None:
@@ -111,9 +120,14 @@ def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[
             close("p", ASIDE | {"article", "form", "section", "div", "td"})
             if tag in CLOSES:
                 close(*CLOSES[tag])
-        outer, path, key, aside = stack[-1]
-        labels = {w for groups in LABELS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())} if "=" in attributes else set()
-        hints = labels & ASIDE_LABELS
+        outer, path, key, aside, columns = stack[-1]
+        names = [name for groups in LABELS.findall(attributes) for name in "".join(groups).lower().split()] if "=" in attributes else []
+        labels, hints = set(), set()
+        for name in names:
+            name_words = set(re.split(r"[^a-z]+", name)) - {""}
+            labels |= name_words
+            if name_words <= ASIDE_LABELS | PLAIN_WORDS:
+                hints |= name_words & ASIDE_LABELS
         if tag not in INLINE or hints:
             key = f"{key}>{tag}" + "".join(f".{w}" for w in sorted(hints))
         if tag in ASIDE or (tag == "header" and not re.search(r">(?:article|main)\b", path)):
@@ -121,12 +135,15 @@ def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[
         elif (hints or tag == "form") and aside != "" and (aside or key not in holders):
             aside = key
         if tag not in INLINE:
-            path = f"{path}>{tag}" + "".join(f".{w}" for w in sorted(labels) if w)
+            path = f"{path}>{tag}" + "".join(f".{w}" for w in sorted(labels))
+            if tag in COLUMNS:
+                columns[path] = columns.get(path, 0) + 1
+                path += f":{columns[path]}" if columns[path] > 1 else ""
             if aside is None:
                 opened[path] = opened.get(path, 0) + 1
         elif aside is None and not hints and outer not in INLINE:
             continue
-        stack.append((tag, path, key, aside))
+        stack.append((tag, path, key, aside, {}))
     add(page[at:])
     end_block()
     return blocks, opened, hinted
@@ -212,34 +229,55 @@ def widest_slots(dense: DataFrame, repeated: DataFrame) -> DataFrame:
     return fitting.groupBy("host").agg(F.min_by(F.struct("path", "vector", "chars"), "depth").alias("slot"))
 
 
-def host_templates(pages: DataFrame, least_pages: int = 2, least_repeats: int = 20, share: float = 0.9) -> DataFrame:
-    """``host, region, fixed``: the path of the article's slot, and tokens of template text in it.
+def side_columns(valid: DataFrame, slots: DataFrame, share: float = 0.5) -> DataFrame:
+    """``host, aside``: paths in the slot that stand beside the column with most of its text.
+
+    Only columns count: containers that each page has once, side by side, and
+    outside ``article`` and ``main`` elements, whose parts belong together.
+    """
+    columns = valid.where(F.col("path").rlike(rf">(?:{'|'.join(COLUMNS)})\b[^>]*\z") & ~F.col("path").rlike(r">(?:article|main)\b") & ~F.col("is_text"))
+    parent = F.regexp_extract("path", r"(?s)^(.*)>[^>]*\z", 1)
+    inside = columns.join(slots, "host").where(F.startswith(F.concat(parent, F.lit(">")), F.concat("slot.path", F.lit(">"))))
+    beside = inside.select("host", "path", "chars", parent.alias("parent"), F.col("slot.chars").alias("all_chars"))
+    widest = beside.withColumn("most", F.max("chars").over(Window.partitionBy("host", "parent"))).where(F.col("most") >= share * F.col("all_chars"))
+    return widest.where("2 * chars <= most").groupBy("host").agg(F.collect_list("path").alias("asides"))
+
+
+def host_templates(pages: DataFrame, least_pages: int = 2, share: float = 0.9) -> DataFrame:
+    """``host, region, asides, fixed``: the article's slot, side columns in it, and tokens of template text there.
 
     A class is valid if its tokens occur once a page on at least half of the host's
     pages.  The slot is the innermost such element with ``share`` of the host's
     text, or one around it that adds text of each page's own, such as a heading.
-    Text is template text if its vector is the slot's own and at least
-    ``least_repeats`` pages show it, unless that is most of the slot's text: then
-    the pages are copies and the text is theirs.
+    Text there is template text if, by the pages seen, most pages of the host show
+    it beyond chance, unless that is most of the slot's text: then the pages are
+    copies and the text is theirs.  Repeated rows of a page count once.
     """
-    tokens = page_tokens(pages.where("host <> ''")).groupBy("host", "token", "is_text").agg(
+    by_page = page_tokens(pages.where("host <> ''")).groupBy("host", "token", "is_text", "page_id").agg(
+        F.first("path").alias("path"), F.max("n").alias("n"), F.max("chars").alias("chars")
+    )
+    tokens = by_page.groupBy("host", "token", "is_text").agg(
         F.first("path").alias("path"), F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"),
         F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"),
     )
     of_host = Window.partitionBy("host")
-    counts = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    counts = pages.groupBy("host").agg(F.count_distinct("page_id").alias("host_pages"))
     # Tokens of half a host's pages are no more than a template has.
     valid = stage(tokens.where((F.col("most") == 1) & (F.col("pages") >= least_pages)).join(counts, "host").where("2 * pages >= host_pages"), "page-classes")
     dense = valid.where("not is_text").withColumn("all_chars", F.max("chars").over(of_host)).where(F.col("chars") >= share * F.col("all_chars"))
     slots = widest_slots(dense.select("host", "path", "vector", "chars"), valid.where("is_text").select("host", F.col("path").alias("at"), F.col("chars").alias("size")))
-    repeated = valid.where(F.col("is_text") & (F.col("pages") >= least_repeats)).select("host", "token", "vector", "chars", F.col("path").alias("at"))
-    inside = (F.col("vector") == F.col("slot.vector")) & F.startswith(F.concat("at", F.lit(">")), F.concat("slot.path", F.lit(">")))
+    slots = stage(slots, "page-slots")
+    shown = (F.col("pages") + 1) / (F.col("host_pages") + 2)
+    surely = shown - 1.64 * F.sqrt(shown * (1 - shown) / (F.col("host_pages") + 3))
+    repeated = valid.where(F.col("is_text") & (surely > 0.5)).select("host", "token", "chars", F.col("path").alias("at"))
+    inside = F.startswith(F.concat("at", F.lit(">")), F.concat("slot.path", F.lit(">")))
     fixed = repeated.join(slots, "host").where(inside).groupBy("host").agg(F.collect_list("token").alias("tokens"), F.sum("chars").alias("fixed_chars"))
     template_text = F.when(2 * F.col("fixed_chars") < F.col("slot.chars"), F.col("tokens"))
-    return slots.join(fixed, "host", "left").select("host", F.col("slot.path").alias("region"), template_text.alias("fixed"))
+    joined = slots.join(fixed, "host", "left").join(side_columns(valid, slots), "host", "left")
+    return joined.select("host", F.col("slot.path").alias("region"), "asides", template_text.alias("fixed"))
 
 
-def article(page: str | None, region: str | None, fixed: set[int], holders: Iterable[str] = ()) -> str:
+def article(page: str | None, region: str | None, fixed: set[int], holders: Iterable[str] = (), asides: Iterable[str] = ()) -> str:
     """Text of the slot ``region``; on pages without it, of the page's own article, main part or whole."""
     blocks, opened, hinted = read_page(page, with_outer(holders))
     if region is None and (holder := main_holder(blocks, hinted)):
@@ -247,7 +285,8 @@ def article(page: str | None, region: str | None, fixed: set[int], holders: Iter
     if region not in opened:
         own = [p for p in opened if re.search(r">(?:article|main)[^>]*$", p)]
         region = min(own, key=len, default="")
-    kept = [(p, t) for p, t in blocks if (p + ">").startswith(region + ">") or not region]
+    beside = tuple(aside + ">" for aside in asides)
+    kept = [(p, t) for p, t in blocks if ((p + ">").startswith(region + ">") or not region) and not (p + ">").startswith(beside)]
     return "\n\n".join(t for p, t in kept if not fixed or _token(p, t) not in fixed)
 
 
@@ -256,7 +295,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` holds the article's blocks in page order, joined by an empty line;
     menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
-    comments are left out.  It is empty for null or empty pages.  Pages without a
+    comments are left out.  It is empty for null or empty pages, and repeated rows change nothing.  Pages without a
     host, and hosts with one page, are judged by their own markup.
     """
     located = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
@@ -264,9 +303,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = stage(host_templates(located.select("page_id", "host", "html", "holders")), "page-templates")
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, region: pd.Series, fixed: pd.Series, holders: pd.Series) -> pd.Series:
-        rows = zip(page, region, fixed, holders, strict=True)
-        return pd.Series([article(p, r, set(f) if f is not None else set(), h if h is not None else ()) for p, r, f, h in rows], dtype=object)
+    def text(page: pd.Series, region: pd.Series, fixed: pd.Series, holders: pd.Series, asides: pd.Series) -> pd.Series:
+        rows = zip(page, region, fixed, holders, asides, strict=True)
+        listed = lambda value: value if value is not None else ()
+        return pd.Series([article(p, r, set(listed(f)), listed(h), listed(a)) for p, r, f, h, a in rows], dtype=object)
 
     joined = located.join(templates, "host", "left")
-    return joined.select("page_id", "url", text.asNondeterministic()("html", "region", "fixed", "holders").alias("text"))
+    return joined.select("page_id", "url", text.asNondeterministic()("html", "region", "fixed", "holders", "asides").alias("text"))

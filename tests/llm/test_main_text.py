@@ -56,6 +56,49 @@ def test_heading_and_lead_outside_the_body_element_stay(spark):
     assert {r.page_id: r.text for r in got.collect()} == articles
 
 
+def paragraphs(seed: int, sizes) -> list[str]:
+    return [" ".join(prose(seed + part, n)) for part, n in enumerate(sizes)]
+
+
+def extracted(spark, pages: list[str], copies: int = 1) -> dict[int, str]:
+    rows = [(i, f"http://host.example/{i}", page_) for i, page_ in enumerate(pages)] * copies
+    return {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_sections_with_labels_of_their_subject_stay(spark):
+    made = [paragraphs(4000 + 10 * i, (60, 50, 40)) for i in range(30)]
+    pages = [f"<body><article><p>{a}</p><section class=related-work><p>{b}</p></section><p>{c}</p></article></body>" for a, b, c in made]
+    assert extracted(spark, pages) == {i: "\n\n".join(blocks) for i, blocks in enumerate(made)}
+
+
+@pytest.mark.parametrize("title_outside", [False, True])
+def test_side_columns_without_labels_go(spark, title_outside):
+    made = [paragraphs(5000 + 10 * i, (5, 80, 90, 50)) for i in range(30)]
+    head = lambda title, inside: f"<h1>{title}</h1>" if inside != title_outside else ""
+    pages = [
+        f"<body><div class=c1>{head(t, False)}<div class=c2>{head(t, True)}<p>{a}</p><p>{b}</p></div><div class=c3><p>{side}</p></div></div></body>"
+        for t, a, b, side in made
+    ]
+    assert extracted(spark, pages) == {i: "\n\n".join(blocks[:3]) for i, blocks in enumerate(made)}
+
+
+@pytest.mark.parametrize("pages_of_host", [4, 12, 24])
+def test_notices_go_on_hosts_of_every_size(spark, pages_of_host):
+    made = [paragraphs(6000 + 10 * i, (60, 70)) for i in range(pages_of_host)]
+    notice = "<p>This site keeps visits for its statistics</p>"
+    pages = [f"<body><article><p>{a}</p>{notice if i != 7 else ''}<p>{b}</p></article></body>" for i, (a, b) in enumerate(made)]
+    assert extracted(spark, pages) == {i: "\n\n".join(blocks) for i, blocks in enumerate(made)}
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_repeated_rows_change_nothing(spark, copies):
+    made = [paragraphs(7000 + 10 * i, (60, 70)) for i in range(40)]
+    often = "A paragraph that many articles of this host quote in full"
+    texts = [[a, often, b] if i < 24 else [a, b] for i, (a, b) in enumerate(made)]
+    pages = ["<body><article>" + "".join(f"<p>{t}</p>" for t in blocks) + "</article></body>" for blocks in texts]
+    assert extracted(spark, pages, copies) == {i: "\n\n".join(blocks) for i, blocks in enumerate(texts)}
+
+
 @pytest.mark.parametrize(
     "around",
     [
