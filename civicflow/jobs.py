@@ -367,6 +367,7 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
         _req_x(spark, root), _acc_x(spark, root), f"{ws}/reports",
         initial_requests=tables.stored_table(spark, root, SERVICE_REQUESTS.name),
         initial_accidents=tables.stored_table(spark, root, TRAFFIC_ACCIDENTS.name),
+        quarantine=snapshots.SnapshotTable(spark, f"{ws}/quarantine"),
     )
 
 

@@ -22,12 +22,15 @@ def run_report_suite(requests_store: SnapshotTable, accidents_store: SnapshotTab
                      request_extract: DataFrame, accident_extract: DataFrame, output: str,
                      initial_requests: DataFrame | None = None,
                      initial_accidents: DataFrame | None = None,
-                     mode: str = "merge") -> DataFrame:
-    """Refresh, report, write; returns (report, rows) for the ten standard reports."""
+                     mode: str = "merge", quarantine: SnapshotTable | None = None) -> DataFrame:
+    """Refresh, report, write; returns (report, rows) for the ten standard reports.
+
+    The bad records of rejected files go to ``quarantine``, one snapshot per table.
+    """
     sr = refresh.run_refresh(requests_store, request_extract, SERVICE_REQUESTS, mode=mode,
-                             initial=initial_requests).table
+                             initial=initial_requests, quarantine=quarantine).table
     ta = refresh.run_refresh(accidents_store, accident_extract, TRAFFIC_ACCIDENTS, mode=mode,
-                             initial=initial_accidents).table
+                             initial=initial_accidents, quarantine=quarantine).table
     spark = sr.sparkSession
     counts = []
     for name, df in reports.standard_reports(sr, ta).items():

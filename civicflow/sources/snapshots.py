@@ -9,9 +9,9 @@ the newest complete snapshot, so while a write runs, and after one fails,
 they keep seeing the previous complete table.  One writer per location is
 assumed.
 
-Beside the snapshots, ``applied`` holds one part per snapshot with the names
+Beside the snapshots, ``applied`` holds one partition per snapshot with the names
 of the delivered files that it newly took in, so a restarted refresh can skip
-them.  Parts are written before the data, and count only if the snapshot of
+them.  Names are written before the data, and count only if the snapshot of
 the same number is complete.
 
 File system access goes through Hadoop's ``FileSystem`` of the session, so
@@ -23,11 +23,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.sources.parts import PART, PartTable
-
-APPLIED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+APPLIED_SCHEMA = "file_name string, snapshot int"
 _SNAPSHOT = re.compile(r"^snapshot-(\d{8})$")
 
 
@@ -77,13 +76,13 @@ class SnapshotTable:
             raise FileNotFoundError(f"no complete snapshot under {self.location}")
         return self.spark.read.parquet(self._dir(v))
 
-    def _applied(self) -> PartTable:
-        return PartTable(self.spark, f"{self.location}/applied", APPLIED_SCHEMA)
-
     def applied_files(self) -> DataFrame:
         """``file_name`` of the delivered files that complete snapshots have taken in."""
-        rows = self._applied().read()
-        return rows.where(rows[PART].isin(self.complete_versions())).select("file_name")
+        path = f"{self.location}/applied"
+        if not self._fs.exists(self._Path(path)):
+            return self.spark.createDataFrame([], "file_name string")
+        rows = self.spark.read.schema(APPLIED_SCHEMA).parquet(path)
+        return rows.where(F.col("snapshot").isin(self.complete_versions())).select("file_name")
 
     # -- writing ------------------------------------------------------------
     def write(self, df: DataFrame, applied_files: DataFrame | None = None) -> int:
@@ -95,9 +94,10 @@ class SnapshotTable:
         """
         version = max(self.versions(), default=0) + 1
         if applied_files is not None:
-            applied = self._applied()
-            version = max(version, applied.last() + 1)
-            applied.add(applied_files, version)
+            # Names left by a write that failed later keep their number, so take a free one.
+            while self._fs.exists(self._Path(f"{self.location}/applied/snapshot={version}")):
+                version += 1
+            applied_files.select("file_name").write.parquet(f"{self.location}/applied/snapshot={version}")
         df.write.mode("errorifexists").parquet(self._dir(version))
         return version
 

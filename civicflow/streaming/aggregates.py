@@ -3,7 +3,7 @@
 They use Spark's own state store: watermarks bound state where late data
 is dropped, de-duplication keeps each key once, and grouped aggregates are
 updated per micro-batch.  Results go to a :class:`ResultTable` sink, which
-only ever adds the groups that a micro-batch updated.
+stores the groups that each micro-batch updated.
 """
 
 from __future__ import annotations
@@ -17,50 +17,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.dates import hour_start, season
 from civicflow.functions.names import name_key
-from civicflow.sources.parts import PART, PartTable
+from civicflow.sources.tables import path_exists
 from civicflow.streaming.feeds import event_instant
 
 ACCIDENT_KEY = ["incident_id", "reported_date", "offense_type_id"]
 REQUEST_KEY = ["case_summary", "case_created_dttm"]
 
 
+BATCH = "batch_id"
+
+
 class ResultTable:
-    """``foreachBatch`` sink: each micro-batch adds its updated groups; readers take the newest row per key.
+    """``foreachBatch`` sink: each micro-batch stores its updated groups; readers take the newest row per key.
 
     Keys are null-safe.  With ``complete``, every micro-batch holds the whole
-    result and readers take the newest one.  A replayed micro-batch adds the
-    same groups again, which changes nothing for readers.
+    result and readers take the newest one.  Micro-batches are partitions, and a
+    replayed one replaces itself.  Their numbers come from the stream's
+    checkpoint, so a new checkpoint needs a new ``location``.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: Sequence[str],
                  complete: bool = False):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
         self.keys = list(keys)
         self.complete = complete
-        self.updates = PartTable(spark, f"{location}/updates", schema)
-        self.compacted = PartTable(spark, f"{location}/compacted", schema)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.updates.add(updates, self.updates.last() + 1)
+        writer = updates.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH)).write
+        writer.partitionBy(BATCH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
 
-    def _state(self, upto: int) -> DataFrame:
-        columns = self.updates.schema.names
+    def read(self) -> DataFrame:
+        """The present result; no rows before the first micro-batch."""
+        if not path_exists(self.spark, self.location):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])).parquet(self.location)
+        columns = self.schema.names
         if self.complete:
-            return self.updates.read(upto - 1, upto).select(*columns)
-        base = self.compacted.last()
-        rows = self.compacted.read(base - 1, base).unionByName(self.updates.read(base, upto))
+            newest = rows.agg(F.max(BATCH)).first()[0]
+            return rows.where(F.col(BATCH) == newest).select(*columns)
         values = [c for c in columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max(F.struct(PART, *values)).alias("_newest"))
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct(BATCH, *values)).alias("_newest"))
         return newest.select(*[c if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns])
 
-    def read(self) -> DataFrame:
-        return self._state(self.updates.last())
-
-    def compact(self) -> None:
-        """Write the present result out, from which later reads start."""
-        last = self.updates.last()
-        if last > self.compacted.last():
-            self.compacted.add(self._state(last), last)
-
 
 def daily_new_accidents(feed: DataFrame, late_after: str = "7 days") -> DataFrame:
     """Distinct accident keys per calendar day of report, state bounded by a watermark.

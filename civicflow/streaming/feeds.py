@@ -9,8 +9,8 @@ Whether a file is accepted depends on all of its records, which a streaming
 operator cannot see at once, so validation runs per micro-batch in
 ``foreachBatch``: the batch is parsed and staged once, whole files are
 accepted or rejected, bad records are kept apart, and accepted typed records
-are published to a *validated feed* as one part per micro-batch, which
-downstream streams see entirely or not at all.
+are published to a *validated feed* file by file; downstream streams see each
+file entirely or not at all.
 
 Downstream queries read the feed as a stream and use Spark's own stateful
 operators (watermarks, de-duplication, windowed and grouped aggregation).
@@ -26,15 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.functions.dates import epoch_micros, wall_clock
+from civicflow.plans import quality
 from civicflow.schemas import EXTRACT_SCHEMA, TableSpec
 from civicflow.sources import extracts
-from civicflow.sources.parts import PartTable
+from civicflow.sources.by_file import FileRows
 
 FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("delivered_at", T.TimestampNTZType()),
     T.StructField("accepted", T.BooleanType()), T.StructField("latest", T.TimestampNTZType()),
 ])
 
+STATUS_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("delivered_at", T.TimestampNTZType()), T.StructField("records", T.LongType()),
+    T.StructField("bad_records", T.LongType()), T.StructField("accepted", T.BooleanType()),
+])
+
 
 def delivered_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of extract records from files landing in ``landing``, oldest file first."""
@@ -75,9 +82,8 @@ class ValidatedFeed:
     Records with a null ``late_column`` are then left out too.
 
     ``rows`` is the feed, ``bad`` holds the bad records of every rejected
-    file, and ``files`` one row per file seen.  A micro-batch adds the same
-    part number to all three, ``files`` last; after a stop in between, the
-    replayed batch adds only what is missing.
+    file, and ``files`` one row per file seen, written last.  After a stop in
+    between, the replayed batch stores only files that the feed lacks.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec,
@@ -87,28 +93,26 @@ class ValidatedFeed:
         self.late_column = late_column
         self.late_after = late_after
         position = EXTRACT_SCHEMA.fields[:3]
-        self.rows = PartTable(spark, f"{location}/rows", T.StructType([*position, *spec.nullable_schema.fields]))
-        self.bad = PartTable(spark, f"{location}/bad", extracts.BAD_RECORD_SCHEMA)
-        self.files = PartTable(spark, f"{location}/files", FILES_SCHEMA)
+        self.rows = FileRows(spark, f"{location}/rows", T.StructType([*position, *spec.nullable_schema.fields]))
+        self.bad = FileRows(spark, f"{location}/bad", extracts.BAD_RECORD_SCHEMA)
+        self.files = FileRows(spark, f"{location}/files", FILES_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        part = self.files.last() + 1
-        seen = self.files.read()
-        fresh = batch.join(seen.select("file_name"), "file_name", "left_anti")
         parsed = extracts.stage_records(
-            extracts.parse_records(fresh, self.spec), f"{self.staging}/{uuid.uuid4().hex}")
+            extracts.parse_records(self.files.unseen(batch), self.spec), f"{self.staging}/{uuid.uuid4().hex}")
         latest = F.max(self.late_column) if self.late_column else F.lit(None).cast("timestamp_ntz")
         files = extracts.file_status(parsed).join(
             parsed.groupBy("file_name").agg(latest.alias("latest")), "file_name")
         accepted = files.where("accepted")
         if self.late_column:
-            before = seen.where("accepted").agg(F.max("latest")).first()[0]
+            before = self.files.read().where("accepted").agg(F.max("latest")).first()[0]
             rows = self._in_time(parsed, accepted, before)
         else:
             rows = parsed.join(accepted, "file_name", "left_semi")
-        self.rows.add(rows, part)
-        self.bad.add(extracts.bad_records(parsed), part)
-        self.files.add(files, part)
+        # Streams may have read a file's rows already, so these are never written anew.
+        self.rows.keep(self.rows.unseen(rows))
+        self.bad.keep(extracts.bad_records(parsed))
+        self.files.keep(files)
 
     def _in_time(self, parsed: DataFrame, accepted: DataFrame, before: dt.datetime | None) -> DataFrame:
         """Records of accepted files that are no earlier than their file's watermark."""
@@ -124,10 +128,26 @@ class ValidatedFeed:
 
 
 def read_feed(spark: SparkSession, feed: ValidatedFeed) -> DataFrame:
-    """The validated feed as a stream; each published batch arrives whole."""
+    """The validated feed as a stream; each accepted file arrives whole."""
     return (
         spark.readStream.schema(feed.rows.schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(feed.rows.location)
     )
+
+
+class FileStatusReport:
+    """``foreachBatch`` handler that judges each delivered file once, as it arrives.
+
+    ``status`` has one final row per file, rejected files included.  Files reported
+    before are left out, so a restart resumes after the last reported one, and a
+    row never changes later.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+        self.spec = spec
+        self.status = FileRows(spark, location, STATUS_SCHEMA)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.status.keep(quality.extract_status(self.status.unseen(batch), self.spec))

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.plans import refresh
 from civicflow.schemas import TableSpec
 from civicflow.sources import extracts
-from civicflow.sources.parts import PART, PartTable
+from civicflow.sources.by_file import FileRows
+from civicflow.sources.snapshots import SnapshotTable
 
 
 class StreamedTable:
@@ -31,32 +32,29 @@ class StreamedTable:
         self.spec = spec
         self.mode = mode
         self.initial = initial if initial is not None else spark.createDataFrame([], spec.nullable_schema)
-        self.delivered = PartTable(spark, f"{location}/delivered", extracts.parsed_schema(spec))
-        self.compacted = PartTable(spark, f"{location}/compacted", spec.nullable_schema)
+        self.delivered = FileRows(spark, f"{location}/delivered", extracts.parsed_schema(spec))
+        self.compacted = SnapshotTable(spark, f"{location}/compacted")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.delivered.read().select("file_name").distinct()
-        fresh = batch.join(seen, "file_name", "left_anti")
-        self.delivered.add(extracts.parse_records(fresh, self.spec), self.delivered.last() + 1)
-
-    def _state(self, upto: int) -> DataFrame:
-        base = self.compacted.last()
-        stored = self.compacted.read(after=base - 1, upto=base).drop(PART) if base else self.initial
-        return refresh.refreshed_table(stored, self.delivered.read(base, upto), self.spec, self.mode)
+        self.delivered.keep(extracts.parse_records(self.delivered.unseen(batch), self.spec))
 
     def read(self) -> DataFrame:
         """The stored table with every accepted file applied in delivery order."""
-        return self._state(self.delivered.last())
+        if not self.compacted.exists():
+            return refresh.refreshed_table(self.initial, self.delivered.read(), self.spec, self.mode)
+        since = self.delivered.read().join(self.compacted.applied_files(), "file_name", "left_anti")
+        return refresh.refreshed_table(self.compacted.read(), since.select(*self.delivered.schema.names), self.spec, self.mode)
 
     def bad_records(self) -> DataFrame:
         """The bad records of every rejected file so far."""
         return extracts.bad_records(self.delivered.read())
 
     def compact(self) -> None:
-        """Write the present state out as a whole table, from which later reads start."""
-        last = self.delivered.last()
-        if last > self.compacted.last():
-            self.compacted.add(self._state(last), last)
+        """Write the present state out as a whole snapshot, from which later reads start."""
+        taken_in = self.delivered.read().select("file_name").distinct()
+        if self.compacted.exists():
+            taken_in = taken_in.join(self.compacted.applied_files(), "file_name", "left_anti")
+        self.compacted.write(self.read(), applied_files=taken_in)
 
 
 def start_refresh_stream(records: DataFrame, handler: StreamedTable, checkpoint: str,

@@ -8,7 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from civicflow import jobs
+from civicflow.plans import suite
 from civicflow.schemas import SERVICE_REQUESTS, TRAFFIC_ACCIDENTS
+from civicflow.session import new_workspace
+from civicflow.sources import tables
+from civicflow.sources.snapshots import SnapshotTable
 from tests import bruteforce as bf
 from tests.oracle import _norm
 
@@ -114,3 +118,17 @@ def test_late_records_and_composite_keys(spark, root):
     want = {(*k, stored[k], batch[k]) for k in stored if k in batch}
     got = {tuple(r) for r in jobs.join_composite_key(spark, root).collect()}
     assert got == want
+
+
+def test_report_suite_keeps_bad_records_of_rejected_files(spark, data_dir):
+    root = f"{data_dir}/odd"
+    ws = new_workspace(spark, "suite-test")
+    stores = [SnapshotTable(spark, f"{ws}/{name}") for name in ("requests", "accidents", "quarantine")]
+    extracts_ = tables.request_extract(spark, root), tables.accident_extract(spark, root)
+    counts = suite.run_report_suite(*stores[:2], *extracts_, f"{ws}/reports", quarantine=stores[2])
+    assert counts.count() == 10
+    kept = stores[2].read(1).unionByName(stores[2].read(2))
+    want = jobs.quarantine_bad_records(spark, root)
+    names = ["source", "file_name", "record_no", "column_name", "reason"]
+    assert kept.count() == want.count() > 0
+    assert kept.select(names).exceptAll(want.select(names)).count() == 0

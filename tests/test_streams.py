@@ -7,12 +7,12 @@ from collections import Counter
 
 import pytest
 
-from civicflow.plans import refresh
+from civicflow.plans import quality, refresh
 from civicflow.schemas import EXTRACT_SCHEMA, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts
 from civicflow.streaming.aggregates import ResultTable
-from civicflow.streaming.feeds import ValidatedFeed
+from civicflow.streaming.feeds import FileStatusReport, ValidatedFeed
 from civicflow.streaming.refresh_stream import StreamedTable
 
 
@@ -79,8 +79,30 @@ def test_result_table_keeps_newest_row_per_key(spark):
     assert results.read().count() == 0
     for batch_id, frame in enumerate(frames):
         results(frame, batch_id)
-        if batch_id == 1:
-            results.compact()
-    assert _bag(results.read()) == Counter([("a", 5), ("b", 2), (None, 0)])
-    results.compact()
+        results(frame, batch_id)
     assert _bag(results.read()) == Counter([("a", 5), ("b", 2), (None, 0)])
+
+
+def test_file_status_is_reported_once_however_files_arrive(spark, files):
+    header_only = _file(spark, 5)
+    everything = files[0].union(files[1]).union(files[2]).union(files[3]).union(header_only)
+    want = _bag(quality.extract_status(everything, TRAFFIC_ACCIDENTS))
+    assert len(want) == 5
+    for batches in ([*files, header_only], [files[0].union(files[1]), everything], [everything, files[3]]):
+        report = FileStatusReport(spark, new_workspace(spark, "status"), TRAFFIC_ACCIDENTS)
+        assert report.status.read().count() == 0
+        for batch_id, batch in enumerate(batches):
+            report(batch, batch_id)
+        assert _bag(report.status.read()) == want
+
+
+def test_a_replayed_batch_leaves_published_files_alone(spark, files):
+    feed = ValidatedFeed(spark, new_workspace(spark, "feed"), TRAFFIC_ACCIDENTS)
+    feed(files[0], 0)
+    published = feed.rows.read().inputFiles()
+    # As after a stop before the last step: the file's row is missing, its records are there.
+    again = ValidatedFeed(spark, new_workspace(spark, "feed"), TRAFFIC_ACCIDENTS)
+    again.rows, again.bad = feed.rows, feed.bad
+    again(files[0].union(files[3]), 0)
+    assert set(published) < set(feed.rows.read().inputFiles())
+    assert feed.rows.read().count() == 5
