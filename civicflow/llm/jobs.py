@@ -25,8 +25,7 @@ URL_RULES = (
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of sources at weights 1, 2, 3 takes."""
-    docs = read_table(spark, root, "documents")
-    sizes = stage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mix-sizes")
+    sizes = stage(mixing.document_sizes(read_table(spark, root, "documents")), "mix-sizes")
     return mixing.mix(sizes, mixing.source_targets(sizes)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -36,10 +35,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page's URL by rules, then by its host's record of labelled pages."""
-    labels = read_table(spark, root, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return url_reputation.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), outcomes, URL_RULES)
+    """Allow or block every page's URL by rules, then by its host's record of pages with text of labelled documents."""
+    pages, docs = read_table(spark, root, "pages"), read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return url_reputation.judge_urls(pages.select("page_id", "url"), url_reputation.outcomes_by_text(pages, docs, labels), URL_RULES)
 
 
 def removed_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +80,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each document is toxic, learned without a fixed quarter of the documents."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = read_table(spark, root, "labels").where(~held_out)
     scores = toxicity.score_documents(read_table(spark, root, "documents"), labels)
     predicted = (F.col("score") >= 0.3).cast("int")

@@ -29,6 +29,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """What ``mix`` needs of each row: ``doc_id, source, size`` and a hash of the text."""
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+
+
 def apportion(parties: DataFrame, group: list[str], order: list[str], votes: str, seats: str) -> DataFrame:
     """Add ``quota``: the seats each party wins by Sainte-Laguë within its group.
 
@@ -107,12 +112,12 @@ def mix(
     shard_words: int = SHARD_WORDS,
     most: int = MOST_REPEATS,
 ) -> DataFrame:
-    """Add ``source_size, target, taken`` to rows of ``doc_id, source, size``.
+    """Add ``source_size, target, taken`` to rows of ``doc_id, source, size, text_hash``.
 
     ``taken`` counts the words the mix takes from a row, repeats included; it is
     at most ``most`` times the row's size.  The same input and seed give the same
-    result.  Rows that share a ``doc_id`` are taken on their own; a null source
-    is a source; empty documents give nothing; an empty table gives no rows.
+    result.  Documents without ``doc_id``, or with the same one, are told apart by
+    ``text_hash`` and taken each on its own; a null source is a source; empty documents give nothing; an empty table gives no rows.
     ``sizes`` is read several times, so stage it first.
     """
     per_source = targets.withColumn("_all", F.lit(0)).withColumn(
@@ -123,7 +128,7 @@ def mix(
     )
     quotas = stage(quotas.select(F.col("source").alias("_source"), "source_size", "target", F.col("quota").alias("_seats"), "_shards"), "mix-quotas")
     sharded = sizes.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    sharded = sharded.withColumn("_shard", F.pmod(seeded_hash(seed, "doc_id"), F.col("_shards")))
+    sharded = sharded.withColumn("_shard", F.pmod(seeded_hash(seed, "doc_id", "text_hash"), F.col("_shards")))
 
     per_shard = sharded.groupBy("source", "_shard", "_seats").agg(F.sum("size").alias("_words"))
     units = apportion(per_shard, ["source"], ["_shard"], "_words", "_seats")
@@ -132,7 +137,7 @@ def mix(
         F.least(F.col("quota") * block_words, F.col("_words") * most).alias("_quota"),
     )
 
-    seeded = Window.partitionBy("source", "_shard").orderBy(seeded_hash(seed + 1, "doc_id"), "doc_id", "size")
+    seeded = Window.partitionBy("source", "_shard").orderBy(seeded_hash(seed + 1, "doc_id", "text_hash"), "doc_id", "size")
     start = F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     rounds = F.when(F.col("_words") > 0, F.floor(F.col("_quota") / F.col("_words"))).otherwise(0)
     left_over = F.col("_quota") - F.col("_rounds") * F.col("_words")
@@ -150,13 +155,15 @@ def mix_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mix of ``docs`` itself: whole copies, and the front part of documents taken in part.
 
     Columns are those of ``docs``; ``n_chars`` follows the text where it exists.
-    A document taken several times becomes as many rows.
+    A document taken several times becomes as many rows.  Equal rows are taken alike:
+    each as often as the one of them that is taken most.
     """
-    sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    taken = mix(sizes, source_targets(sizes), seed).where("taken > 0").groupBy("doc_id", "source", "size").agg(F.max("taken").alias("taken"))
+    sizes = stage(document_sizes(docs), "mix-sizes")
+    identity = ["doc_id", "source", "size", "text_hash"]
+    taken = mix(sizes, source_targets(sizes), seed).where("taken > 0").groupBy(*identity).agg(F.max("taken").alias("taken"))
     kept = taken.select(*[F.col(c).alias(f"_{c}") for c in taken.columns])
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), "text", F.struct(*docs.columns).alias("doc"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("doc_id", "source", "size")]
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"), "text", F.struct(*docs.columns).alias("doc"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in identity]
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     left = (F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")
     front = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), 1, F.greatest(left, F.lit(0))), " ")

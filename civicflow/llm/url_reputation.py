@@ -55,6 +55,37 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
+def _sentences(text: str, end: str, least: int = 30) -> Column:
+    """Hashes of a text's different sentences of at least ``least`` characters; ``end`` is a pattern that also ends one."""
+    parts = F.transform(F.split(text, rf"(?:{end})|(?<=[.!?])\s+"), F.trim)
+    return F.transform(F.array_distinct(F.filter(parts, lambda part: F.length(part) >= least)), lambda part: F.xxhash64(part))
+
+
+def outcomes_by_text(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id, bad`` of the pages that hold text of labelled documents.
+
+    ``pages`` has ``page_id, html``, ``docs`` has ``doc_id, text``, and ``labels``
+    has ``doc_id, bad``.  Sentences carry the label that all their documents share;
+    those of good and bad documents alike say nothing.  A page is bad if most of its
+    sentences with a label are, and has no outcome on a tie.
+    """
+    marked = docs.select("doc_id", _sentences("text", r"\n").alias("sentences")).join(labels.where("bad is not null"), "doc_id")
+    known = marked.select("bad", F.explode("sentences").alias("sentence")).groupBy("sentence").agg(F.min("bad").alias("bad"), F.max("bad").alias("worst"))
+    known = known.where("bad = worst").drop("worst")
+    shown = pages.select("page_id", F.explode(_sentences("html", "<[^>]*>")).alias("sentence"))
+    votes = shown.join(known, "sentence").groupBy("page_id").agg(F.sum(F.when(F.col("bad"), 1).otherwise(-1)).alias("votes"))
+    return votes.where("votes <> 0").select("page_id", (F.col("votes") > 0).alias("bad"))
+
+
+def _host(page: Column) -> tuple[Column, Column]:
+    """How many last labels of a host make its suffix and its registered domain."""
+    names = F.split(page, r"\.")
+    suffix = F.when(F.concat_ws(".", F.slice(names, -2, 2)).isin(*LONG_SUFFIXES), 2).otherwise(1)
+    # An address has no names to share: it is its own suffix and domain.
+    address = page.rlike(r"^\[|^[0-9]+(?:\.[0-9]+){3}(?::[0-9]+)?$")
+    return F.when(address, F.size(names)).otherwise(suffix), F.when(address, F.size(names)).otherwise(suffix + 1)
+
+
 def _prior_strength(groups: DataFrame, centre: str) -> float:
     """How many labels a prior is worth, by the moments of groups with ``n`` labels, ``bad`` of them.
 
@@ -82,14 +113,13 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.64) -> D
     null: not labelled).  ``bad_rate`` is the posterior mean and
     ``bad_rate_low`` lies ``z`` posterior standard deviations below it.
     """
-    names = F.split("host", r"\.")
-    suffix_labels = F.when(F.concat_ws(".", F.slice(names, -2, 2)).isin(*LONG_SUFFIXES), 2).otherwise(1)
+    names, (suffix_labels, domain_labels) = F.split("host", r"\."), _host(F.col("host"))
     tail = lambda n: F.concat_ws(".", F.slice(names, -F.least(n, F.size(names)), F.least(n, F.size(names))))
     labelled = outcomes.where("bad is not null").select("page_id", F.col("bad").cast("long").alias("bad"))
     counted = pages.where("host <> ''").join(labelled, "page_id", "left")
     hosts = counted.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = stage(
-        hosts.withColumn("suffix", tail(suffix_labels)).withColumn("domain", tail(suffix_labels + 1)), "host-labels"
+        hosts.withColumn("suffix", tail(suffix_labels)).withColumn("domain", tail(domain_labels)), "host-labels"
     )
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     overall = ((total["bad"] or 0) + 1) / ((total["n"] or 0) + 2)

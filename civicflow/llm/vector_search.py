@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from civicflow.llm.staging import stage
 
 CANDIDATES = 16_384
-QUERIES = 2_048
+# A stored vector is sent out once for each block of queries, so blocks are as large as a task can hold.
+QUERIES = 16_384
 # Query rows scored together; the score array is this high and a candidate block wide.
 ROWS = 16
 

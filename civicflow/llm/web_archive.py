@@ -23,6 +23,10 @@ from civicflow.llm.staging import stage
 RECORD_END = "\r\n\r\n"
 # Uncompressed size that archive files are planned for.
 FILE_BYTES = 64 * 2**20
+# A reader hands records on whenever it holds this much.
+SLICE_BYTES = 16 * 2**20
+# Pages over this many times the average size go to files of their own, so that a run of them makes no huge file.
+LARGE = 4
 # Payloads below this size are always stored: a revisit record would not be smaller.
 LEAST_SHARED = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -73,28 +77,55 @@ def write_archives(pages: DataFrame, path: str, at: datetime | None = None, leas
         F.lit("WARC-Payload-Digest: sha256:"), F.col("payload_digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block"), F.lit("\r\n\r\n"), F.col("block"),
     )
-    size = pages.agg(F.count("*").alias("rows"), F.sum(F.octet_length("html")).alias("bytes")).first()
-    records = max(1, int(file_bytes * size["rows"] / max(size["bytes"] or 0, 1)))
-    writer = rows.withColumn("block", block).select(record.alias("value")).write
-    writer.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", min(records, 10**9)).text(path)
+    size = pages.agg(F.count("*").alias("rows"), F.sum(F.octet_length("html")).alias("bytes"), F.max(F.octet_length("html")).alias("most")).first()
+    average = max((size["bytes"] or 0) / max(size["rows"], 1), 1)
+    large = F.col("payload_bytes") > LARGE * average
+    groups = [(~large, average)] + ([(large, size["most"])] if (size["most"] or 0) > LARGE * average else [])
+    for group, bytes_each in groups:
+        writer = rows.where(group).withColumn("block", block).select(record.alias("value")).write.mode("append")
+        most_records = min(max(1, int(file_bytes / bytes_each)), 10**9)
+        writer.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", most_records).text(path)
+
+
+def _unpacked(content: bytes, step: int = 1 << 16) -> Iterator[bytes]:
+    """An archive's bytes in small parts, plain or from gzip members one after another."""
+    if content[:2] != b"\x1f\x8b":
+        yield content
+        return
+    stream = zlib.decompressobj(wbits=31)
+    for at in range(0, len(content), step):
+        packed = content[at : at + step]
+        while packed:
+            yield stream.decompress(packed)
+            packed = stream.unused_data
+            if stream.eof:
+                stream = zlib.decompressobj(wbits=31)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (lower-case names) and block of each record of one archive, plain or in gzip members."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
-        stream = zlib.decompressobj(wbits=31)
-        parts.append(stream.decompress(content))
-        content = stream.unused_data
-    data, at = b"".join(parts) or content, 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8").split("\r\n")[1:]
+    """Headers (lower-case names) and block of each record of one archive, one record in memory at a time."""
+    parts, data = _unpacked(content), bytearray()
+
+    def more() -> bool:
+        part = next(parts, None)
+        data.extend(part or b"")
+        return part is not None
+
+    while data or more():
+        if (end := data.find(b"\r\n\r\n")) < 0:
+            if more():
+                continue
+            if data.strip():
+                raise ValueError("archive ends within a record's headers")
+            return
+        lines = data[:end].decode("utf-8").split("\r\n")[1:]
         headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         start = end + 4
         stop = start + int(headers["content-length"])
-        yield headers, data[start:stop]
-        at = stop + len(RECORD_END)
+        while len(data) < stop + len(RECORD_END) and more():
+            pass
+        yield headers, bytes(data[start:stop])
+        del data[: stop + len(RECORD_END)]
 
 
 def _page(uri: str | None) -> int | None:
@@ -110,10 +141,12 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     ``with_payload`` adds the payload, null for revisits.
     """
 
+    names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"][: 6 + with_payload]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = []
+                rows, held = [], 0
                 for headers, block in parse_archive(content):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     if headers["warc-type"] == "revisit":
@@ -123,7 +156,10 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
                     row = (_page(headers["warc-record-id"]), headers["warc-target-uri"], headers["warc-type"], _page(headers.get("warc-refers-to")), digest, size)
                     rows.append(row + ((payload,) if with_payload else ()))
-                names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"][: 6 + with_payload]
+                    held += 100 + len(payload or b"") * with_payload
+                    if held > SLICE_BYTES:
+                        yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        rows, held = [], 0
                 yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long" + ", payload binary" * with_payload

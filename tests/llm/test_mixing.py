@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.llm import mixing
 from tests.llm.samples import DOCUMENTS, documents, odd_texts, prose
@@ -47,9 +48,9 @@ def test_targets_and_taken_words(spark):
     for source, total in sizes.items():
         while total > 0 or source == "empty" and total == 0:
             part = min(total, random.Random(doc_id).randint(1, 300))
-            rows.append((doc_id, source, part))
+            rows.append((doc_id, source, part, doc_id % 3))
             doc_id, total = doc_id + 1, total - part if total else -1
-    frame = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size long, text_hash long")
     mixed = mixing.mix(frame, mixing.source_targets(frame), shard_words=500)
     got = mixed.collect()
     expected = plain_targets(sizes)
@@ -76,5 +77,17 @@ def test_mixed_documents_hold_the_taken_words(spark):
         assert part and part == whole[: len(part)]
 
 
+def test_documents_without_ids_are_drawn_alike(spark):
+    texts = [" ".join(prose(seed, 5 + seed % 400)) for seed in range(400)]
+    # The second source is large, so that the first is taken at a fraction of its size.
+    docs = documents(spark, texts, ["a" if i % 4 == 0 else "b" for i in range(400)]).withColumn("doc_id", F.lit(None).cast("long"))
+    sizes = mixing.document_sizes(docs).cache()
+    targets = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("target", F.col("source_size") / 2)
+    taken = [r for r in mixing.mix(sizes, targets).collect() if r.taken]
+    own = [r["size"] for r in sizes.collect()]
+    assert abs(sum(r["size"] for r in taken) / len(taken) - sum(own) / len(own)) < 40
+    assert max(r["size"] for r in taken) > 380
+
+
 def test_empty_table(spark):
     assert mixing.mix_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0

@@ -40,6 +40,16 @@ def test_archives_of_one_member_a_record(spark):
     assert len(list(web_archive.parse_archive(record * 3))) == 3
 
 
+def test_runs_of_large_pages_make_no_huge_file(spark):
+    # Small pages first, then large ones, each with a text of its own.
+    rows = [(i, "u", f"{i} " * (40 if i < 900 else 4000)) for i in range(1000)]
+    path = new_workspace(spark, "test-archives")
+    web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path, file_bytes=200_000)
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    sizes = [len(gzip.decompress(bytes(f.content))) for f in files]
+    assert max(sizes) < 4 * 200_000 and web_archive.read_archives(spark, path).count() == 1000
+
+
 def test_empty_table(spark):
     path = new_workspace(spark, "test-archives")
     web_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
