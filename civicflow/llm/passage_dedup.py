@@ -1,18 +1,20 @@
-"""Removing passages that an earlier document already holds.
-
-A passage is repeated if all its windows of ``window`` words start in earlier
-text too.  Relative Lempel-Ziv compression would find it by parsing each document
-greedily into factors of a reference.  No factors are formed here, as a parse
-needs the whole reference at hand, which grows with the corpus; blocks and single
-windows are joined by hash instead, and find the same windows.
-
-Texts are cut into blocks that the text itself delimits.  Every window
-of words has an anchor, the least hash among its short word sequences, and a
-block is a run of windows with one anchor, so equal passages fall into equal
-blocks wherever they stand.  A block found whole in an earlier document is
-repeated.  Where it is not found whole, a passage may begin or end inside it:
-there, and only there, single windows are looked up among the blocks that share
-the anchor.
+"""Removing passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+
+Each document is parsed greedily against all earlier ones: a factor is a run of
+text that one reference document holds in the same order, taken as far as it
+goes.  Where a factor ends, the next begins in another reference, or after text
+that no earlier document has.  Factors of ``window`` words or more are repeated.
+
+The parse goes by blocks that the text itself delimits, so that it needs an index
+of blocks and never the reference texts.  Every window of words has an anchor, the
+least hash among its short word sequences, and a block is a run of windows with one
+anchor, so equal passages fall into equal blocks wherever they stand.  The index
+leads from a block to its earliest document and its place there.  A factor grows by
+whole blocks for as long as their places follow one another.
+
+A repeated passage may begin or end inside a block, and a short one may lie inside
+one.  So the blocks at factor boundaries, which share an anchor with an earlier
+document without being equal, are checked window by window.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.staging import stage, words
@@ -145,24 +147,57 @@ def window_hashes(docs: DataFrame, places: DataFrame, window: int) -> DataFrame:
     )
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """``doc_id, text_key, start, windows``: runs of windows that also start in a document with a smaller ``doc_id``."""
+def factors(found: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, windows, source_id, source_start`` of each factor of the documents.
+
+    ``found`` has the blocks that earlier documents hold, with their place ``source``
+    (``doc_id, text_key, start``) in the earliest one.  A factor takes in the next
+    block if both follow on: in the document, and at the source.
+    """
+    of_text = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    before = F.lag(F.struct("start", "windows", "source")).over(of_text)
+    follows = (
+        (before["start"] + before["windows"] == F.col("start"))
+        & (before["source"]["doc_id"] == F.col("source.doc_id"))
+        & (before["source"]["text_key"] == F.col("source.text_key"))
+        & (before["source"]["start"] + before["windows"] == F.col("source.start"))
+    )
+    begins = found.withColumn("begins", F.when(follows, 0).otherwise(1))
+    numbered = begins.withColumn("factor", F.sum("begins").over(of_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("doc_id", "text_key", "factor").agg(
+        F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows"), F.min("source").alias("source")
+    ).select("doc_id", "text_key", "start", "windows", F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start"))
+
+
+def parse_documents(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> tuple[DataFrame, DataFrame]:
+    """The factors of all documents (see ``factors``), and the blocks at their boundaries.
+
+    The second table has ``doc_id, text_key, anchor, start, windows`` of blocks whose
+    anchor other documents share, but with other text, and which no earlier document
+    holds whole.
+    """
     blocks = stage(index_blocks(docs, window, anchor), "passage-blocks")
     anchors = blocks.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
         (F.min("block") != F.max("block")).alias("varies"),
     )
     shared = stage(blocks.join(anchors.where("first < last").select("anchor", "varies"), "anchor"), "passage-shared")
-    # Sums are written before they are joined, so that Spark can split a frequent key's rows.
-    earliest = stage(shared.groupBy("anchor", "block").agg(F.min("doc_id").alias("first")), "passage-earliest")
-    placed = stage(shared.join(earliest, ["anchor", "block"]).select("doc_id", "text_key", "anchor", "start", "windows", "varies", "first"), "passage-placed")
+    # The index is written before it is joined, so that Spark can split a frequent key's rows.
+    index = stage(shared.groupBy("anchor", "block").agg(F.min(F.struct("doc_id", "text_key", "start")).alias("source")), "passage-index")
+    placed = stage(shared.join(index, ["anchor", "block"]).drop("block"), "passage-placed")
+    found = placed.where("source.doc_id < doc_id").select("doc_id", "text_key", "start", "windows", "source")
+    boundaries = placed.where("varies and source.doc_id = doc_id").select("doc_id", "text_key", "anchor", "start", "windows")
+    return factors(found), boundaries
 
-    whole = placed.where("first < doc_id").select("doc_id", "text_key", "start", "windows")
-    edges = stage(window_hashes(docs, placed.where("varies and first = doc_id"), window), "passage-edges")
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+    """``doc_id, text_key, start, windows``: runs of windows that also start in a document with a smaller ``doc_id``."""
+    whole, boundaries = parse_documents(docs, window, anchor)
+    edges = stage(window_hashes(docs, boundaries, window), "passage-edges")
     seen = edges.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     seen = stage(seen.where("first < last").drop("last"), "passage-seen")
     single = edges.join(seen, ["anchor", "hash"]).where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).alias("windows"))
-    return whole.union(single)
+    return whole.select("doc_id", "text_key", "start", "windows").union(single)
 
 
 def cut_text(text: str | None, starts: list[int] | None, counts: list[int] | None, window: int) -> tuple[int, int, str | None]:

@@ -78,3 +78,19 @@ def test_texts_that_share_an_id_are_cut_on_their_own(spark):
 
 def test_empty_table(spark):
     assert passage_dedup.remove_repeated_passages(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_factors_name_their_source(spark):
+    a, b, own = (prose(seed, 400) for seed in (1, 2, 3))
+    texts = [a, b, own[:100] + a[50:350] + own[100:200] + b[:300], a[200:] + own[200:]]
+    found, _ = passage_dedup.parse_documents(documents(spark, [" ".join(t) for t in texts]))
+    covered = {}
+    for f in found.collect():
+        text, source, words_ = texts[f.doc_id], texts[f.source_id], f.windows + passage_dedup.WINDOW - 1
+        assert f.source_id < f.doc_id
+        assert text[f.start : f.start + words_] == source[f.source_start : f.source_start + words_]
+        covered.setdefault((f.doc_id, f.source_id), []).append(words_)
+    # One factor for each passage, but for the parts of blocks at its ends.
+    assert set(covered) == {(2, 0), (2, 1), (3, 0)}
+    assert all(len(sizes) == 1 for sizes in covered.values())
+    assert covered[2, 0][0] > 200 and covered[2, 1][0] > 200 and covered[3, 0][0] > 100
