@@ -10,6 +10,9 @@ template.
 
 Vectors are never built: each token keeps one hash over (page, count), combined
 with exclusive or, so a host with a third of all pages needs no large group.
+
+Pages are parsed once.  What they hold is stored with the reason that speaks
+against each part, so that later steps decide without their markup.
 """
 
 from __future__ import annotations
@@ -17,11 +20,16 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from civicflow.llm.staging import stage
 from civicflow.llm.url_reputation import url_host
@@ -58,33 +66,55 @@ HINT_TRUST = 2
 CLOSES = {"li": ("li", {"ul", "ol", "menu"}), "dt": ("dd", {"dl"}), "dd": ("dt", {"dl"}), "tr": ("tr", {"table"}), "td": ("td", {"tr", "table"}), "th": ("th", {"tr", "table"})}
 
 
-def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[list[tuple[str, str]], dict[str, int], dict[str, int]]:
-    """Text blocks ``(path, text)`` outside page furniture, how often each path is opened there, and what hints left out.
+class Page(NamedTuple):
+    """What a page holds outside elements that never hold the article, as parallel lists.
 
-    Hinted elements are left out unless ``holders`` has their key, which is the path
-    with no labels but hints.  What is left out so is counted, in characters, by the
-    key of the innermost hinted element.  Tolerates unclosed and stray tags.  Character references are decoded, and
-    white space inside a block becomes one space.
+    Text comes in pieces, and pieces with the same ``blocks`` number make up one
+    block.  A hint is the key of the innermost element around that looks like page
+    furniture: the element's path with no labels but hints.  It is empty if there is none.
+    """
+
+    blocks: list[int]
+    paths: list[str]
+    hints: list[str]
+    texts: list[str]
+    opened: list[str]
+    opened_hints: list[str]
+    times: list[int]
+
+
+PAGE_COLUMNS = (
+    "blocks array<int>, paths array<string>, hints array<string>, texts array<string>, "
+    "opened array<string>, opened_hints array<string>, times array<int>"
+)
+# Pages that a parser hands on together.
+PAGES_AT_ONCE = 256
+
+
+def parse_page(page: str | None) -> Page:
+    """Text and elements of a page.
+
+    Tolerates unclosed and stray tags.  Character references are decoded.
     """
     page = page or ""
-    blocks: list[tuple[str, str]] = []
-    opened: dict[str, int] = {}
-    hinted: dict[str, int] = {}
-    # Tag, path, key, why text is left out (None if it is not, a hinted element's key, or "" for good), and
-    # how often each column was opened directly inside.
-    stack: list[tuple[str, str, str, str | None, dict[str, int]]] = [("", "", "", None, {})]
-    text: list[str] = []
+    pieces: list[tuple[int, str, str, str]] = []
+    opened: dict[tuple[str, str], int] = {}
+    # Tag, path, key, hint (None where text is left out for good), and how often each column was opened directly inside.
+    stack: list[tuple[str, str, str, str | None, dict[str, int]]] = [("", "", "", "", {})]
+    text: list[tuple[str, str]] = []
+    block = 0
 
     def add(found: str) -> None:
-        aside = stack[-1][3]
-        if aside is None:
-            text.append(found)
-        elif aside and (size := len(found.strip())):
-            hinted[aside] = hinted.get(aside, 0) + size
+        hint = stack[-1][3]
+        if found and hint is not None:
+            text.append((hint, found))
 
     def end_block() -> None:
-        if text and (block := " ".join(html.unescape("".join(text)).split())):
-            blocks.append((stack[-1][1], block))
+        nonlocal block
+        if any(not found.isspace() for _, found in text):
+            path = stack[-1][1]
+            pieces.extend((block, path, hint, html.unescape("".join(t for _, t in part))) for hint, part in groupby(text, lambda piece: piece[0]))
+            block += 1
         text.clear()
 
     def close(tag: str, within: set[str] | frozenset[str] = frozenset()) -> None:
@@ -103,7 +133,7 @@ def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[
         if not tag:
             continue
         if tag == "br":
-            text.append(" ")
+            add(" ")
             continue
         if tag not in INLINE:
             end_block()
@@ -120,7 +150,7 @@ def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[
             close("p", ASIDE | {"article", "form", "section", "div", "td"})
             if tag in CLOSES:
                 close(*CLOSES[tag])
-        outer, path, key, aside, columns = stack[-1]
+        outer, path, key, hint, columns = stack[-1]
         names = [name for groups in LABELS.findall(attributes) for name in "".join(groups).lower().split()] if "=" in attributes else []
         labels, hints = set(), set()
         for name in names:
@@ -131,21 +161,62 @@ def read_page(page: str | None, holders: frozenset[str] = frozenset()) -> tuple[
         if tag not in INLINE or hints:
             key = f"{key}>{tag}" + "".join(f".{w}" for w in sorted(hints))
         if tag in ASIDE or (tag == "header" and not re.search(r">(?:article|main)\b", path)):
-            aside = ""
-        elif (hints or tag == "form") and aside != "" and (aside or key not in holders):
-            aside = key
+            hint = None
+        elif (hints or tag == "form") and hint is not None:
+            hint = key
         if tag not in INLINE:
             path = f"{path}>{tag}" + "".join(f".{w}" for w in sorted(labels))
             if tag in COLUMNS:
                 columns[path] = columns.get(path, 0) + 1
                 path += f":{columns[path]}" if columns[path] > 1 else ""
-            if aside is None:
-                opened[path] = opened.get(path, 0) + 1
-        elif aside is None and not hints and outer not in INLINE:
+            if hint is not None:
+                opened[path, hint] = opened.get((path, hint), 0) + 1
+        elif not hints and outer not in INLINE:
             continue
-        stack.append((tag, path, key, aside, {}))
+        stack.append((tag, path, key, hint, {}))
     add(page[at:])
     end_block()
+    columns_of = lambda rows, width: [list(column) for column in zip(*rows, strict=True)] or [[] for _ in range(width)]
+    return Page(*columns_of(pieces, 4), *columns_of(opened, 2), list(opened.values()))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with the columns of ``Page`` in place of ``html``, its last column."""
+    schema = T.StructType([*pages.schema.fields[:-1], *T.StructType.fromDDL(PAGE_COLUMNS).fields])
+    arrow = to_arrow_schema(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, PAGES_AT_ONCE):
+                *others, markup = batch.slice(at, PAGES_AT_ONCE).columns
+                parsed = zip(*map(parse_page, markup.to_pylist()), strict=True)
+                found = [pa.array(column, field.type) for column, field in zip(parsed, list(arrow)[len(others) :], strict=True)]
+                yield pa.RecordBatch.from_arrays([*others, *found], schema=arrow)
+
+    return pages.mapInArrow(parse, schema)
+
+
+def outside_furniture(page: Page, holders: frozenset[str] = frozenset()) -> tuple[list[tuple[str, str]], dict[str, int], dict[str, int]]:
+    """Text blocks ``(path, text)`` outside page furniture, how often each path is opened there, and what hints left out.
+
+    Hinted parts are left out unless ``holders`` has their hint.  What is left out
+    so is counted, in characters, by hint.  White space inside a block becomes one space.
+    """
+    blocks: list[tuple[str, str]] = []
+    hinted: dict[str, int] = {}
+    for _, pieces in groupby(zip(*page[:4], strict=True), lambda piece: piece[0]):
+        shown = []
+        for _, path, hint, text in pieces:
+            if not hint or hint in holders:
+                shown.append(text)
+            elif size := len(text.strip()):
+                hinted[hint] = hinted.get(hint, 0) + size
+        if block := " ".join("".join(shown).split()):
+            blocks.append((path, block))
+    opened: dict[str, int] = {}
+    for path, hint, times in zip(*page[4:], strict=True):
+        if not hint or hint in holders:
+            opened[path] = opened.get(path, 0) + times
     return blocks, opened, hinted
 
 
@@ -170,13 +241,13 @@ def text_holders(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, page in batch.itertuples(index=False):
-                blocks, _, hinted = read_page(page)
+            for host, *page in batch.itertuples(index=False):
+                blocks, _, hinted = outside_furniture(Page(*page))
                 left, ranked = sum(len(t) for _, t in blocks), [0, *sorted(hinted.values())]
                 rows += [(host, k, n, left, ranked[-2] if n == ranked[-1] else ranked[-1]) for k, n in hinted.items()]
             yield pd.DataFrame(rows, columns=["host", "key", "chars", "left", "other"])
 
-    sizes = pages.where("host <> ''").select("host", "html").mapInPandas(read, "host string, key string, chars long, left long, other long")
+    sizes = pages.where("host <> ''").select("host", *Page._fields).mapInPandas(read, "host string, key string, chars long, left long, other long")
     sums = sizes.groupBy("host", "key").agg(*[F.sum(c).alias(c) for c in ("chars", "left", "other")])
     return sums.where((F.col("chars") > HINT_TRUST * F.col("left")) & (F.col("chars") > F.col("other"))).groupBy("host").agg(F.collect_list("key").alias("holders"))
 
@@ -194,8 +265,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for page_id, host, page, holders in batch.itertuples(index=False):
-                blocks, opened, _ = read_page(page, with_outer(holders if holders is not None else ()))
+            for page_id, host, holders, *page in batch.itertuples(index=False):
+                blocks, opened, _ = outside_furniture(Page(*page), with_outer(holders if holders is not None else ()))
                 chars = dict.fromkeys(opened, 0)
                 texts: dict[int, list] = {}
                 for path, text in blocks:
@@ -207,7 +278,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 rows += [(host, page_id, token, p, True, n, size) for token, (p, n, size) in texts.items()]
             yield pd.DataFrame(rows, columns=["host", "page_id", "token", "path", "is_text", "n", "chars"])
 
-    return pages.select("page_id", "host", "html", "holders").mapInPandas(read, "host string, page_id long, token long, path string, is_text boolean, n int, chars long")
+    return pages.select("page_id", "host", "holders", *Page._fields).mapInPandas(read, "host string, page_id long, token long, path string, is_text boolean, n int, chars long")
 
 
 def widest_slots(dense: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -277,11 +348,11 @@ def host_templates(pages: DataFrame, least_pages: int = 2, share: float = 0.9) -
     return joined.select("host", F.col("slot.path").alias("region"), "asides", template_text.alias("fixed"))
 
 
-def article(page: str | None, region: str | None, fixed: set[int], holders: Iterable[str] = (), asides: Iterable[str] = ()) -> str:
+def article(page: Page, region: str | None, fixed: set[int], holders: Iterable[str] = (), asides: Iterable[str] = ()) -> str:
     """Text of the slot ``region``; on pages without it, of the page's own article, main part or whole."""
-    blocks, opened, hinted = read_page(page, with_outer(holders))
+    blocks, opened, hinted = outside_furniture(page, with_outer(holders))
     if region is None and (holder := main_holder(blocks, hinted)):
-        blocks, opened, _ = read_page(page, with_outer([holder]))
+        blocks, opened, _ = outside_furniture(page, with_outer([holder]))
     if region not in opened:
         own = [p for p in opened if re.search(r">(?:article|main)[^>]*$", p)]
         region = min(own, key=len, default="")
@@ -298,15 +369,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     comments are left out.  It is empty for null or empty pages, and repeated rows change nothing.  Pages without a
     host, and hosts with one page, are judged by their own markup.
     """
-    located = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    located = located.join(stage(text_holders(located), "page-holders"), "host", "left")
-    templates = stage(host_templates(located.select("page_id", "host", "html", "holders")), "page-templates")
+    parsed = stage(parse_pages(pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html")), "parsed-pages")
+    located = parsed.join(stage(text_holders(parsed), "page-holders"), "host", "left")
+    templates = stage(host_templates(located), "page-templates")
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, region: pd.Series, fixed: pd.Series, holders: pd.Series, asides: pd.Series) -> pd.Series:
-        rows = zip(page, region, fixed, holders, asides, strict=True)
+    def text(region: pd.Series, fixed: pd.Series, holders: pd.Series, asides: pd.Series, *page: pd.Series) -> pd.Series:
+        rows = zip(region, fixed, holders, asides, zip(*page, strict=True), strict=True)
         listed = lambda value: value if value is not None else ()
-        return pd.Series([article(p, r, set(listed(f)), listed(h), listed(a)) for p, r, f, h, a in rows], dtype=object)
+        return pd.Series([article(Page(*p), r, set(listed(f)), listed(h), listed(a)) for r, f, h, a, p in rows], dtype=object)
 
     joined = located.join(templates, "host", "left")
-    return joined.select("page_id", "url", text.asNondeterministic()("html", "region", "fixed", "holders", "asides").alias("text"))
+    return joined.select("page_id", "url", text.asNondeterministic()("region", "fixed", "holders", "asides", *Page._fields).alias("text"))

@@ -132,12 +132,12 @@ def test_layout_labels_do_not_hide_the_article(spark, around):
     ],
 )
 def test_blocks(page_, blocks):
-    assert [text for _, text in main_text.read_page(page_)[0]] == blocks
+    assert [text for _, text in main_text.outside_furniture(main_text.parse_page(page_))[0]] == blocks
 
 
 def test_very_long_and_broken_pages_take_linear_time():
     for broken in ("<" * 200_000, "<a " * 100_000, "<p a=" * 60_000, "<!--" * 50_000, "&" * 200_000):
-        main_text.read_page(broken)
+        main_text.outside_furniture(main_text.parse_page(broken))
 
 
 def test_empty_table(spark):
