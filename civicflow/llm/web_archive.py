@@ -5,6 +5,10 @@ the smallest id of each group is stored as a response; the others become revisit
 records that refer to it and carry no payload.  Archives are written by Spark's
 text writer, whose line end is the WARC record end, so they land in any store
 that Spark can write to.  Each file is one gzip stream.
+
+Every record gets a random id, as pages may share theirs or have none.  Page ids
+stand in two header fields of our own, which other readers skip; those find a
+revisit's original by its URL and date.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ SLICE_BYTES = 16 * 2**20
 LARGE = 4
 # Payloads below this size are always stored: a revisit record would not be smaller.
 LEAST_SHARED = 100
+# Header fields for the id of a record's page, and of the page that a revisit repeats.
+PAGE_FIELD, ORIGINAL_FIELD = "Page-ID", "Refers-To-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -58,7 +64,8 @@ def write_archives(pages: DataFrame, path: str, at: datetime | None = None, leas
     """Write one record per row of ``page_id, url, html`` to new archives in the folder ``path``.
 
     A null ``html`` is an empty payload.  ``at`` is the capture time in the
-    headers, now by default.  Rows that share a ``page_id`` get one record each.
+    headers, now by default.  Rows that share a ``page_id`` get one record each,
+    as do rows without one, which are never revisits.
     """
     when = (at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = resolve_revisits(pages, least_shared)
@@ -66,13 +73,13 @@ def write_archives(pages: DataFrame, path: str, at: datetime | None = None, leas
     is_revisit = F.col("original_id").isNotNull()
     block = F.when(is_revisit, http).otherwise(F.concat(http, "payload"))
     revisit_lines = F.concat(
-        F.lit("WARC-Refers-To: <urn:page:"), F.col("original_id"), F.lit(">\r\nWARC-Refers-To-Target-URI: "), _uri(F.col("original_url")),
+        F.lit(f"{ORIGINAL_FIELD}: "), F.col("original_id"), F.lit("\r\nWARC-Refers-To-Target-URI: "), _uri(F.col("original_url")),
         F.lit(f"\r\nWARC-Refers-To-Date: {when}\r\nWARC-Profile: {REVISIT_PROFILE}\r\n"),
     )
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(is_revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), _uri(F.col("url")), F.lit(f"\r\nWARC-Date: {when}\r\n"),
+        F.lit("\r\nWARC-Record-ID: <urn:uuid:"), F.uuid(), F.lit(f">\r\n{PAGE_FIELD}: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit("\r\nWARC-Target-URI: "), _uri(F.col("url")), F.lit(f"\r\nWARC-Date: {when}\r\n"),
         F.coalesce(F.when(is_revisit, revisit_lines), F.lit("")),
         F.lit("WARC-Payload-Digest: sha256:"), F.col("payload_digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block"), F.lit("\r\n\r\n"), F.col("block"),
@@ -128,8 +135,8 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         del data[: stop + len(RECORD_END)]
 
 
-def _page(uri: str | None) -> int | None:
-    number = (uri or "").strip("<>").rpartition(":")[2]
+def _page(headers: dict[str, str], field: str) -> int | None:
+    number = headers.get(field.lower())
     return int(number) if number else None
 
 
@@ -154,7 +161,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                         digest, payload = headers["warc-payload-digest"].removeprefix("sha256:"), None
                     else:
                         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
-                    row = (_page(headers["warc-record-id"]), headers["warc-target-uri"], headers["warc-type"], _page(headers.get("warc-refers-to")), digest, size)
+                    row = (_page(headers, PAGE_FIELD), headers["warc-target-uri"], headers["warc-type"], _page(headers, ORIGINAL_FIELD), digest, size)
                     rows.append(row + ((payload,) if with_payload else ()))
                     held += 100 + len(payload or b"") * with_payload
                     if held > SLICE_BYTES:

@@ -33,6 +33,18 @@ def test_round_trip(spark):
     assert {r.url for r in got if r.page_id == 5} == {"http://a.example/x%20y%20Injected:%201"}
 
 
+def test_pages_without_an_id_of_their_own_get_different_record_ids(spark):
+    rows = [(1, "http://a.example/", LONG), (1, "http://a.example/", LONG), (None, "u", LONG), (None, "u", "short"), (2, "u", LONG)]
+    path = new_workspace(spark, "test-archives")
+    web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    headers = [h for f in files for h, _ in web_archive.parse_archive(bytes(f.content))]
+    assert len({h["warc-record-id"] for h in headers}) == len(rows)
+    assert [h["warc-refers-to-target-uri"] for h in headers if h["warc-type"] == "revisit"] == ["http://a.example/"]
+    got = web_archive.read_archives(spark, path).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in got) == [(0, "response", None)] * 2 + [(1, "response", None)] * 2 + [(2, "revisit", 1)]
+
+
 def test_archives_of_one_member_a_record(spark):
     record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\n\r\n\r\n\r\n\r\n"
     content = gzip.compress(record) + gzip.compress(record)
