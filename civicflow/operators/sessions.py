@@ -64,20 +64,27 @@ def duplicate_request_clusters(sr: DataFrame, gap_hours: float = 48.0) -> DataFr
     One row per cluster of two or more requests: topic, incident_address_1,
     first and last creation time, requests, and how many were closed as
     duplicates.  Exact duplicate rows are separate requests.
+
+    Requests are counted per creation time first, so a burst of them at one address
+    reaches the windows as one row per moment.
     """
     keys = ["topic", "incident_address_1"]
     kept = sr.where(
         F.col("topic").isNotNull() & F.col("incident_address_1").isNotNull()
         & F.col("case_created_dttm").isNotNull()
-    ).select(*keys, "case_created_dttm", "case_status")
-    clustered = cluster_starts(kept, keys, "case_created_dttm", gap_hours)
+    )
+    moments = kept.groupBy(*keys, "case_created_dttm").agg(
+        F.count(F.lit(1)).alias("_requests"),
+        F.count_if(F.col("case_status") == F.lit("Closed - Duplicate")).alias("_closed"),
+    )
+    clustered = cluster_starts(moments, keys, "case_created_dttm", gap_hours)
     return (
         clustered.groupBy(*keys, "cluster_start")
         .agg(
             F.min("case_created_dttm").alias("first_created"),
             F.max("case_created_dttm").alias("last_created"),
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("case_status") == F.lit("Closed - Duplicate")).alias("closed_as_duplicate"),
+            F.sum("_requests").alias("requests"),
+            F.sum("_closed").alias("closed_as_duplicate"),
         )
         .where(F.col("requests") >= F.lit(2))
         .select(*keys, "first_created", "last_created", "requests", "closed_as_duplicate")

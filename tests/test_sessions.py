@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from civicflow.operators.sessions import cluster_starts
+from civicflow.operators.sessions import cluster_starts, duplicate_request_clusters
 
 
 def _brute(rows, gap):
@@ -40,3 +40,14 @@ def test_cluster_starts_match_scan(spark):
     for r in cluster_starts(df, ["g"], "t", 48.0).collect():
         got.setdefault((r["g"], r["t"]), set()).add(r["cluster_start"])
     assert got == _brute(rows, dt.timedelta(hours=48))
+
+
+def test_requests_of_one_moment_are_all_counted(spark):
+    # Made-up requests: a burst at one moment, one within two days of it, and one alone much later.
+    t = dt.datetime(2016, 5, 1, 12)
+    times = [t] * 500 + [t + dt.timedelta(hours=48), t + dt.timedelta(days=9)]
+    rows = [("Noise", "1 A St", when, "Closed - Duplicate" if i % 5 == 0 else None) for i, when in enumerate(times)]
+    rows += [(None, "1 A St", t, "Open"), ("Noise", None, t, "Open"), ("Noise", "1 A St", None, "Open")]
+    df = spark.createDataFrame(rows, "topic string, incident_address_1 string, case_created_dttm timestamp_ntz, case_status string")
+    got = [tuple(r) for r in duplicate_request_clusters(df).collect()]
+    assert got == [("Noise", "1 A St", t, times[500], 501, 101)]
