@@ -1,9 +1,10 @@
 -- Product-limit estimate of the share of requests still open, per agency.
 WITH r AS (
   SELECT agency, CAST(case_created_dttm AS DATE) AS c, CAST(case_closed_dttm AS DATE) AS e
-  FROM service_requests WHERE case_created_dttm IS NOT NULL),
+  FROM service_requests WHERE case_created_dttm IS NOT NULL
+    AND (case_closed_dttm IS NULL OR CAST(case_closed_dttm AS DATE) >= CAST(case_created_dttm AS DATE))),
 l AS (SELECT greatest(max(c), max(e)) AS last FROM r),
-d AS (SELECT agency, coalesce(e, last) - c AS days, e IS NOT NULL AS closed FROM r, l WHERE e IS NULL OR e >= c),
+d AS (SELECT agency, coalesce(e, last) - c AS days, e IS NOT NULL AS closed FROM r, l),
 s AS (SELECT agency, days, count(*) AS closed FROM d WHERE closed GROUP BY agency, days),
 k AS (
   SELECT s.agency, s.days, s.closed,

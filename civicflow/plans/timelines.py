@@ -53,11 +53,12 @@ def closing_time_curve_by_agency(requests: DataFrame) -> DataFrame:
 
     This is the product-limit estimate.  Requests that are still open count as at
     risk for as long as they have been watched, and then leave without closing.
+    Requests closed on a date before their creation play no part at all.
     """
-    cases = _created_and_closed(requests)
+    cases = _created_and_closed(requests).where("closed is null or closed >= created")
     last = cases.agg(F.greatest(F.max("created"), F.max("closed")).alias("last"))
     lasted = F.datediff(F.coalesce("closed", "last"), "created")
-    counts = cases.where("closed is null or closed >= created").join(F.broadcast(last)).groupBy("agency", lasted.alias("days")).agg(
+    counts = cases.join(F.broadcast(last)).groupBy("agency", lasted.alias("days")).agg(
         F.count("*").alias("rows"), F.count("closed").alias("closed")
     )
     of_agency = Window.partitionBy("agency").orderBy("days")

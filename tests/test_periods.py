@@ -53,6 +53,16 @@ def test_agencies_share_one_span_and_constant_series_stay_whole(spark):
     assert {agency for agency, _ in found} == {"steady", "grew", None}
 
 
+def test_requests_closed_before_their_creation_do_not_lengthen_the_watch(spark):
+    day = lambda number: dt.datetime(2016, 1, number, 12)
+    # The last row is wrong: it was closed long before it was created.
+    rows = [("parks", day(1), day(3)), ("parks", day(1), day(6)), ("parks", day(4), None), ("parks", day(30), day(2))]
+    requests = spark.createDataFrame(rows, "agency string, case_created_dttm timestamp_ntz, case_closed_dttm timestamp_ntz")
+    got = sorted(tuple(row) for row in timelines.closing_time_curve_by_agency(requests).collect())
+    # The open request was watched for two days, until the 6th.
+    assert got == [("parks", 2, 3, 1, pytest.approx(2 / 3)), ("parks", 5, 1, 1, 0.0)]
+
+
 def test_tables_without_rows(spark):
     requests = spark.createDataFrame([], "topic string, agency string, case_created_date timestamp_ntz, case_created_dttm timestamp_ntz, case_closed_dttm timestamp_ntz")
     accidents = spark.createDataFrame([], "reported_date timestamp_ntz")
