@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from civicflow.sources.tables import path_exists
 
 PARTITION = "of_file"
+# Records of one file that a task writes together; longer files are dealt out.
+RECORDS_PER_PART = 100_000
 
 
 class FileRows:
@@ -37,8 +39,8 @@ class FileRows:
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of ``batch`` whose file is not stored yet.
 
-        A micro-batch has few files, so their names are looked up as partitions: no
-        other file's rows are read, however many there are.
+        The names of the micro-batch's files are looked up as partitions: no other
+        file's rows are read, however many there are.
         """
         names = [row["file_name"] for row in batch.select("file_name").distinct().collect()]
         stored = self._stored().where(F.col(PARTITION).isin(names)).select(PARTITION).distinct()
@@ -46,6 +48,11 @@ class FileRows:
         return batch.where(~F.col("file_name").isin(known)) if known else batch
 
     def keep(self, rows: DataFrame) -> None:
-        """Store whole files; rows of the same files that are there already are replaced."""
-        writer = rows.select(*self.schema.names, F.col("file_name").alias(PARTITION)).write
+        """Store whole files; rows of the same files that are there already are replaced.
+
+        A file's rows are brought together first, or each task would write a part of every file.
+        """
+        block = [F.floor(F.col("record_no") / RECORDS_PER_PART)] if "record_no" in self.schema.names else []
+        named = rows.select(*self.schema.names, F.col("file_name").alias(PARTITION))
+        writer = named.repartition(PARTITION, *block).write
         writer.partitionBy(PARTITION).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)

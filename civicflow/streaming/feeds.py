@@ -2,8 +2,9 @@
 
 Delivered extract files land in a folder, one Parquet file per delivered CSV
 file (rows of ``file_name``, ``delivered_at``, ``record_no``, ``record``).
-Spark's file stream source picks them up oldest first; ``files_per_trigger``
-bounds how many a micro-batch takes.
+Spark's file stream source picks them up oldest first.  A micro-batch takes the
+files that have arrived by then, up to ``bytes_per_trigger``: a file that comes
+alone is handled at once, and a backlog of many files is handled together.
 
 Whether a file is accepted depends on all of its records, which a streaming
 operator cannot see at once, so validation runs per micro-batch in
@@ -43,11 +44,15 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
-def delivered_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+# Landed Parquet that one micro-batch takes, and at most repeats after a stop.
+BYTES_PER_TRIGGER = 128 << 20
+
+
+def delivered_files(spark: SparkSession, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Stream of extract records from files landing in ``landing``, oldest file first."""
     return (
         spark.readStream.schema(EXTRACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing)
     )
 

@@ -12,7 +12,7 @@ from civicflow.schemas import EXTRACT_SCHEMA, TRAFFIC_ACCIDENTS
 from civicflow.session import new_workspace
 from civicflow.sources import extracts
 from civicflow.streaming.aggregates import ResultTable
-from civicflow.streaming.feeds import FileStatusReport, ValidatedFeed
+from civicflow.streaming.feeds import FileStatusReport, ValidatedFeed, delivered_files
 from civicflow.streaming.refresh_stream import StreamedTable
 
 
@@ -106,3 +106,29 @@ def test_a_replayed_batch_leaves_published_files_alone(spark, files):
     again(files[0].union(files[3]), 0)
     assert set(published) < set(feed.rows.read().inputFiles())
     assert feed.rows.read().count() == 5
+
+
+def test_a_backlog_of_files_is_handled_together(spark):
+    ws = new_workspace(spark, "backlog")
+    for day in range(1, 4):
+        _file(spark, day, *[_record(str(i), f"2018-01-{day:02d}") for i in range(40)]).coalesce(1).write.mode("append").parquet(f"{ws}/landing")
+
+    def arrivals(name, **limit):
+        handler, batches = StreamedTable(spark, f"{ws}/{name}", TRAFFIC_ACCIDENTS), []
+
+        def handle(batch, batch_id):
+            batches.append(sorted(r["file_name"] for r in batch.select("file_name").distinct().collect()))
+            handler(batch, batch_id)
+
+        stream = delivered_files(spark, f"{ws}/landing", **limit).writeStream.foreachBatch(handle)
+        stream.option("checkpointLocation", f"{ws}/{name}-checkpoint").trigger(availableNow=True).start().awaitTermination()
+        return batches, handler
+
+    names = [f"day-{day}.csv" for day in range(1, 4)]
+    together, table = arrivals("together")
+    assert together == [names]
+    # Each file is stored whole in one part, not in a part for each task that parsed it.
+    assert len(table.delivered.read().inputFiles()) == len(names)
+    one_by_one, same = arrivals("alone", bytes_per_trigger=1)
+    assert one_by_one == [[name] for name in names]
+    assert _bag(same.read()) == _bag(table.read())
