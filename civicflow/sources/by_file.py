@@ -3,10 +3,13 @@
 Each file is one partition, which Spark puts in place whole when its write job
 commits.  A file that is written again, as after a restart, replaces itself, so a
 repeated step leaves nothing twice and needs no record of what was done before.
+:class:`FileBatches` makes one partition of all files that come together instead.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,3 +59,25 @@ class FileRows:
         named = rows.select(*self.schema.names, F.col("file_name").alias(PARTITION))
         writer = named.repartition(PARTITION, *block).write
         writer.partitionBy(PARTITION).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+
+
+class FileBatches(FileRows):
+    """Rows with a ``file_name``, kept at ``location`` by the write that brought them.
+
+    All files of a write share its parts, so many small files cost no more than one
+    large file.  They are put in place at once, or not at all.  Nothing is replaced:
+    only files that are not stored yet may be kept.
+    """
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows of ``batch`` whose file is not stored yet."""
+        names = [row["file_name"] for row in batch.select("file_name").distinct().collect()]
+        stored = self.read().where(F.col("file_name").isin(names)).select("file_name").distinct()
+        known = [row["file_name"] for row in stored.collect()]
+        return batch.where(~F.col("file_name").isin(known)) if known else batch
+
+    def keep(self, rows: DataFrame) -> None:
+        """Store whole files that are not stored yet."""
+        named = rows.select(*self.schema.names, F.lit(uuid.uuid4().hex).alias(PARTITION))
+        writer = named.write.partitionBy(PARTITION).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)

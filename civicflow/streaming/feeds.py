@@ -1,7 +1,7 @@
 """Streams of delivered files and the validated feed built from them.
 
-Delivered extract files land in a folder, one Parquet file per delivered CSV
-file (rows of ``file_name``, ``delivered_at``, ``record_no``, ``record``).
+Delivered extract files land in a folder as Parquet files, each with one or more whole
+delivered CSV files (rows of ``file_name``, ``delivered_at``, ``record_no``, ``record``).
 Spark's file stream source picks them up oldest first.  A micro-batch takes the
 files that have arrived by then, up to ``bytes_per_trigger``: a file that comes
 alone is handled at once, and a backlog of many files is handled together.
@@ -10,7 +10,7 @@ Whether a file is accepted depends on all of its records, which a streaming
 operator cannot see at once, so validation runs per micro-batch in
 ``foreachBatch``: the batch is parsed and staged once, whole files are
 accepted or rejected, bad records are kept apart, and accepted typed records
-are published to a *validated feed* file by file; downstream streams see each
+are published to a *validated feed* together; downstream streams see each
 file entirely or not at all.
 
 Downstream queries read the feed as a stream and use Spark's own stateful
@@ -30,7 +30,7 @@ from civicflow.functions.dates import epoch_micros, wall_clock
 from civicflow.plans import quality
 from civicflow.schemas import EXTRACT_SCHEMA, TableSpec
 from civicflow.sources import extracts
-from civicflow.sources.by_file import FileRows
+from civicflow.sources.by_file import FileBatches
 
 FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("delivered_at", T.TimestampNTZType()),
@@ -98,16 +98,17 @@ class ValidatedFeed:
         self.late_column = late_column
         self.late_after = late_after
         position = EXTRACT_SCHEMA.fields[:3]
-        self.rows = FileRows(spark, f"{location}/rows", T.StructType([*position, *spec.nullable_schema.fields]))
-        self.bad = FileRows(spark, f"{location}/bad", extracts.BAD_RECORD_SCHEMA)
-        self.files = FileRows(spark, f"{location}/files", FILES_SCHEMA)
+        self.rows = FileBatches(spark, f"{location}/rows", T.StructType([*position, *spec.nullable_schema.fields]))
+        self.bad = FileBatches(spark, f"{location}/bad", extracts.BAD_RECORD_SCHEMA)
+        self.files = FileBatches(spark, f"{location}/files", FILES_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = extracts.stage_records(
             extracts.parse_records(self.files.unseen(batch), self.spec), f"{self.staging}/{uuid.uuid4().hex}")
         latest = F.max(self.late_column) if self.late_column else F.lit(None).cast("timestamp_ntz")
-        files = extracts.file_status(parsed).join(
-            parsed.groupBy("file_name").agg(latest.alias("latest")), "file_name")
+        # One row per file, which all steps below read.
+        files = extracts.stage_records(extracts.file_status(parsed).join(
+            parsed.groupBy("file_name").agg(latest.alias("latest")), "file_name"), f"{self.staging}/{uuid.uuid4().hex}")
         accepted = files.where("accepted")
         if self.late_column:
             before = self.files.read().where("accepted").agg(F.max("latest")).first()[0]
@@ -115,8 +116,9 @@ class ValidatedFeed:
         else:
             rows = parsed.join(accepted, "file_name", "left_semi")
         # Streams may have read a file's rows already, so these are never written anew.
-        self.rows.keep(self.rows.unseen(rows))
-        self.bad.keep(extracts.bad_records(parsed))
+        self.rows.keep(rows.join(self.rows.unseen(accepted), "file_name", "left_semi"))
+        rejected = self.bad.unseen(files.where(~F.col("accepted")))
+        self.bad.keep(extracts.bad_records(parsed).join(rejected, "file_name", "left_semi"))
         self.files.keep(files)
 
     def _in_time(self, parsed: DataFrame, accepted: DataFrame, before: dt.datetime | None) -> DataFrame:
@@ -152,7 +154,7 @@ class FileStatusReport:
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spec = spec
-        self.status = FileRows(spark, location, STATUS_SCHEMA)
+        self.status = FileBatches(spark, location, STATUS_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.status.keep(quality.extract_status(self.status.unseen(batch), self.spec))

@@ -132,3 +132,10 @@ def test_a_backlog_of_files_is_handled_together(spark):
     one_by_one, same = arrivals("alone", bytes_per_trigger=1)
     assert one_by_one == [[name] for name in names]
     assert _bag(same.read()) == _bag(table.read())
+
+
+def test_files_that_arrive_together_share_their_parts(spark, files):
+    feed = ValidatedFeed(spark, new_workspace(spark, "feed"), TRAFFIC_ACCIDENTS)
+    feed(files[0].union(files[1]).union(files[3]), 0)
+    assert feed.files.read().count() == 3
+    assert len(feed.files.read().inputFiles()) == 1
