@@ -53,6 +53,7 @@ DOUBLE_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Accepted timestamp texts.
 ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 US_12H_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M)?\z"
+US_12H_PIECES = r"^([0-9]+)/([0-9]+)/([0-9]+)( [0-9:]+)?.*"
 US_24H_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Failure reasons reported for a field.
@@ -126,8 +127,9 @@ def fit_text(value: Column, limit: int | None) -> tuple[Column, Column]:
     """Apply a length limit: (value cut back over trailing spaces, too-long flag)."""
     if limit is None:
         return value, F.lit(False)
-    too_long = F.coalesce(F.length(F.rtrim(value)) > F.lit(limit), F.lit(False))
-    fitted = F.when(F.length(value) > F.lit(limit), F.substring(value, 1, limit)).otherwise(value)
+    over = F.length(value) > F.lit(limit)
+    too_long = F.coalesce(over & (F.length(F.rtrim(value)) > F.lit(limit)), F.lit(False))
+    fitted = F.when(over, F.substring(value, 1, limit)).otherwise(value)
     return fitted, too_long
 
 
@@ -160,63 +162,34 @@ def timestamp_format(text: Column) -> Column:
     )
 
 
-def timestamp_parts(text: Column) -> Column:
-    """The numbers (and AM/PM) of a timestamp text, in written order."""
-    return F.split(text, r"[-/ :]")
+def written_clock(text: Column, fmt: Column) -> Column:
+    """The date and clock time written in ``text``, AM and PM aside; null when they name no real time."""
+    iso = F.when(fmt == F.lit(TS_ISO), text).when(
+        fmt == F.lit(TS_US24),
+        F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 4, 2),
+                 F.substring(text, 11, 9)),
+    ).when(fmt == F.lit(TS_US12), F.regexp_replace(text, US_12H_PIECES, "$3-$1-$2$4"))
+    return iso.try_cast("timestamp_ntz")
 
 
-TIMESTAMP_PIECES = ("year", "month", "day", "clock", "minute", "second", "half")
+def clock_to_timestamp(text: Column, clock: Column) -> Column:
+    """``timestamp_ntz`` from the written clock time, read as a 12-hour clock if ``text`` ends in AM or PM.
 
-
-def timestamp_pieces(fmt: Column, parts: Column) -> dict[str, Column]:
-    """Year, month, day, clock hour, minute, second and AM/PM of split timestamp text."""
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
-
-    iso = fmt == F.lit(TS_ISO)
-    return {
-        "year": F.when(iso, part(0)).otherwise(part(2)),
-        "month": F.when(iso, part(1)).otherwise(part(0)),
-        "day": F.when(iso, part(2)).otherwise(part(1)),
-        "clock": F.coalesce(part(3), F.lit(0)),
-        "minute": F.coalesce(part(4), F.lit(0)),
-        "second": F.coalesce(part(5), F.lit(0)),
-        "half": F.try_element_at(parts, F.lit(7)),
-    }
-
-
-def timestamp_from_pieces(fmt: Column, p: dict[str, Column]) -> Column:
-    """``timestamp_ntz`` from the pieces; null when they name no real time.
-
-    ``try_make_timestamp_ntz`` rejects impossible dates and involves no time
-    zone.  Seconds must be below 60 and 12-hour clocks run 1 to 12.
+    12-hour clocks run from 1 to 12; other hours give null.
     """
-    us12 = fmt == F.lit(TS_US12)
-    clock = p["clock"]
-    hour = (
-        F.when(us12 & p["half"].isNull(), F.lit(0))
-        .when(us12 & clock.between(1, 12),
-              (clock % F.lit(12)) + F.when(p["half"] == F.lit("PM"), 12).otherwise(0))
-        .when(~us12 & clock.between(0, 23), clock)
-    )
-    valid = (fmt != F.lit(TS_NONE)) & p["minute"].between(0, 59) & p["second"].between(0, 59)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(p["year"], p["month"], p["day"], hour, p["minute"],
-                                 p["second"].cast(T.DecimalType(8, 6))),
+    hour, half_day = F.hour(clock), F.expr("INTERVAL '12' HOUR")
+    return (
+        F.when(~text.endswith("M"), clock)
+        .when(text.endswith("PM") & hour.between(1, 11), clock + half_day)
+        .when(text.endswith("AM") & (hour == F.lit(12)), clock - half_day)
+        .when(hour.between(1, 12), clock)
     )
 
 
-def assemble_timestamp(fmt: Column, parts: Column) -> Column:
-    """``timestamp_ntz`` from a format code and the split parts; null when invalid."""
-    return timestamp_from_pieces(fmt, timestamp_pieces(fmt, parts))
-
-
 def parse_timestamp(text: Column) -> Column:
     """Text in one of the accepted formats to ``timestamp_ntz``; null when invalid.
 
     Convenient for single columns; bulk parsing computes the format and the
-    parts as separate steps so each is evaluated once per field.
+    written clock time as separate steps so each is evaluated once per field.
     """
-    return assemble_timestamp(timestamp_format(text), timestamp_parts(text))
+    return clock_to_timestamp(text, written_clock(text, timestamp_format(text)))

@@ -51,9 +51,11 @@ def spread(extract: DataFrame) -> DataFrame:
     """Spread records over the cluster by file and position before parsing.
 
     Parsing costs far more than moving raw text, and a large delivered file
-    would otherwise be parsed by the one task that reads it.
+    would otherwise be parsed by the one task that reads it.  More than a few
+    tasks per core would only add small files where the records are staged.
     """
-    tasks = int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    session = extract.sparkSession
+    tasks = min(int(session.conf.get("spark.sql.shuffle.partitions")), 4 * session.sparkContext.defaultParallelism)
     return extract.repartition(tasks, "file_name", "record_no")
 
 
@@ -98,8 +100,8 @@ def _with_values(df: DataFrame, spec: TableSpec, keep: list[str], check_limits:
                  check_required: bool) -> DataFrame:
     """Typed value and failure reason (null when fine) per column.
 
-    The conversion runs as a few narrow steps (timestamp format and parts,
-    then their pieces, then the converted value, then value and reason), and
+    The conversion runs as a few narrow steps (timestamp format, then the
+    clock time as written, then the converted value, then value and reason), and
     each step refers to the previous one by column, so every piece is
     evaluated once per field and the generated code stays small.
     """
@@ -107,14 +109,8 @@ def _with_values(df: DataFrame, spec: TableSpec, keep: list[str], check_limits:
     ts = [i for i, (_, t) in enumerate(spec.columns) if isinstance(t, T.TimestampNTZType)]
     carry = [*keep, *[_txt(i) for i in range(n)], *[c for c in df.columns if c.startswith("_qe")]]
 
-    step1 = df.select(*carry, *[
-        c for i in ts for c in (cf.timestamp_format(F.col(_txt(i))).alias(f"_fmt{i}"),
-                                cf.timestamp_parts(F.col(_txt(i))).alias(f"_parts{i}"))
-    ])
-    step2 = step1.select(*carry, *[f"_fmt{i}" for i in ts], *[
-        piece.alias(f"_{k}{i}") for i in ts
-        for k, piece in cf.timestamp_pieces(F.col(f"_fmt{i}"), F.col(f"_parts{i}")).items()
-    ])
+    step1 = df.select(*carry, *[cf.timestamp_format(F.col(_txt(i))).alias(f"_fmt{i}") for i in ts])
+    step2 = step1.select(*carry, *[cf.written_clock(F.col(_txt(i)), F.col(f"_fmt{i}")).alias(f"_clock{i}") for i in ts])
     converted = []
     for i, (name, dtype) in enumerate(spec.columns):
         text = F.col(_txt(i))
@@ -123,8 +119,7 @@ def _with_values(df: DataFrame, spec: TableSpec, keep: list[str], check_limits:
         elif isinstance(dtype, T.DoubleType):
             converted.append(cf.parse_double(text).alias(f"_conv{i}"))
         elif isinstance(dtype, T.TimestampNTZType):
-            pieces = {k: F.col(f"_{k}{i}") for k in cf.TIMESTAMP_PIECES}
-            converted.append(cf.timestamp_from_pieces(F.col(f"_fmt{i}"), pieces).alias(f"_conv{i}"))
+            converted.append(cf.clock_to_timestamp(text, F.col(f"_clock{i}")).alias(f"_conv{i}"))
     step3 = step2.select(*carry, *converted)
 
     out = []
@@ -197,15 +192,13 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
         spec, keep, check_limits=True, check_required=True,
     )
     right_count = F.col("_fits")
-    none = F.array().cast(FAILURES)
     # Concatenating one-element arrays keeps the whole step in generated
-    # code (a lambda filter would be evaluated row by row).
-    field_failures = F.concat(*[
-        F.when(F.col(f"_why{i}").isNotNull(),
-               F.array(F.struct(F.lit(n).alias("column_name"), F.col(f"_why{i}").alias("reason"))))
-        .otherwise(none)
-        for i, n in enumerate(spec.names)
-    ])
+    # code (a lambda filter would be evaluated row by row).  As SQL text the
+    # list takes one call to build instead of hundreds.
+    none = f"CAST(array() AS {FAILURES.simpleString()})"
+    field_failures = F.expr("concat(" + ", ".join(
+        f"IF(_why{i} IS NOT NULL, array(named_struct('column_name', '{n}', 'reason', _why{i})), {none})"
+        for i, n in enumerate(spec.names)) + ")")
     count_failure = F.array(
         F.struct(
             F.lit(None).cast("string").alias("column_name"),
@@ -215,7 +208,7 @@ def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
     parsed = staged.select(
         *FILE_COLUMNS,
         "record",
-        *[F.when(right_count, F.col(n)).alias(n) for n in spec.names],
+        *[F.expr(f"IF(_fits, {n}, NULL) AS {n}") for n in spec.names],
         F.when(right_count, field_failures).otherwise(count_failure).alias("failures"),
     )
     return parsed.withColumn("record", F.when(F.size("failures") > F.lit(0), F.col("record")))

@@ -139,3 +139,27 @@ def test_csv_field_rules(spark):
     got = nums.select(cf.parse_int(F.col("s")).alias("i"), cf.parse_double(F.col("s")).alias("d")).collect()
     assert [(r["i"], r["d"]) for r in got] == [(12, 12.0), (None, 12.0), (-3, -3.0), (None, None),
                                               (None, None)]
+
+
+def test_twelve_hour_clock_runs_from_one_to_twelve(spark):
+    from pyspark.sql import functions as F
+    from civicflow.functions import csv_fields as cf
+
+    stamps = ["1/2/2016 12:05:00 PM", "1/2/2016 12:05:00 AM", "1/2/2016 11:59:59 PM", "1/2/2016 1:00:00 AM",
+              "1/2/2016 0:05:00 AM", "1/2/2016 1:60:00 AM", "01/02/2016 24:00:00"]
+    got = spark.createDataFrame([(s,) for s in stamps], "s string").select(cf.parse_timestamp(F.col("s")).alias("t")).collect()
+    assert [r["t"] for r in got] == [dt.datetime(2016, 1, 2, 12, 5), dt.datetime(2016, 1, 2, 0, 5),
+                                     dt.datetime(2016, 1, 2, 23, 59, 59), dt.datetime(2016, 1, 2, 1), None, None, None]
+
+
+def test_records_are_dealt_to_a_few_tasks_per_core(spark):
+    """Each task writes a file when parsed records are staged, so a high default adds only small files."""
+    from civicflow.sources import extracts
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        records = spark.createDataFrame([("a.csv", 1)], "file_name string, record_no long")
+        assert extracts.spread(records).rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
