@@ -45,6 +45,8 @@ class FileRows:
         The names of the micro-batch's files are looked up as partitions: no other
         file's rows are read, however many there are.
         """
+        if not path_exists(self.spark, self.location):
+            return batch
         names = [row["file_name"] for row in batch.select("file_name").distinct().collect()]
         stored = self._stored().where(F.col(PARTITION).isin(names)).select(PARTITION).distinct()
         known = [row[PARTITION] for row in stored.collect()]
@@ -71,6 +73,8 @@ class FileBatches(FileRows):
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of ``batch`` whose file is not stored yet."""
+        if not path_exists(self.spark, self.location):
+            return batch
         names = [row["file_name"] for row in batch.select("file_name").distinct().collect()]
         stored = self.read().where(F.col("file_name").isin(names)).select("file_name").distinct()
         known = [row["file_name"] for row in stored.collect()]

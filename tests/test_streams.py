@@ -139,3 +139,11 @@ def test_files_that_arrive_together_share_their_parts(spark, files):
     feed(files[0].union(files[1]).union(files[3]), 0)
     assert feed.files.read().count() == 3
     assert len(feed.files.read().inputFiles()) == 1
+
+
+def test_nothing_is_looked_up_before_the_first_write(spark, tmp_path):
+    from civicflow.sources.by_file import FileBatches, FileRows
+
+    batch = spark.createDataFrame([("a.csv",)], "file_name string")
+    for kind in (FileRows, FileBatches):
+        assert kind(spark, f"{tmp_path}/none", batch.schema).unseen(batch) is batch
