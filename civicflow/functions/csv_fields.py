@@ -40,10 +40,9 @@ _UNQUOTED = r'[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 RECORD_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 
-# Markers the CSV reader puts in place of an unquoted empty field and of a
-# quoted empty field, so the two stay apart; no real text contains them.
+# Marker the CSV reader puts in place of an unquoted empty field, so that it
+# differs from a quoted empty one; no real text contains it.
 NULL_MARK = "\u0000\u0001null"
-EMPTY_MARK = "\u0000\u0001empty"
 MALFORMED = "_malformed"
 
 # Accepted number texts.  ``\z`` is the very end; ``$`` would let a final line break pass.
@@ -53,7 +52,6 @@ DOUBLE_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Accepted timestamp texts.
 ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 US_12H_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M)?\z"
-US_12H_PIECES = r"^([0-9]+)/([0-9]+)/([0-9]+)( [0-9:]+)?.*"
 US_24H_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Failure reasons reported for a field.
@@ -68,14 +66,14 @@ def csv_options() -> dict[str, str]:
 
     ``"`` quotes and escapes itself, nothing is trimmed, an unquoted empty
     field reads as :data:`NULL_MARK` (returned as null) and a quoted empty
-    field as :data:`EMPTY_MARK`; a record with the wrong number of fields
+    field as an empty string; a record with the wrong number of fields
     is kept whole in the ``_malformed`` column.
     """
     return {
         "quote": '"',
         "escape": '"',
         "nullValue": NULL_MARK,
-        "emptyValue": EMPTY_MARK,
+        "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "PERMISSIVE",
@@ -98,39 +96,39 @@ def has_width(record: ColumnOrName, parsed: ColumnOrName, width: int) -> Column:
     """True when the record is well-formed CSV with exactly ``width`` fields.
 
     The CSV reader tolerates a stray quote, so the record must also match
-    the strict field grammar.  An empty record is one empty field.
+    the strict field grammar; without any quote it always does.  An empty
+    record is one empty field.
     """
     r = col(record)
     return (
-        r.rlike(RECORD_PATTERN)
+        (~r.contains('"') | r.rlike(RECORD_PATTERN))
         & ((r != F.lit("")) | F.lit(width == 1))
         & col(parsed).getField(MALFORMED).isNull()
     )
 
 
 def raw_field(parsed: ColumnOrName, position: int) -> Column:
-    """Field ``position`` (0-based) as read: null if unquoted empty, :data:`EMPTY_MARK` if quoted empty."""
+    """Field ``position`` (0-based) as read: null if unquoted empty, ``""`` if quoted empty."""
     return col(parsed).getField(field_name(position))
 
 
-def is_quoted_empty(raw: Column) -> Column:
-    return F.coalesce(raw == F.lit(EMPTY_MARK), F.lit(False))
-
-
 def decode_field(raw: Column, force_null: bool) -> Column:
     """Text of one field: a quoted empty field is null when ``force_null``, else ``""``."""
-    empty_quoted = F.lit(None).cast("string") if force_null else F.lit("")
-    return F.when(raw == F.lit(EMPTY_MARK), empty_quoted).otherwise(raw)
+    return F.when(raw != F.lit(""), raw) if force_null else raw
+
 
+def fit_text(value: Column, limit: int | None) -> Column:
+    """``value`` cut back to ``limit`` characters over trailing spaces; null if it is too long even so.
 
-def fit_text(value: Column, limit: int | None) -> tuple[Column, Column]:
-    """Apply a length limit: (value cut back over trailing spaces, too-long flag)."""
+    A text of no more bytes than that is not looked at.
+    """
     if limit is None:
-        return value, F.lit(False)
-    over = F.length(value) > F.lit(limit)
-    too_long = F.coalesce(over & (F.length(F.rtrim(value)) > F.lit(limit)), F.lit(False))
-    fitted = F.when(over, F.substring(value, 1, limit)).otherwise(value)
-    return fitted, too_long
+        return value
+    return (
+        F.when(F.octet_length(value) <= F.lit(limit), value)
+        .when(F.length(value) <= F.lit(limit), value)
+        .when(F.length(F.rtrim(value)) <= F.lit(limit), F.substring(value, 1, limit))
+    )
 
 
 def parse_int(text: Column) -> Column:
@@ -164,12 +162,11 @@ def timestamp_format(text: Column) -> Column:
 
 def written_clock(text: Column, fmt: Column) -> Column:
     """The date and clock time written in ``text``, AM and PM aside; null when they name no real time."""
-    iso = F.when(fmt == F.lit(TS_ISO), text).when(
-        fmt == F.lit(TS_US24),
-        F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 4, 2),
-                 F.substring(text, 11, 9)),
-    ).when(fmt == F.lit(TS_US12), F.regexp_replace(text, US_12H_PIECES, "$3-$1-$2$4"))
-    return iso.try_cast("timestamp_ntz")
+    date, year_on = F.substring_index(text, "/", 2), F.substring_index(text, "/", -1)
+    us = F.concat(
+        F.substring(year_on, 1, 4), F.lit("-"), F.substring_index(date, "/", 1), F.lit("-"), F.substring_index(date, "/", -1),
+        F.substring_index(F.substring(year_on, 5, 12), " ", 2))
+    return F.when(fmt != F.lit(TS_NONE), F.when(fmt == F.lit(TS_ISO), text).otherwise(us)).try_cast("timestamp_ntz")
 
 
 def clock_to_timestamp(text: Column, clock: Column) -> Column:

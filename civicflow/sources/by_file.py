@@ -17,8 +17,19 @@ from pyspark.sql import types as T
 from civicflow.sources.tables import path_exists
 
 PARTITION = "of_file"
-# Records of one file that a task writes together; longer files are dealt out.
-RECORDS_PER_PART = 100_000
+# Records of one file that a task parses and writes together; longer files are dealt out.
+RECORDS_PER_PART = 25_000
+
+
+def file_by_file(records: DataFrame) -> DataFrame:
+    """Bring the records of each file together, long files in blocks, with a few tasks per core.
+
+    Done with raw records, this moves them once for parsing and storing, and far
+    less than their typed rows would take.
+    """
+    session = records.sparkSession
+    tasks = min(int(session.conf.get("spark.sql.shuffle.partitions")), 4 * session.sparkContext.defaultParallelism)
+    return records.repartition(tasks, "file_name", F.floor(F.col("record_no") / RECORDS_PER_PART))
 
 
 class FileRows:
@@ -55,11 +66,9 @@ class FileRows:
     def keep(self, rows: DataFrame) -> None:
         """Store whole files; rows of the same files that are there already are replaced.
 
-        A file's rows are brought together first, or each task would write a part of every file.
+        A file's rows should lie together (see :func:`file_by_file`), or each task writes a part of every file.
         """
-        block = [F.floor(F.col("record_no") / RECORDS_PER_PART)] if "record_no" in self.schema.names else []
-        named = rows.select(*self.schema.names, F.col("file_name").alias(PARTITION))
-        writer = named.repartition(PARTITION, *block).write
+        writer = rows.select(*self.schema.names, F.col("file_name").alias(PARTITION)).write
         writer.partitionBy(PARTITION).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
 
 

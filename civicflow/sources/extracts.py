@@ -59,88 +59,55 @@ def spread(extract: DataFrame) -> DataFrame:
     return extract.repartition(tasks, "file_name", "record_no")
 
 
-def split_records(extract: DataFrame, width: int) -> DataFrame:
+def split_records(extract: DataFrame, width: int, dealt: bool = False) -> DataFrame:
     """Data records with ``_fields`` (the record read as ``width`` CSV fields) and ``_fits``.
 
     ``_fits`` is true when the record is well-formed with exactly ``width``
-    fields.
+    fields.  Records are spread over the cluster first, unless the caller has
+    ``dealt`` them out already.
     """
     parsed = cf.parse_record("record", width)
-    return data_records(spread(extract)).select(*FILE_COLUMNS, "record", parsed.alias("_fields")) \
+    return data_records(extract if dealt else spread(extract)).select(*FILE_COLUMNS, "record", parsed.alias("_fields")) \
         .withColumn("_fits", cf.has_width("record", "_fields", width))
 
 
-def _raw(i: int) -> str:
-    return f"_raw{i}"
-
-
 def _txt(i: int) -> str:
     return f"_txt{i}"
 
 
-def _with_raw_fields(split: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
-    """One column per field position holding the field as read."""
-    return split.select(
-        *keep, *[cf.raw_field("_fields", i).alias(_raw(i)) for i in range(len(spec.columns))]
-    )
-
-
-def _with_text(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
-    """Decoded text per field, force-null applied, and the quoted-empty flags needed later."""
-    cols = []
-    for i, (name, dtype) in enumerate(spec.columns):
-        raw = F.col(_raw(i))
-        cols.append(cf.decode_field(raw, name in spec.force_null).alias(_txt(i)))
-        if not isinstance(dtype, T.StringType) and name not in spec.force_null:
-            cols.append(cf.is_quoted_empty(raw).alias(f"_qe{i}"))
-    return df.select(*keep, *cols)
+def _with_text(split: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """The text of each field, force-null applied."""
+    return split.select(*keep, *[
+        cf.decode_field(cf.raw_field("_fields", i), name in spec.force_null).alias(_txt(i))
+        for i, name in enumerate(spec.names)])
 
 
-def _with_values(df: DataFrame, spec: TableSpec, keep: list[str], check_limits: bool,
-                 check_required: bool) -> DataFrame:
-    """Typed value and failure reason (null when fine) per column.
+def _with_values(df: DataFrame, spec: TableSpec, keep: list[str], check_limits: bool) -> DataFrame:
+    """Typed value beside the text of each field; a text without a value breaks a rule.
 
-    The conversion runs as a few narrow steps (timestamp format, then the
-    clock time as written, then the converted value, then value and reason), and
-    each step refers to the previous one by column, so every piece is
-    evaluated once per field and the generated code stays small.
+    The conversion of timestamps runs as a few narrow steps (format, then the
+    clock time as written, then the value), and each step refers to the
+    previous one by column, so every piece is evaluated once per field and the
+    generated code stays small.
     """
-    n = len(spec.columns)
     ts = [i for i, (_, t) in enumerate(spec.columns) if isinstance(t, T.TimestampNTZType)]
-    carry = [*keep, *[_txt(i) for i in range(n)], *[c for c in df.columns if c.startswith("_qe")]]
+    carry = [*keep, *[_txt(i) for i in range(len(spec.columns))]]
 
     step1 = df.select(*carry, *[cf.timestamp_format(F.col(_txt(i))).alias(f"_fmt{i}") for i in ts])
     step2 = step1.select(*carry, *[cf.written_clock(F.col(_txt(i)), F.col(f"_fmt{i}")).alias(f"_clock{i}") for i in ts])
-    converted = []
+    values = []
     for i, (name, dtype) in enumerate(spec.columns):
         text = F.col(_txt(i))
         if isinstance(dtype, T.IntegerType):
-            converted.append(cf.parse_int(text).alias(f"_conv{i}"))
+            value = cf.parse_int(text)
         elif isinstance(dtype, T.DoubleType):
-            converted.append(cf.parse_double(text).alias(f"_conv{i}"))
+            value = cf.parse_double(text)
         elif isinstance(dtype, T.TimestampNTZType):
-            converted.append(cf.clock_to_timestamp(text, F.col(f"_clock{i}")).alias(f"_conv{i}"))
-    step3 = step2.select(*carry, *converted)
-
-    out = []
-    for i, (name, dtype) in enumerate(spec.columns):
-        text = F.col(_txt(i))
-        if isinstance(dtype, T.StringType):
-            limit = spec.max_length.get(name) if check_limits else None
-            value, too_long = cf.fit_text(text, limit)
-            reason = F.when(too_long, F.lit(cf.TOO_LONG))
-            value = F.when(~too_long, value)
+            value = cf.clock_to_timestamp(text, F.col(f"_clock{i}"))
         else:
-            conv = F.col(f"_conv{i}")
-            failed = text.isNotNull() & conv.isNull()
-            if name not in spec.force_null:
-                failed = failed | F.col(f"_qe{i}")
-            value = F.when(~failed, conv)
-            reason = F.when(failed, F.lit(cf.BAD_VALUE))
-        if check_required and name in spec.required:
-            reason = F.coalesce(reason, F.when(text.isNull(), F.lit(cf.MISSING)))
-        out += [value.alias(name), reason.alias(f"_why{i}")]
-    return step3.select(*keep, *out)
+            value = cf.fit_text(text, spec.max_length.get(name) if check_limits else None)
+        values.append(value.alias(name))
+    return step2.select(*carry, *values)
 
 
 def text_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
@@ -151,7 +118,7 @@ def text_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
     """
     keep = ["file_name", "record_no"]
     split = split_records(extract, len(spec.columns)).where(F.col("_fits"))
-    text = _with_text(_with_raw_fields(split, spec, keep), spec, keep)
+    text = _with_text(split, spec, keep)
     return text.select(*keep, *[F.col(_txt(i)).alias(n) for i, n in enumerate(spec.names)])
 
 
@@ -164,53 +131,48 @@ def coerce_fields(extract: DataFrame, spec: TableSpec) -> DataFrame:
     """
     keep = ["file_name", "record_no"]
     split = split_records(extract, len(spec.columns)).where(F.col("_fits"))
-    staged = _with_values(
-        _with_text(_with_raw_fields(split, spec, keep), spec, keep), spec, keep,
-        check_limits=False, check_required=False,
-    )
+    staged = _with_values(_with_text(split, spec, keep), spec, keep, check_limits=False)
     none = F.array().cast(T.ArrayType(T.StringType()))
     failed = F.concat(*[
-        F.when(F.col(f"_why{i}").isNotNull(), F.array(F.lit(n))).otherwise(none)
+        F.when(F.col(_txt(i)).isNotNull() & F.col(n).isNull(), F.array(F.lit(n))).otherwise(none)
         for i, n in enumerate(spec.names)
     ])
     return staged.select(*keep, *spec.names, failed.alias("failed_columns"))
 
 
-def parse_records(extract: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_records(extract: DataFrame, spec: TableSpec, dealt: bool = False) -> DataFrame:
     """Typed rows of every data record with the list of its failures.
 
     Output: ``file_name``, ``delivered_at``, ``record_no``, ``record`` (the
     raw text, of bad records only), the table's columns in order, and ``failures``: an array of
     (``column_name``, ``reason``) structs in column order.  A record with the
     wrong number of fields has all values null and one failure with a null
-    column name and reason ``field_count``.
+    column name and reason ``field_count``.  ``dealt`` records are parsed where
+    they lie (see :func:`split_records`).
     """
     keep = [*FILE_COLUMNS, "record", "_fits"]
-    staged = _with_values(
-        _with_text(_with_raw_fields(split_records(extract, len(spec.columns)), spec, keep), spec,
-                   keep),
-        spec, keep, check_limits=True, check_required=True,
-    )
-    right_count = F.col("_fits")
+    split = split_records(extract, len(spec.columns), dealt)
+    split = split.withColumn("_fields", F.when(F.col("_fits"), F.col("_fields")))
+    typed = _with_values(_with_text(split, spec, keep), spec, keep, check_limits=True)
     # Concatenating one-element arrays keeps the whole step in generated
     # code (a lambda filter would be evaluated row by row).  As SQL text the
     # list takes one call to build instead of hundreds.
     none = f"CAST(array() AS {FAILURES.simpleString()})"
-    field_failures = F.expr("concat(" + ", ".join(
-        f"IF(_why{i} IS NOT NULL, array(named_struct('column_name', '{n}', 'reason', _why{i})), {none})"
-        for i, n in enumerate(spec.names)) + ")")
-    count_failure = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(cf.FIELD_COUNT).alias("reason"),
-        )
-    ).cast(FAILURES)
-    parsed = staged.select(
-        *FILE_COLUMNS,
-        "record",
-        *[F.expr(f"IF(_fits, {n}, NULL) AS {n}") for n in spec.names],
-        F.when(right_count, field_failures).otherwise(count_failure).alias("failures"),
-    )
+    broken, reasons = [], []
+    for i, (name, dtype) in enumerate(spec.columns):
+        why = cf.TOO_LONG if isinstance(dtype, T.StringType) else cf.BAD_VALUE
+        if name in spec.required:
+            broken.append(f"{name} IS NULL")
+            why = f"IF({_txt(i)} IS NULL, '{cf.MISSING}', '{why}')"
+        else:
+            broken.append(f"({_txt(i)} IS NOT NULL AND {name} IS NULL)")
+            why = f"'{why}'"
+        reasons.append(f"IF({broken[-1]}, array(named_struct('column_name', '{name}', 'reason', {why})), {none})")
+    # Most records are good: their list is not put together from pieces.
+    failures = F.expr(
+        f"CASE WHEN NOT _fits THEN CAST(array(named_struct('column_name', NULL, 'reason', '{cf.FIELD_COUNT}')) "
+        f"AS {FAILURES.simpleString()}) WHEN {' OR '.join(broken)} THEN concat({', '.join(reasons)}) ELSE {none} END")
+    parsed = typed.select(*FILE_COLUMNS, "record", *spec.names, failures.alias("failures"))
     return parsed.withColumn("record", F.when(F.size("failures") > F.lit(0), F.col("record")))
 
 

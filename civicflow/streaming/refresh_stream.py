@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.plans import refresh
 from civicflow.schemas import TableSpec
 from civicflow.sources import extracts
-from civicflow.sources.by_file import FileRows
+from civicflow.sources.by_file import FileRows, file_by_file
 from civicflow.sources.snapshots import SnapshotTable
 
 
@@ -36,7 +36,8 @@ class StreamedTable:
         self.compacted = SnapshotTable(spark, f"{location}/compacted")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.delivered.keep(extracts.parse_records(self.delivered.unseen(batch), self.spec))
+        records = file_by_file(self.delivered.unseen(batch))
+        self.delivered.keep(extracts.parse_records(records, self.spec, dealt=True))
 
     def read(self) -> DataFrame:
         """The stored table with every accepted file applied in delivery order."""

@@ -87,3 +87,16 @@ def test_forecast_has_every_neighbourhood_and_beats_the_weekday_mean(spark, data
         return both.agg(F.avg((F.coalesce("count", F.lit(0)) - F.col("forecast_requests")) ** 2)).first()[0]
 
     assert error(4) <= error(0)
+
+
+def test_limits_count_characters_and_forgive_spaces_at_the_end(spark):
+    texts = ["abc", "abcd", "äöü", "äöü ", "äöüß", "abc  ", " abc", "", None]
+    out = spark.createDataFrame([(t,) for t in texts], "t string").select(csv_fields.fit_text(F.col("t"), 3).alias("v"))
+    assert [r["v"] for r in out.collect()] == ["abc", None, "äöü", "äöü", None, "abc", None, "", None]
+
+
+def test_dates_written_with_slashes(spark):
+    texts = ["1/2/2018", "11/12/2018 1:05:09 PM", "1/2/2018 12:00:00 AM", "09/25/2013 16:12:00", "2/30/2018 1:00:00 AM", "1/2/2018 13:00:00 PM"]
+    out = spark.createDataFrame([(t,) for t in texts], "t string").select(csv_fields.parse_timestamp(F.col("t")).cast("string").alias("v"))
+    assert [r["v"] for r in out.collect()] == [
+        "2018-01-02 00:00:00", "2018-11-12 13:05:09", "2018-01-02 00:00:00", "2013-09-25 16:12:00", None, None]

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.plans import quality, refresh
 from civicflow.schemas import EXTRACT_SCHEMA, TRAFFIC_ACCIDENTS
@@ -147,3 +148,14 @@ def test_nothing_is_looked_up_before_the_first_write(spark, tmp_path):
     batch = spark.createDataFrame([("a.csv",)], "file_name string")
     for kind in (FileRows, FileBatches):
         assert kind(spark, f"{tmp_path}/none", batch.schema).unseen(batch) is batch
+
+
+def test_records_of_a_file_are_parsed_where_they_are_stored(spark, monkeypatch):
+    parsed = []
+    handler = StreamedTable(spark, new_workspace(spark, "dealt"), TRAFFIC_ACCIDENTS)
+    monkeypatch.setattr(handler.delivered, "keep", parsed.append)
+    days = [_file(spark, day, *[_record(str(i), f"2018-01-{day:02d}") for i in range(40)]) for day in (1, 2)]
+    handler(days[0].union(days[1]), 0)
+    rows = parsed[0].select("file_name", F.spark_partition_id().alias("task"))
+    tasks = rows.groupBy("file_name").agg(F.countDistinct("task"), F.count("task"))
+    assert _bag(tasks) == Counter([("day-1.csv", 1, 40), ("day-2.csv", 1, 40)])
